@@ -1,0 +1,44 @@
+"""Lookup joins that broadcast a dimension only behind a checked size.
+
+A dimension such as sellers or products is small next to order items at
+today's scale, but it grows with the business. Broadcasting it blindly
+would one day ship gigabytes to every executor. ``lookup_join`` first
+counts the projected dimension up to a bound (a bounded scan: each task
+stops after the bound); below it the dimension is broadcast, so the large
+side is never shuffled and hot keys (one seller with a tenth of all items)
+cost nothing. Above it the join falls back to a shuffle join, where
+adaptive execution splits skewed partitions of the large side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a projected dimension (a few id and text columns,
+# roughly 100 bytes a row) is broadcast: about 100 MB at most.
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, however large ``df`` is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is proven small."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def lookup_join(
+    left: DataFrame,
+    dimension: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``left`` to a dimension, broadcasting it when it is proven small."""
+    return left.join(broadcast_if_small(dimension, max_rows), on=on, how=how)
