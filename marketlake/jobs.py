@@ -434,3 +434,45 @@ def raw_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store all seven marts from the raw tables."""
     return Warehouse(spark, warehouse_root(spark, raw_dir)).build(read_raw_tables(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_customer_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct people per buyer state, for very large facts."""
+    from marketlake.operators.sketches import approx_distinct_by
+
+    fact = build_order_fact(spark, raw_dir)
+    return approx_distinct_by(fact, "state", PERSON).select(
+        "state", F.col("approx_distinct").cast("bigint").alias("approx_customers")
+    )
+
+
+def delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of days to delivery per buyer state."""
+    from marketlake.operators.sketches import approx_quantiles_by
+
+    orders = _stg(spark, raw_dir, "order_headers").where(F.col("delivered_to_customer_at").isNotNull())
+    per_order = orders.select(
+        "customer_id",
+        F.datediff(F.col("delivered_to_customer_at").cast("date"), F.col("purchased_at").cast("date")).alias(
+            "days_to_delivery"
+        ),
+    ).join(_stg(spark, raw_dir, "buyers").select("customer_id", "state"), on="customer_id", how="left")
+    q = approx_quantiles_by(
+        per_order, "state", "days_to_delivery", [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"]
+    )
+    return q.select(
+        "state",
+        F.col("n").alias("n_orders"),
+        *[F.col(c).cast("int").alias(c) for c in ("p25", "p50", "p75", "p90")],
+    )
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Most sold products by units, found in one pass over all items."""
+    from marketlake.operators.sketches import frequent_items
+
+    top = frequent_items(_stg(spark, raw_dir, "order_items"), "product_id", k=20)
+    return top.select(F.col("item").alias("product_id"), F.col("approx_count").alias("approx_units"))
