@@ -1,0 +1,118 @@
+"""Maintain the stored order fact while orders, items, payments and reviews stream in.
+
+The four raw tables arrive as file streams in a landing folder. One query
+reads all four (as order id plus the row encoded as JSON, so they share a
+schema) and handles each micro-batch in three steps:
+
+1. append the batch's rows to the streamed raw tables, in a partition named
+   after the batch id, replacing that partition if the batch is replayed;
+2. collect the order ids the batch touched;
+3. recompute those orders' fact rows from the raw tables and merge them
+   into the stored fact (:func:`marketlake.plans.merge.merge_order_fact`).
+
+Every step is idempotent for a given batch id, so a restart that replays
+the last batch leaves the same tables. Products, buyers and sellers are
+dimensions read as they stand when the batch runs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.plans.merge import merge_order_fact, order_fact_for_orders
+from marketlake.plans.staging import (
+    stg_customers,
+    stg_order_items,
+    stg_order_payments,
+    stg_order_reviews,
+    stg_orders,
+    stg_products,
+    stg_sellers,
+)
+from marketlake.schemas import RAW_SCHEMAS
+from marketlake.session import warehouse_root
+from marketlake.sources.raw import read_raw
+from marketlake.sources.storage import path_exists, read_table, write_table
+from marketlake.streaming.ingest import raw_file_stream
+
+ORDER_TABLES = ("order_headers", "order_items", "order_payments", "order_reviews")
+
+
+def _encoded_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    rows = raw_file_stream(spark, landing_dir, table)
+    return rows.select(
+        F.lit(table).alias("source"),
+        F.col("order_id"),
+        F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("payload"),
+    )
+
+
+def _raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    path = f"{root}/raw/{table}"
+    schema = RAW_SCHEMAS[table]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_table(spark, path).select(*schema.fieldNames())
+
+
+def maintain_order_fact(
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    products: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+) -> DataFrame:
+    """Process all order files that have arrived; return the stored fact.
+
+    ``root`` holds the streamed raw tables, the fact and the checkpoint.
+    ``products``, ``customers`` and ``sellers`` are staged dimensions.
+    """
+    fact_path = f"{root}/order_fact"
+    stream = _encoded_stream(spark, landing_dir, ORDER_TABLES[0])
+    for table in ORDER_TABLES[1:]:
+        stream = stream.unionByName(_encoded_stream(spark, landing_dir, table))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        for table in ORDER_TABLES:
+            schema = RAW_SCHEMAS[table]
+            rows = batch.where(F.col("source") == table).select(
+                F.from_json("payload", schema).alias("r")
+            ).select("r.*")
+            write_table(
+                rows.withColumn("batch_id", F.lit(batch_id)), f"{root}/raw/{table}", partition_by=["batch_id"]
+            )
+        changed = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        recomputed = order_fact_for_orders(
+            changed,
+            stg_order_items(_raw_table(spark, root, "order_items")),
+            stg_orders(_raw_table(spark, root, "order_headers")),
+            products,
+            customers,
+            stg_order_payments(_raw_table(spark, root, "order_payments")),
+            stg_order_reviews(_raw_table(spark, root, "order_reviews")),
+            sellers,
+        )
+        merge_order_fact(spark, fact_path, changed, recomputed)
+
+    query = (
+        stream.writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", f"{root}/_checkpoints/order_fact")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_table(spark, fact_path).drop("order_bucket")
+
+
+def streaming_order_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The order fact maintained from the order files of a raw folder."""
+    return maintain_order_fact(
+        spark,
+        raw_dir,
+        f"{warehouse_root(spark, raw_dir)}/stream_fact",
+        stg_products(read_raw(spark, raw_dir, "products")),
+        stg_customers(read_raw(spark, raw_dir, "buyers")),
+        stg_sellers(read_raw(spark, raw_dir, "sellers")),
+    )
