@@ -1,0 +1,221 @@
+"""Model training on the feature marts with Spark MLlib.
+
+Three supervised models, each trained and scored on executors:
+
+* repeat purchase: classifier on the customer-features mart;
+* lifetime value: regressor on the lifetime-value mart;
+* late delivery: classifier on the delivery-performance mart.
+
+Rows are split by a stable rule on an id (its last hex digit 0 to 2 is
+held out), so a rerun holds out the same rows. Missing numeric features
+become 0 with a separate "is missing" indicator; categorical features are
+indexed with a slot for unseen and missing values. Each trainer stores its
+fitted pipeline and a one-row metrics table, and returns the held-out
+predictions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.session import warehouse_root
+from marketlake.sources.storage import write_table
+
+SEED = 42
+HOLDOUT_DIGITS = ("0", "1", "2")
+
+
+def is_held_out(id_column: str) -> Column:
+    """True for ids whose last hex digit is 0, 1 or 2 (about 3 in 16)."""
+    return F.lower(F.substring(F.col(id_column), -1, 1)).isin(*HOLDOUT_DIGITS)
+
+
+def _prepare(df: DataFrame, numeric: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Numeric features as doubles with NULL as 0 plus a missing indicator."""
+    cols = []
+    for c in numeric:
+        df = df.withColumn(f"{c}__missing", F.col(c).isNull().cast("double")).withColumn(
+            f"{c}__value", F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        )
+        cols += [f"{c}__value", f"{c}__missing"]
+    return df, cols
+
+
+def _pipeline(numeric_cols: list[str], categorical: Sequence[str], estimator, linear: bool = False) -> Pipeline:
+    """Index categories, assemble features and fit ``estimator``.
+
+    Trees take category indexes directly; a linear model gets one-hot
+    categories and standardized numbers instead.
+    """
+    indexers = [
+        StringIndexer(inputCol=c, outputCol=f"{c}__index", handleInvalid="keep", stringOrderType="alphabetAsc")
+        for c in categorical
+    ]
+    if not linear:
+        assembler = VectorAssembler(
+            inputCols=numeric_cols + [f"{c}__index" for c in categorical], outputCol="features"
+        )
+        return Pipeline(stages=[*indexers, assembler, estimator])
+    encoder = OneHotEncoder(
+        inputCols=[f"{c}__index" for c in categorical], outputCols=[f"{c}__onehot" for c in categorical]
+    )
+    numbers = VectorAssembler(inputCols=numeric_cols, outputCol="numbers")
+    scaler = StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True, withStd=True)
+    assembler = VectorAssembler(
+        inputCols=["scaled"] + [f"{c}__onehot" for c in categorical], outputCol="features"
+    )
+    stages = [*indexers] + ([encoder] if categorical else []) + [numbers, scaler, assembler, estimator]
+    return Pipeline(stages=stages)
+
+
+def _save(spark: SparkSession, model: PipelineModel, metrics: DataFrame, path: str) -> None:
+    model.write().overwrite().save(f"{path}/model")
+    write_table(metrics, f"{path}/metrics")
+
+
+def train_classifier(
+    data: DataFrame,
+    id_column: str,
+    label: str,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    max_categories: int = 64,
+    linear: bool = False,
+) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit a classifier; returns (model, held-out predictions, metrics).
+
+    Gradient-boosted trees by default; ``linear`` fits a regularised
+    logistic regression instead, which generalises better when the
+    features carry only a weak signal. Predictions carry every column of
+    ``data`` plus ``probability`` of the positive class. Metrics hold the
+    held-out area under the ROC curve.
+    """
+    prepared, numeric_cols = _prepare(data.withColumn("_label", F.col(label).cast("double")), numeric)
+    train = prepared.where(~is_held_out(id_column))
+    test = prepared.where(is_held_out(id_column))
+    if linear:
+        # Regularisation is chosen by 3-fold cross-validation on the training rows.
+        lr = LogisticRegression(labelCol="_label", featuresCol="features", maxIter=100)
+        grid = (
+            ParamGridBuilder()
+            .addGrid(lr.regParam, [0.01, 0.05, 0.3])
+            .addGrid(lr.elasticNetParam, [0.0, 1.0])
+            .build()
+        )
+        search = CrossValidator(
+            estimator=_pipeline(numeric_cols, categorical, lr, linear=True),
+            estimatorParamMaps=grid,
+            evaluator=BinaryClassificationEvaluator(labelCol="_label"),
+            numFolds=3,
+            seed=SEED,
+        )
+        model = search.fit(train).bestModel
+    else:
+        estimator = GBTClassifier(
+            labelCol="_label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1,
+            maxBins=max_categories, seed=SEED,
+        )
+        model = _pipeline(numeric_cols, categorical, estimator).fit(train)
+    scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
+    auc = BinaryClassificationEvaluator(
+        labelCol="_label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
+    ).evaluate(model.transform(test))
+    metrics = scored.agg(F.count(F.lit(1)).alias("holdout_rows")).select(
+        F.lit(float(auc)).alias("holdout_auc"), "holdout_rows",
+        F.lit(train.count()).alias("train_rows"),
+    )
+    return model, scored.select(*data.columns, "probability"), metrics
+
+
+def train_regressor(
+    data: DataFrame, id_column: str, label: str, numeric: Sequence[str]
+) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit a gradient-boosted tree regressor with absolute loss.
+
+    Absolute loss aims at the conditional median, which suits revenue
+    where most people spend nothing and a few spend a lot. Predictions are
+    floored at 0. Metrics compare the held-out mean absolute error with
+    that of predicting the training mean for everyone.
+    """
+    prepared, numeric_cols = _prepare(data.withColumn("_label", F.col(label).cast("double")), numeric)
+    train = prepared.where(~is_held_out(id_column))
+    test = prepared.where(is_held_out(id_column))
+    gbt = GBTRegressor(
+        labelCol="_label", featuresCol="features", lossType="absolute", maxIter=40, maxDepth=4,
+        stepSize=0.1, seed=SEED,
+    )
+    model = _pipeline(numeric_cols, [], gbt).fit(train)
+    train_mean = train.select(F.avg("_label")).scalar()
+    scored = model.transform(test).withColumn("predicted", F.greatest(F.col("prediction"), F.lit(0.0)))
+    metrics = scored.agg(
+        F.avg(F.abs(F.col("_label") - F.col("predicted"))).alias("holdout_mae"),
+        F.avg(F.abs(F.col("_label") - train_mean)).alias("baseline_mae"),
+        F.count(F.lit(1)).alias("holdout_rows"),
+    )
+    return model, scored.select(*data.columns, "predicted"), metrics
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def _models_root(spark: SparkSession, raw_dir: str) -> str:
+    return f"{warehouse_root(spark, raw_dir)}/models"
+
+
+def train_repeat_purchase_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predict whether a person buys again within six months; held-out scores."""
+    from marketlake import jobs
+
+    features = jobs.customer_features(spark, raw_dir).where(F.col("customer_unique_id").isNotNull())
+    model, scored, metrics = train_classifier(
+        features,
+        "customer_unique_id",
+        "will_return_in_6m",
+        ["recency", "frequency", "monetary", "avg_review_score", "last_order_low_review_flag",
+         "number_of_unique_product_categories"],
+        ["most_frequent_product_category"],
+        linear=True,
+    )
+    _save(spark, model, metrics, f"{_models_root(spark, raw_dir)}/repeat_purchase")
+    return scored.select("customer_unique_id", "will_return_in_6m", "probability")
+
+
+def train_lifetime_value_regressor(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predict six-month revenue per person; held-out actual and predicted values."""
+    from marketlake import jobs
+
+    data = jobs.customer_lifetime_value(spark, raw_dir).where(F.col("customer_unique_id").isNotNull())
+    model, scored, metrics = train_regressor(
+        data, "customer_unique_id", "future_6m_revenue", ["recency", "frequency", "monetary"]
+    )
+    _save(spark, model, metrics, f"{_models_root(spark, raw_dir)}/lifetime_value")
+    return scored.select(
+        "customer_unique_id", "future_6m_revenue", F.col("predicted").alias("predicted_revenue")
+    )
+
+
+def train_late_delivery_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predict late delivery per order and seller; held-out scores."""
+    from marketlake import jobs
+
+    data = jobs.delivery_performance(spark, raw_dir).where(F.col("is_late").isNotNull())
+    model, scored, metrics = train_classifier(
+        data,
+        "order_id",
+        "is_late",
+        ["seller_handling_days", "carrier_transit_days", "purchase_day_of_week", "purchase_month",
+         "distance_km", "number_of_items", "total_price", "total_freight_value"],
+        ["seller_state", "customer_state"],
+    )
+    _save(spark, model, metrics, f"{_models_root(spark, raw_dir)}/late_delivery")
+    return scored.select("order_id", "seller_id", "is_late", "probability")
