@@ -28,9 +28,17 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven small."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is proven small.
+
+    ``bound_by`` is a table with at least as many rows as ``df`` (the raw
+    table a projection, filter or grouping of it came from). Counting it
+    is a bounded scan that stops early, whereas counting a grouped or
+    joined ``df`` would first compute all of it.
+    """
+    return F.broadcast(df) if has_at_most(bound_by if bound_by is not None else df, max_rows) else df
 
 
 def lookup_join(
@@ -39,6 +47,7 @@ def lookup_join(
     on: str | list[str],
     how: str = "left",
     max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    bound_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` to a dimension, broadcasting it when it is proven small."""
-    return left.join(broadcast_if_small(dimension, max_rows), on=on, how=how)
+    return left.join(broadcast_if_small(dimension, max_rows, bound_by), on=on, how=how)

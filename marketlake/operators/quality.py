@@ -37,15 +37,45 @@ def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no exactly equal ``parent.field``."""
-    keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
+    keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull())
     return child.where(F.col(column).isNotNull()).join(
-        broadcast_if_small(keys), on=column, how="left_anti"
+        broadcast_if_small(keys, bound_by=parent), on=column, how="left_anti"
     )
 
 
-def summarize_checks(checks: Sequence[tuple[str, DataFrame]], name_column: str = "check_name") -> DataFrame:
-    """One row per named check: ``failures`` is the number of violations."""
-    rows = [
+def key_check_counts(df: DataFrame, column: str, unique_name: str, not_null_name: str) -> DataFrame:
+    """Uniqueness and not-NULL failures of one key column from a single grouping.
+
+    Two rows ``(check_name, failures)``: key values (NULL as one value) on
+    more than one row, and rows whose key is NULL. One scan and one shuffle
+    serve both checks.
+    """
+    per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_key.agg(
+        F.count(F.when(F.col("n") > 1, 1)).alias("dup"),
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+    )
+    return totals.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(unique_name).alias("check_name"), F.col("dup").alias("failures")),
+                F.struct(F.lit(not_null_name).alias("check_name"), F.col("nulls").alias("failures")),
+            )
+        ).alias("c")
+    ).select("c.check_name", "c.failures")
+
+
+def summarize_checks(
+    checks: Sequence[tuple[str, DataFrame]],
+    name_column: str = "check_name",
+    counted: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """One row per named check: ``failures`` is the number of violations.
+
+    ``counted`` adds results that are already ``(check_name, failures)``
+    rows, such as those of :func:`key_check_counts`.
+    """
+    rows = [c.withColumnRenamed("check_name", name_column) for c in counted] + [
         violations.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(name).alias(name_column), "failures"
         )

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.session import checkpoint_root
+
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order: summed value, largest installment count, greatest type.
@@ -43,3 +45,15 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
         F.avg("lat").alias("lat"),
         F.avg("lng").alias("lng"),
     )
+
+
+def stored_zip_centroids(geolocation: DataFrame) -> DataFrame:
+    """Zip centroids computed once and kept in the shared checkpoint folder.
+
+    The samples table grows with the business but the centroids stay one
+    row per zip prefix; storing them lets both the buyer and the seller
+    lookup read the small result, and lets its size be checked without
+    recomputing it.
+    """
+    checkpoint_root(geolocation.sparkSession)
+    return zip_centroids(geolocation).checkpoint()

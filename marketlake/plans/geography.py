@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.geo import haversine_km
 from marketlake.operators.lookup import lookup_join
-from marketlake.operators.rollups import zip_centroids
+from marketlake.operators.rollups import stored_zip_centroids
 
 
 def item_distances(
@@ -23,7 +23,7 @@ def item_distances(
     names. NULL when the order, buyer, seller or either centroid is missing.
     The buyer side is resolved at order grain before meeting the items.
     """
-    centroids = zip_centroids(geolocation)
+    centroids = stored_zip_centroids(geolocation)
     order_geo = lookup_join(
         orders.select("order_id", "customer_id").join(
             customers.select("customer_id", F.col("zip_code_prefix").alias("c_zip")),
@@ -35,15 +35,16 @@ def item_distances(
         ),
         on="c_zip",
     ).select("order_id", "c_lat", "c_lng")
+    seller_rows = sellers.select("seller_id", F.col("zip_code_prefix").alias("s_zip"))
     seller_geo = lookup_join(
-        sellers.select("seller_id", F.col("zip_code_prefix").alias("s_zip")),
+        seller_rows,
         centroids.select(
             F.col("zip_code_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
         ),
         on="s_zip",
     ).select("seller_id", "s_lat", "s_lng")
     rows = items.select("order_id", "order_item_id", "seller_id").join(order_geo, on="order_id", how="left")
-    rows = lookup_join(rows, seller_geo, on="seller_id")
+    rows = lookup_join(rows, seller_geo, on="seller_id", bound_by=seller_rows)
     return rows.select(
         "order_id",
         "order_item_id",

@@ -23,7 +23,7 @@ from marketlake.operators.customer import (
 from marketlake.operators.delivery import calendar_features, delivery_metric_columns
 from marketlake.operators.funnel import marketing_funnel
 from marketlake.operators.lookup import lookup_join
-from marketlake.operators.rollups import basket_rollup, payment_rollup, zip_centroids
+from marketlake.operators.rollups import basket_rollup, payment_rollup, stored_zip_centroids
 from marketlake.operators.snapshot import snapshot_split
 
 ORDER_FACT_COLUMNS = (
@@ -117,7 +117,7 @@ def delivery_performance(
         )
     )
 
-    centroids = zip_centroids(geolocation)
+    centroids = stored_zip_centroids(geolocation)
     buyer_geo = lookup_join(
         customers.select(
             "customer_id", F.col("state").alias("customer_state"), F.col("zip_code_prefix").alias("c_zip")
@@ -127,10 +127,11 @@ def delivery_performance(
         ),
         on="c_zip",
     )
+    seller_rows = sellers.select(
+        "seller_id", F.col("state").alias("seller_state"), F.col("zip_code_prefix").alias("s_zip")
+    )
     seller_geo = lookup_join(
-        sellers.select(
-            "seller_id", F.col("state").alias("seller_state"), F.col("zip_code_prefix").alias("s_zip")
-        ),
+        seller_rows,
         centroids.select(
             F.col("zip_code_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
         ),
@@ -139,7 +140,7 @@ def delivery_performance(
     joined = base.join(buyer_geo, on="customer_id", how="left").join(
         basket_rollup(items), on="order_id", how="left"
     )
-    joined = lookup_join(joined, seller_geo, on="seller_id")
+    joined = lookup_join(joined, seller_geo, on="seller_id", bound_by=seller_rows)
     return joined.select(
         "order_id",
         "customer_id",

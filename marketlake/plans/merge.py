@@ -66,7 +66,7 @@ def order_fact_for_orders(
     semi join when the id set is proven small), so the work scales with the
     change, not with the whole history.
     """
-    ids = broadcast_if_small(order_ids.select("order_id").distinct())
+    ids = broadcast_if_small(order_ids.select("order_id").distinct(), bound_by=order_ids)
 
     def only(df: DataFrame) -> DataFrame:
         return df.join(ids, on="order_id", how="left_semi")
@@ -95,15 +95,15 @@ def merge_order_fact(
     stored = read_table(spark, fact_path)
     touched = ids.select(order_bucket(F.col("order_id"), buckets).alias(BUCKET)).distinct()
     kept = (
-        stored.join(broadcast_if_small(touched), on=BUCKET, how="left_semi")
-        .join(broadcast_if_small(ids), on="order_id", how="left_anti")
+        stored.join(broadcast_if_small(touched, bound_by=changed_order_ids), on=BUCKET, how="left_semi")
+        .join(broadcast_if_small(ids, bound_by=changed_order_ids), on="order_id", how="left_anti")
     )
     rewritten = kept.unionByName(new_rows.select(*stored.columns)).checkpoint()
     # A touched bucket left without rows would be skipped by a dynamic
     # overwrite and keep its old rows; then rewrite the whole table instead.
     emptied = touched.join(rewritten.select(BUCKET).distinct(), on=BUCKET, how="left_anti")
     if emptied.limit(1).count() > 0:
-        untouched = stored.join(broadcast_if_small(touched), on=BUCKET, how="left_anti")
+        untouched = stored.join(broadcast_if_small(touched, bound_by=changed_order_ids), on=BUCKET, how="left_anti")
         whole = untouched.unionByName(rewritten).checkpoint()
         whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(
             fact_path

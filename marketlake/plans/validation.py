@@ -14,6 +14,7 @@ from marketlake.operators.quality import (
     check_not_null,
     check_relationship,
     check_unique,
+    key_check_counts,
     split_unreadable,
     summarize_checks,
 )
@@ -82,16 +83,17 @@ def raw_key_checks(raw: dict[str, DataFrame]) -> DataFrame:
     ``kind:table.column``; ``success`` is true when nothing fails.
     """
     checks: list[tuple[str, DataFrame]] = []
-    for table, column in (
-        ("order_headers", "order_id"),
-        ("buyers", "customer_id"),
-        ("products", "product_id"),
-        ("sellers", "seller_id"),
-        ("marketing_qualified_leads", "mql_id"),
-    ):
-        if table in raw:
-            checks.append((f"unique:{table}.{column}", check_unique(raw[table], [column])))
-            checks.append((f"not_null:{table}.{column}", check_not_null(raw[table], column)))
+    counted = [
+        key_check_counts(raw[table], column, f"unique:{table}.{column}", f"not_null:{table}.{column}")
+        for table, column in (
+            ("order_headers", "order_id"),
+            ("buyers", "customer_id"),
+            ("products", "product_id"),
+            ("sellers", "seller_id"),
+            ("marketing_qualified_leads", "mql_id"),
+        )
+        if table in raw
+    ]
     if "order_items" in raw:
         checks.append(
             ("unique:order_items.order_id,order_item_id", check_unique(raw["order_items"], FACT_KEY))
@@ -104,7 +106,7 @@ def raw_key_checks(raw: dict[str, DataFrame]) -> DataFrame:
                     check_relationship(raw[child], column, raw[parent], field),
                 )
             )
-    return summarize_checks(checks).withColumn("success", F.col("failures") == 0)
+    return summarize_checks(checks, counted=counted).withColumn("success", F.col("failures") == 0)
 
 
 # (child table, column, parent table, parent column) pairs checked on raw tables.

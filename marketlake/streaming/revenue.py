@@ -35,7 +35,7 @@ def monthly_revenue_updates(items: DataFrame, orders: DataFrame, reviews: DataFr
     months = orders.select("order_id", month_start(F.col("purchased_at")).alias("sales_month"))
     review_counts = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     enriched = lookup_join(items.select("order_id", "price"), months, on="order_id")
-    enriched = lookup_join(enriched, review_counts, on="order_id")
+    enriched = lookup_join(enriched, review_counts, on="order_id", bound_by=reviews)
     weight = F.greatest(F.coalesce(F.col("n_reviews"), F.lit(0)), F.lit(1))
     return enriched.groupBy("sales_month").agg(
         F.sum(F.col("price") * weight).cast("decimal(28,2)").alias("monthly_revenue")
