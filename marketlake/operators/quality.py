@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.time import is_unreadable_timestamp
 from marketlake.operators.lookup import broadcast_if_small
@@ -87,30 +88,64 @@ def summarize_checks(
     return result
 
 
+def _normalized_columns(df: DataFrame) -> list:
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)  # -0.0 + 0.0 is 0.0: equal values encode equally
+        cols.append(c.alias(field.name))
+    return cols
+
+
 def exact_duplicate_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: all rows, distinct rows and rows that repeat another exactly.
 
     Rows are equal when every column is equal, NULL matching NULL and text
-    compared exactly. One grouping per table over all its columns.
+    compared exactly.
+
+    Every row of every table is reduced to its table name and a 96-bit hash
+    of the whole row, and one grouping over all tables counts rows per
+    hash: only hashes and counts are shuffled. A row whose hash occurs once
+    is certainly distinct. Only rows whose hash repeats are compared again
+    by their full contents (encoded as JSON), so a hash collision can never
+    merge two different rows and long texts cross the network only for
+    candidate repeats.
     """
-    parts = []
+    encoded = None
     for name, df in tables.items():
-        per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(
-            per_row.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "row_count",
-                "distinct_rows",
-                (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-            )
+        cols = _normalized_columns(df)
+        part = df.select(
+            F.lit(name).alias("table_name"),
+            F.xxhash64(*cols).alias("_h1"),
+            F.hash(*cols).alias("_h2"),
+            F.to_json(F.struct(*cols)).alias("_row"),
         )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        encoded = part if encoded is None else encoded.unionByName(part)
+    keys = ["table_name", "_h1", "_h2"]
+    per_hash = encoded.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_hash.groupBy("table_name").agg(
+        F.sum("_n").cast("bigint").alias("row_count"),
+        F.count(F.when(F.col("_n") == 1, 1)).alias("_unique"),
+    )
+    candidates = encoded.join(per_hash.where(F.col("_n") > 1).select(*keys), on=keys, how="left_semi")
+    verified = (
+        candidates.groupBy("table_name", "_row").agg(F.count(F.lit(1)).alias("_k"))
+        .groupBy("table_name").agg(F.count(F.lit(1)).alias("_repeated_distinct"))
+    )
+    names = per_hash.sparkSession.createDataFrame([(n,) for n in tables], "table_name string")
+    joined = (
+        names.join(totals, on="table_name", how="left")
+        .join(verified, on="table_name", how="left")
+    )
+    distinct_rows = F.coalesce(F.col("_unique"), F.lit(0)) + F.coalesce(F.col("_repeated_distinct"), F.lit(0))
+    row_count = F.coalesce(F.col("row_count"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "table_name",
+        row_count.alias("row_count"),
+        distinct_rows.cast("bigint").alias("distinct_rows"),
+        (row_count - distinct_rows).cast("bigint").alias("repeated_rows"),
+    )
 
 
 def split_unreadable(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
