@@ -39,6 +39,12 @@ def order_bucket(order_id: Column, buckets: int = ORDER_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
 
 
+def touched_buckets(order_ids: DataFrame, buckets: int = ORDER_BUCKETS) -> list[int]:
+    """The distinct buckets of some order ids (at most ``buckets`` small integers)."""
+    rows = order_ids.select(order_bucket(F.col("order_id"), buckets).alias(BUCKET)).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
 def write_bucketed_fact(fact: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -> None:
     """Replace the whole stored fact, partitioned by order bucket."""
     (
@@ -93,17 +99,18 @@ def merge_order_fact(
         return
     checkpoint_root(spark)
     stored = read_table(spark, fact_path)
-    touched = ids.select(order_bucket(F.col("order_id"), buckets).alias(BUCKET)).distinct()
-    kept = (
-        stored.join(broadcast_if_small(touched, bound_by=changed_order_ids), on=BUCKET, how="left_semi")
-        .join(broadcast_if_small(ids, bound_by=changed_order_ids), on="order_id", how="left_anti")
+    touched_list = touched_buckets(changed_order_ids, buckets)
+    touched = spark.createDataFrame([(b,) for b in touched_list], f"{BUCKET} int")
+    # A literal bucket list prunes the scan to the touched partitions.
+    kept = stored.where(F.col(BUCKET).isin(touched_list)).join(
+        broadcast_if_small(ids, bound_by=changed_order_ids), on="order_id", how="left_anti"
     )
     rewritten = kept.unionByName(new_rows.select(*stored.columns)).checkpoint()
     # A touched bucket left without rows would be skipped by a dynamic
     # overwrite and keep its old rows; then rewrite the whole table instead.
     emptied = touched.join(rewritten.select(BUCKET).distinct(), on=BUCKET, how="left_anti")
     if emptied.limit(1).count() > 0:
-        untouched = stored.join(broadcast_if_small(touched, bound_by=changed_order_ids), on=BUCKET, how="left_anti")
+        untouched = stored.where(~F.col(BUCKET).isin(touched_list))
         whole = untouched.unionByName(rewritten).checkpoint()
         whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(
             fact_path

@@ -4,11 +4,13 @@ The four raw tables arrive as file streams in a landing folder. One query
 reads all four (as order id plus the row encoded as JSON, so they share a
 schema) and handles each micro-batch in three steps:
 
-1. append the batch's rows to the streamed raw tables, in a partition named
-   after the batch id, replacing that partition if the batch is replayed;
-2. collect the order ids the batch touched;
-3. recompute those orders' fact rows from the raw tables and merge them
-   into the stored fact (:func:`marketlake.plans.merge.merge_order_fact`).
+1. append the batch's rows to the streamed raw tables, partitioned by order
+   bucket and batch id, replacing those partitions if the batch is replayed;
+2. collect the order ids the batch touched and their buckets;
+3. recompute those orders' fact rows from the touched buckets of the raw
+   tables only and merge them into the stored fact
+   (:func:`marketlake.plans.merge.merge_order_fact`), so a micro-batch
+   costs in proportion to the buckets it touches, not to the history.
 
 Every step is idempotent for a given batch id, so a restart that replays
 the last batch leaves the same tables. Products, buyers and sellers are
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.merge import merge_order_fact, order_fact_for_orders
+from marketlake.plans.merge import BUCKET, merge_order_fact, order_bucket, order_fact_for_orders, touched_buckets
 from marketlake.plans.staging import (
     stg_customers,
     stg_order_items,
@@ -48,12 +50,13 @@ def _encoded_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFr
     )
 
 
-def _raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _raw_table(spark: SparkSession, root: str, table: str, buckets: list[int]) -> DataFrame:
+    """The streamed raw rows of ``table`` in the given order buckets only."""
     path = f"{root}/raw/{table}"
     schema = RAW_SCHEMAS[table]
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return read_table(spark, path).select(*schema.fieldNames())
+    return read_table(spark, path).where(F.col(BUCKET).isin(buckets)).select(*schema.fieldNames())
 
 
 def maintain_order_fact(
@@ -80,18 +83,23 @@ def maintain_order_fact(
             rows = batch.where(F.col("source") == table).select(
                 F.from_json("payload", schema).alias("r")
             ).select("r.*")
+            # Partitioned by order bucket, then batch: a replayed batch
+            # replaces its own partitions, and a merge reads touched buckets only.
             write_table(
-                rows.withColumn("batch_id", F.lit(batch_id)), f"{root}/raw/{table}", partition_by=["batch_id"]
+                rows.withColumns({BUCKET: order_bucket(F.col("order_id")), "batch_id": F.lit(batch_id)}),
+                f"{root}/raw/{table}",
+                partition_by=[BUCKET, "batch_id"],
             )
         changed = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        buckets = touched_buckets(changed)
         recomputed = order_fact_for_orders(
             changed,
-            stg_order_items(_raw_table(spark, root, "order_items")),
-            stg_orders(_raw_table(spark, root, "order_headers")),
+            stg_order_items(_raw_table(spark, root, "order_items", buckets)),
+            stg_orders(_raw_table(spark, root, "order_headers", buckets)),
             products,
             customers,
-            stg_order_payments(_raw_table(spark, root, "order_payments")),
-            stg_order_reviews(_raw_table(spark, root, "order_reviews")),
+            stg_order_payments(_raw_table(spark, root, "order_payments", buckets)),
+            stg_order_reviews(_raw_table(spark, root, "order_reviews", buckets)),
             sellers,
         )
         merge_order_fact(spark, fact_path, changed, recomputed)

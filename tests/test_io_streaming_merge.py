@@ -168,3 +168,40 @@ def test_approximate_distinct_is_exact_for_small_groups(spark):
     big = spark.range(0, 200000).select(F.lit(1).alias("g"), F.sha1(F.col("id").cast("string")).alias("p"))
     estimate = approx_distinct_by(big, "g", "p").collect()[0].approx_distinct
     assert abs(estimate - 200000) <= 0.06 * 200000
+
+
+def test_streamed_fact_over_two_waves_equals_batch_fact(spark, data_root, scratch_dir):
+    from marketlake import jobs
+    from marketlake.plans.staging import stg_customers, stg_products, stg_sellers
+    from marketlake.sources.raw import read_raw
+    from marketlake.streaming.order_fact import ORDER_TABLES, maintain_order_fact
+
+    folder = f"{data_root}/sf0.001"
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    # Each order table arrives in two waves split by order id, so some orders
+    # get their items in the first wave and their reviews in the second.
+    for table in ORDER_TABLES:
+        df = spark.read.parquet(f"{folder}/{table}.parquet")
+        first = df.where(F.substring("order_id", 1, 1) < "8")
+        second = df.where(~(F.substring("order_id", 1, 1) < "8"))
+        if table in ("order_reviews", "order_payments"):
+            first, second = second, first
+        for wave, part in (("1", first), ("2", second)):
+            out = os.path.join(scratch_dir, f"{table}-{wave}")
+            part.coalesce(1).write.parquet(out)
+    root = os.path.join(scratch_dir, "stream")
+    dims = (
+        stg_products(read_raw(spark, folder, "products")),
+        stg_customers(read_raw(spark, folder, "buyers")),
+        stg_sellers(read_raw(spark, folder, "sellers")),
+    )
+    for wave in ("1", "2"):
+        for table in ORDER_TABLES:
+            out = os.path.join(scratch_dir, f"{table}-{wave}")
+            for i, name in enumerate(sorted(f for f in os.listdir(out) if f.endswith(".parquet"))):
+                os.link(os.path.join(out, name), os.path.join(landing, f"{table}-w{wave}-{i}.parquet"))
+        stored = maintain_order_fact(spark, landing, root, *dims)
+    expected = jobs.build_order_fact(spark, folder)
+    got = stored.select(*expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
