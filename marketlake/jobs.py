@@ -341,6 +341,11 @@ def seller_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items sold, item revenue, freight and orders per seller and purchase month."""
+    return reports.seller_monthly_revenue(_stg(spark, raw_dir, "order_items"), _stg(spark, raw_dir, "order_headers"))
+
+
 def route_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share, distance and transit time per state-to-state route."""
     return reports.route_delivery_summary(build_delivery_performance(spark, raw_dir))

@@ -220,3 +220,23 @@ def route_delivery_summary(delivery: DataFrame) -> DataFrame:
             "avg_distance_km", "avg_transit_days",
         )
     )
+
+
+def seller_monthly_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: items sold, item revenue, freight and orders.
+
+    Reads staged items and orders directly (one row per unit sold, no
+    review fan-out). Items of unknown orders fall in the NULL month. One
+    seller may hold a large share of all items; every aggregate combines on
+    the map side, and distinct orders are first spread by order id.
+    """
+    months = orders.select("order_id", month_start(F.col("purchased_at")).alias("sales_month"))
+    rows = lookup_join(
+        items.select("order_id", "seller_id", "price", "freight_value"), months, on="order_id", bound_by=orders
+    )
+    return rows.groupBy("seller_id", "sales_month").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("price").alias("item_revenue"),
+        F.sum("freight_value").alias("freight_value"),
+        F.count_distinct("order_id").alias("n_orders"),
+    )
