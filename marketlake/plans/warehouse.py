@@ -3,12 +3,15 @@
 The order fact is stored first and read back; the three marts that read it
 (lifetime value, customer features, interactions) scan the stored copy, so
 the six-way join runs once and the lineage of later marts starts at the
-stored table. Each mart replaces its earlier version; a rerun after a stop
+stored table. Marts that do not depend on each other are written as
+concurrent Spark jobs from one session. Each mart replaces its earlier version; a rerun after a stop
 rewrites every mart and ends in the same state as one clean run.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,36 +54,49 @@ class Warehouse:
             publish_view(df, name)
         return staged
 
-    def build(self, raw: dict[str, DataFrame]) -> DataFrame:
-        """Build and store all seven marts; one row per mart with its row count."""
+    def _store_all(self, marts_to_build: dict, workers: int) -> None:
+        """Write independent marts as concurrent Spark jobs; raise the first failure."""
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(marts_to_build)))) as pool:
+            futures = [pool.submit(lambda n=name, b=build: self._store(n, b())) for name, build in marts_to_build.items()]
+            for future in futures:
+                future.result()
+
+    def build(self, raw: dict[str, DataFrame], workers: int = 4) -> DataFrame:
+        """Build and store all seven marts; one row per mart with its row count.
+
+        The order fact and the marts that do not read it are written first,
+        as concurrent jobs; then the three marts that read the stored fact.
+        Each write replaces its mart whole.
+        """
         s = self.stage(raw)
-        fact = self._store(
-            "order_fact",
-            marts.order_fact(
-                s["stg_order_items"], s["stg_orders"], s["stg_products"], s["stg_customers"],
-                s["stg_order_payments"], s["stg_order_reviews"], s["stg_sellers"],
-            ),
-        )
-        self._store(
-            "delivery_performance",
-            marts.delivery_performance(
-                s["stg_orders"], s["stg_order_items"], s["stg_sellers"], s["stg_customers"],
-                s["stg_geolocation"],
-            ),
-        )
-        self._store("customer_lifetime_value", marts.customer_lifetime_value(fact))
-        self._store("customer_features", marts.customer_features(fact))
-        self._store(
-            "seller_dimension",
-            marts.seller_dimension(
-                s["stg_sellers"], s["stg_marketing_qualified_leads"], s["stg_closed_deals"]
-            ),
+        self._store_all(
+            {
+                "order_fact": lambda: marts.order_fact(
+                    s["stg_order_items"], s["stg_orders"], s["stg_products"], s["stg_customers"],
+                    s["stg_order_payments"], s["stg_order_reviews"], s["stg_sellers"],
+                ),
+                "delivery_performance": lambda: marts.delivery_performance(
+                    s["stg_orders"], s["stg_order_items"], s["stg_sellers"], s["stg_customers"],
+                    s["stg_geolocation"],
+                ),
+                "seller_dimension": lambda: marts.seller_dimension(
+                    s["stg_sellers"], s["stg_marketing_qualified_leads"], s["stg_closed_deals"]
+                ),
+                "product_features": lambda: marts.product_features(
+                    s["stg_products"], s["stg_product_category_name_translation"]
+                ),
+            },
+            workers,
         )
-        self._store(
-            "product_features",
-            marts.product_features(s["stg_products"], s["stg_product_category_name_translation"]),
+        fact = self.read_mart("order_fact")
+        self._store_all(
+            {
+                "customer_lifetime_value": lambda: marts.customer_lifetime_value(fact),
+                "customer_features": lambda: marts.customer_features(fact),
+                "user_item_interactions": lambda: marts.user_item_interactions(fact),
+            },
+            workers,
         )
-        self._store("user_item_interactions", marts.user_item_interactions(fact))
         counts = [(name, self.read_mart(name).count()) for name in MART_NAMES]
         schema = T.StructType(
             [T.StructField("mart_name", T.StringType()), T.StructField("row_count", T.LongType())]
