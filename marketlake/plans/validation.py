@@ -150,38 +150,59 @@ def record_validation(
     return history.select("run_name", *[c for c in history.columns if c != "run_name"])
 
 
+def validate(df: DataFrame, expectations: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Evaluate row-level expectations over a whole table: one row per expectation.
+
+    Each expectation is ``(name, predicate)``; ``failures`` counts rows where
+    the predicate is false or NULL and ``success`` is true when there are
+    none. All expectations are counted in one pass over the table.
+    """
+    if not expectations:
+        return df.sparkSession.createDataFrame([], "check_name string, failures bigint, success boolean")
+    counts = df.agg(
+        *[F.count(F.when(~F.coalesce(pred, F.lit(False)), 1)).alias(f"_v{i}") for i, (_, pred) in enumerate(expectations)]
+    )
+    rows = F.array(
+        *[F.struct(F.lit(name).alias("check_name"), F.col(f"_v{i}").alias("failures"))
+          for i, (name, _) in enumerate(expectations)]
+    )
+    return counts.select(F.explode(rows).alias("c")).select(
+        "c.check_name", "c.failures", (F.col("c.failures") == 0).alias("success")
+    )
+
+
 def validate_expectations(
     df: DataFrame,
     table_name: str,
     run_name: str,
     expectations: Sequence[tuple[str, Column]] = (),
 ) -> DataFrame:
-    """Evaluate an expectation suite over a whole table: one result row.
+    """Evaluate an expectation suite over a whole table: one result row for the run.
 
-    Each expectation is ``(name, predicate)`` and fails when any row
-    violates the predicate (NULL counts as a violation). An empty suite
-    evaluates nothing and succeeds.
+    ``evaluated_checks`` is the number of expectations, ``failed_checks``
+    those with at least one violating row (see :func:`validate`). An empty
+    suite evaluates nothing and succeeds. ``rows_evaluated`` records how
+    many rows the run saw.
     """
-    counts = [
-        F.count(F.when(~F.coalesce(pred, F.lit(False)), 1)).alias(f"_v{i}")
-        for i, (_, pred) in enumerate(expectations)
-    ]
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *counts)
-    failed = F.lit(0)
-    for i in range(len(expectations)):
-        failed = failed + F.when(F.col(f"_v{i}") > 0, 1).otherwise(0)
-    return agg.select(
+    per_check = validate(df, expectations)
+    summary = per_check.agg(
+        F.count(F.lit(1)).alias("evaluated"), F.count(F.when(~F.col("success"), 1)).alias("failed")
+    )
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return summary.select(
         F.lit(run_name).alias("run_name"),
         F.lit(table_name).alias("table_name"),
-        F.lit(len(expectations)).cast("int").alias("evaluated_checks"),
-        failed.cast("int").alias("failed_checks"),
-        (failed == 0).alias("success"),
+        F.col("evaluated").cast("int").alias("evaluated_checks"),
+        F.col("failed").cast("int").alias("failed_checks"),
+        (F.col("failed") == 0).alias("success"),
+        rows.alias("rows_evaluated"),
     )
 
 
 def checkpoint_history(spark: SparkSession, result: DataFrame, history_path: str) -> DataFrame:
     """Append a checkpoint result to its history (replacing a rerun of the same
-    run name) and return every recorded run."""
+    run name) and return every recorded run (without the row counts, which
+    stay in the stored history)."""
     write_table(result, history_path, partition_by=["run_name"])
     history = read_table(spark, history_path)
     return history.select("run_name", "table_name", "evaluated_checks", "failed_checks", "success")

@@ -205,3 +205,14 @@ def test_streamed_fact_over_two_waves_equals_batch_fact(spark, data_root, scratc
     expected = jobs.build_order_fact(spark, folder)
     got = stored.select(*expected.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_expectations_count_violations_per_check(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None), (-1, "c")], "n int, s string")
+    checks = [("positive", F.col("n") > 0), ("has_text", F.col("s").isNotNull()), ("small", F.col("n") < 10)]
+    got = {r.check_name: (r.failures, r.success) for r in validation.validate(df, checks).collect()}
+    assert got == {"positive": (1, False), "has_text": (1, False), "small": (0, True)}
+    run = validation.validate_expectations(df, "t", "run-1", checks).collect()[0]
+    assert (run.evaluated_checks, run.failed_checks, run.success) == (3, 2, False)
+    empty = validation.validate_expectations(df, "t", "run-2").collect()[0]
+    assert (empty.evaluated_checks, empty.failed_checks, empty.success) == (0, 0, True)
