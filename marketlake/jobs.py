@@ -346,6 +346,11 @@ def seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.seller_monthly_revenue(_stg(spark, raw_dir, "order_items"), _stg(spark, raw_dir, "order_headers"))
 
 
+def cohort_repeat_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """People per first-purchase month and how many bought again within 1, 3 and 6 months."""
+    return reports.cohort_repeat_rate(_stg(spark, raw_dir, "order_headers"), _stg(spark, raw_dir, "buyers"))
+
+
 def route_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share, distance and transit time per state-to-state route."""
     return reports.route_delivery_summary(build_delivery_performance(spark, raw_dir))

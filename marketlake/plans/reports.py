@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.time import month_start, year_month_text
+from marketlake.functions.time import month_start, shift_months, year_month_text
 from marketlake.operators.customer import PERSON
 from marketlake.operators.lookup import lookup_join
 
@@ -240,3 +240,37 @@ def seller_monthly_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("freight_value").alias("freight_value"),
         F.count_distinct("order_id").alias("n_orders"),
     )
+
+
+def cohort_repeat_rate(orders: DataFrame, customers: DataFrame, horizons: tuple[int, ...] = (1, 3, 6)) -> DataFrame:
+    """People grouped by the month of their first purchase, with how many
+    bought again within each horizon (in calendar months).
+
+    Reads staged orders (every status counts) and buyers; people are
+    non-NULL ``customer_unique_id``. A return is a later purchase strictly
+    after the first and strictly before first + horizon. Columns:
+    ``cohort_month``, ``n_people`` and ``returned_{k}m`` per horizon.
+
+    Plan: first and second purchase times come from two ``groupBy``
+    aggregations around one join on the person, never from a window, so a
+    person with a very large share of orders is split across tasks by
+    adaptive skew handling instead of landing in one.
+    """
+    purchases = orders.select("customer_id", "purchased_at").join(
+        customers.select("customer_id", PERSON), on="customer_id", how="inner"
+    ).where(F.col(PERSON).isNotNull() & F.col("purchased_at").isNotNull()).select(PERSON, "purchased_at")
+    first = purchases.groupBy(PERSON).agg(F.min("purchased_at").alias("first_at"))
+    second = (
+        purchases.join(first, on=PERSON)
+        .groupBy(PERSON, "first_at")
+        .agg(F.min(F.when(F.col("purchased_at") > F.col("first_at"), F.col("purchased_at"))).alias("next_at"))
+    )
+    returned = {
+        f"returned_{k}m": F.count(
+            F.when(F.col("next_at") < shift_months(F.col("first_at"), k), 1)
+        ).alias(f"returned_{k}m")
+        for k in horizons
+    }
+    return second.groupBy(month_start(F.col("first_at")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_people"), *returned.values()
+    )
