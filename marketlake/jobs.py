@@ -20,9 +20,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import rollups
-from marketlake.operators.customer import PERSON, category_affinity, future_labels, review_features, rfm
-from marketlake.operators.delivery import calendar_features, delivery_metrics
+from marketlake.operators import customer, delivery, rollups
+from marketlake.operators.customer import PERSON
 from marketlake.operators.funnel import marketing_funnel as funnel_of
 from marketlake.operators.quality import exact_duplicate_counts
 from marketlake.operators.snapshot import snapshot_split, snapshot_summary
@@ -174,14 +173,14 @@ def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def delivery_metrics_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+def delivery_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per order: delivery durations and late flags."""
-    return delivery_metrics(_stg(spark, raw_dir, "order_headers"))
+    return delivery.delivery_metrics(_stg(spark, raw_dir, "order_headers"))
 
 
 def purchase_calendar_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per order: purchase day of week (Sunday 0) and month."""
-    return calendar_features(_stg(spark, raw_dir, "order_headers").select("order_id", "purchased_at")).select(
+    return delivery.calendar_features(_stg(spark, raw_dir, "order_headers").select("order_id", "purchased_at")).select(
         "order_id", "purchase_day_of_week", "purchase_month"
     )
 
@@ -194,26 +193,26 @@ def snapshot_cutoff(spark: SparkSession, raw_dir: str) -> DataFrame:
 def rfm_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per person: recency, frequency and monetary value before the cutoff, per order."""
     history, _, cutoff, _ = snapshot_split(build_order_fact(spark, raw_dir))
-    return rfm(history, cutoff, per_order=True)
+    return customer.rfm(history, cutoff, per_order=True)
 
 
-def review_features_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+def review_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per person before the cutoff: mean score and latest-row low-score flag."""
     history, _, _, _ = snapshot_split(build_order_fact(spark, raw_dir))
-    return review_features(history)
+    return customer.review_features(history)
 
 
-def category_affinity_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+def category_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per person before the cutoff: distinct categories and the favourite."""
     history, _, _, _ = snapshot_split(build_order_fact(spark, raw_dir))
-    return category_affinity(history)
+    return customer.category_affinity(history)
 
 
-def future_labels_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+def future_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per person with history: six-month revenue and came-back flag."""
     history, label_window, _, _ = snapshot_split(build_order_fact(spark, raw_dir))
     people = history.select(PERSON).distinct()
-    return future_labels(people, label_window).select(PERSON, "future_6m_revenue", "will_return_in_6m")
+    return customer.future_labels(people, label_window).select(PERSON, "future_6m_revenue", "will_return_in_6m")
 
 
 def marketing_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
