@@ -16,8 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Row bound under which a projected dimension (a few id and text columns,
-# roughly 100 bytes a row) is broadcast: about 100 MB at most.
+# roughly 100 bytes a row) is broadcast: about 100 MB at most. A session
+# may set its own bound with the conf key below.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS_CONF = "spark.marketlake.lookup.broadcastMaxRows"
+
+
+def broadcast_bound(df: DataFrame) -> int:
+    """The session's broadcast row bound (conf key or the default)."""
+    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -29,7 +37,7 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None
+    df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None
 ) -> DataFrame:
     """``df`` with a broadcast hint when its row count is proven small.
 
@@ -38,7 +46,8 @@ def broadcast_if_small(
     is a bounded scan that stops early, whereas counting a grouped or
     joined ``df`` would first compute all of it.
     """
-    return F.broadcast(df) if has_at_most(bound_by if bound_by is not None else df, max_rows) else df
+    limit = broadcast_bound(df) if max_rows is None else max_rows
+    return F.broadcast(df) if has_at_most(bound_by if bound_by is not None else df, limit) else df
 
 
 def lookup_join(
@@ -46,7 +55,7 @@ def lookup_join(
     dimension: DataFrame,
     on: str | list[str],
     how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
     bound_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` to a dimension, broadcasting it when it is proven small."""
