@@ -406,7 +406,7 @@ def approval_time_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 def validation_history(spark: SparkSession, raw_dir: str, suffix: str = "raw_orders") -> DataFrame:
     """Run the raw checks that involve order headers and append them to the history."""
     raw = read_raw_tables(spark, raw_dir)
-    results = validation.raw_key_checks(raw).where(F.col("check_name").contains("order_headers"))
+    results = validation.raw_key_checks(raw, involving="order_headers")
     run_at = dt.datetime.now().replace(microsecond=0)
     return validation.record_validation(
         spark,

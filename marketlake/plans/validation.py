@@ -76,12 +76,18 @@ def fact_data_tests(fact: DataFrame, orders: DataFrame, products: DataFrame) ->
     )
 
 
-def raw_key_checks(raw: dict[str, DataFrame]) -> DataFrame:
+def raw_key_checks(raw: dict[str, DataFrame], involving: str | None = None) -> DataFrame:
     """Uniqueness, not-NULL and relationship checks over the raw tables.
 
     ``raw`` maps raw table names to DataFrames. Check names read
-    ``kind:table.column``; ``success`` is true when nothing fails.
+    ``kind:table.column``; ``success`` is true when nothing fails. With
+    ``involving``, only the checks that read that table run: its own key
+    checks and every relationship where it is the child or the parent.
     """
+
+    def wanted(*tables: str) -> bool:
+        return involving is None or involving in tables
+
     checks: list[tuple[str, DataFrame]] = []
     counted = [
         key_check_counts(raw[table], column, f"unique:{table}.{column}", f"not_null:{table}.{column}")
@@ -92,14 +98,14 @@ def raw_key_checks(raw: dict[str, DataFrame]) -> DataFrame:
             ("sellers", "seller_id"),
             ("marketing_qualified_leads", "mql_id"),
         )
-        if table in raw
+        if table in raw and wanted(table)
     ]
-    if "order_items" in raw:
+    if "order_items" in raw and wanted("order_items"):
         checks.append(
             ("unique:order_items.order_id,order_item_id", check_unique(raw["order_items"], FACT_KEY))
         )
     for child, column, parent, field in RELATIONSHIPS:
-        if child in raw and parent in raw:
+        if child in raw and parent in raw and wanted(child, parent):
             checks.append(
                 (
                     f"relationship:{child}.{column}",
