@@ -20,9 +20,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import customer, delivery, rollups
+from marketlake.operators import customer, delivery, funnel, rollups
 from marketlake.operators.customer import PERSON
-from marketlake.operators.funnel import marketing_funnel as funnel_of
 from marketlake.operators.quality import exact_duplicate_counts
 from marketlake.operators.snapshot import snapshot_split, snapshot_summary
 from marketlake.plans import marts, reports, staging, validation
@@ -217,7 +216,7 @@ def future_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def marketing_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every lead with its won deal, if any."""
-    return funnel_of(
+    return funnel.marketing_funnel(
         _stg(spark, raw_dir, "marketing_qualified_leads"), _stg(spark, raw_dir, "closed_deals")
     )
 
