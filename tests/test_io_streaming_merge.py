@@ -216,3 +216,32 @@ def test_expectations_count_violations_per_check(spark):
     assert (run.evaluated_checks, run.failed_checks, run.success) == (3, 2, False)
     empty = validation.validate_expectations(df, "t", "run-2").collect()[0]
     assert (empty.evaluated_checks, empty.failed_checks, empty.success) == (0, 0, True)
+
+
+def test_delivery_quantiles_have_ranks_within_one_percent(spark, data_root):
+    from marketlake import jobs
+
+    folder = f"{data_root}/sf0.01"
+    got = {r.state: r for r in jobs.delivery_days_quantiles(spark, folder).collect()}
+    orders = spark.read.parquet(f"{folder}/order_headers.parquet").where("order_delivered_customer_date IS NOT NULL")
+    buyers = spark.read.parquet(f"{folder}/buyers.parquet")
+    rows = orders.join(buyers, "customer_id", "left").select(
+        "customer_state",
+        F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp")).alias("d"),
+    ).collect()
+    by_state: dict = {}
+    for r in rows:
+        by_state.setdefault(r.customer_state, []).append(r.d)
+    assert set(got) == set(by_state)
+    for state, values in by_state.items():
+        values.sort()
+        n = len(values)
+        assert got[state].n_orders == n
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p90", 0.9)):
+            v = getattr(got[state], name)
+            # Ranks (1-based) occupied by the reported value must reach within 1% of n of the exact rank.
+            lo = sum(1 for x in values if x < v) + 1
+            hi = sum(1 for x in values if x <= v)
+            target = max(1, int(-(-q * n // 1)))
+            assert lo <= hi
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
