@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from marketlake.plans import marts
 from marketlake.plans.staging import stage_all
-from marketlake.sources.storage import publish_view, read_table, write_table
+from marketlake.sources.storage import publish_view, read_table, register_table, write_table
 
 MART_NAMES = (
     "order_fact",
@@ -31,11 +31,16 @@ MART_NAMES = (
 
 
 class Warehouse:
-    """Stored marts under one root folder: ``{root}/marts/{name}``."""
+    """Stored marts under one root folder: ``{root}/marts/{name}``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``namespace``, every stored mart is also registered in Spark's
+    catalog as ``namespace.name`` for SQL users.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = "analytics"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.namespace = namespace
 
     def mart_path(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
@@ -45,6 +50,8 @@ class Warehouse:
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         write_table(df, self.mart_path(name))
+        if self.namespace:
+            register_table(self.spark, self.namespace, name, self.mart_path(name))
         return self.read_mart(name)
 
     def stage(self, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

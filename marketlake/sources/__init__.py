@@ -9,6 +9,7 @@ from marketlake.sources.storage import (
     path_exists,
     publish_view,
     read_table,
+    register_table,
     write_table,
 )
 
@@ -26,6 +27,7 @@ __all__ = [
     "read_raw_file",
     "read_raw_tables",
     "read_table",
+    "register_table",
     "table_name_for",
     "write_table",
 ]

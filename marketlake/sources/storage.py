@@ -61,3 +61,16 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     """
     fs, hpath = _hadoop_path(spark, folder)
     return sorted(str(status.getPath().toString()) for status in fs.listStatus(hpath))
+
+
+def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Expose a stored table in Spark's catalog as ``namespace.name``.
+
+    Creates the namespace if it is missing, then (re)creates an external
+    table over ``path``, so the catalog entry always carries the stored
+    schema. Dropping an external table never deletes its files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{location}'")
