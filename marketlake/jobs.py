@@ -349,6 +349,11 @@ def cohort_repeat_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.cohort_repeat_rate(_stg(spark, raw_dir, "order_headers"), _stg(spark, raw_dir, "buyers"))
 
 
+def review_answer_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reviews, mean answer hours and answers within 48 hours per creation month and score."""
+    return reports.review_answer_time(_stg(spark, raw_dir, "order_reviews"))
+
+
 def route_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share, distance and transit time per state-to-state route."""
     return reports.route_delivery_summary(build_delivery_performance(spark, raw_dir))

@@ -274,3 +274,33 @@ def cohort_repeat_rate(orders: DataFrame, customers: DataFrame, horizons: tuple[
     return second.groupBy(month_start(F.col("first_at")).alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("n_people"), *returned.values()
     )
+
+
+def review_answer_time(reviews: DataFrame, within_hours: int = 48) -> DataFrame:
+    """Customer-service lag per review creation month and score.
+
+    Over distinct staged review rows (exact repeats count once): the number
+    of reviews, the mean hours from creation to answer (NULL when never
+    answered) and how many were answered within ``within_hours``.
+    """
+    rows = reviews.select("review_id", "order_id", "review_score", "review_creation_at", "review_answered_at").distinct()
+    seconds = F.timestamp_diff("SECOND", F.col("review_creation_at"), F.col("review_answered_at"))
+    # Mean hours as one division of exact integer totals, so the result
+    # does not depend on the order in which rows are summed.
+    return (
+        rows.withColumn("_s", seconds)
+        .groupBy(month_start(F.col("review_creation_at")).alias("creation_month"), "review_score")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.sum("_s").alias("_total"),
+            F.count("_s").alias("_answered"),
+            F.count(F.when(F.col("_s") <= within_hours * 3600, 1)).alias("answered_within_48h"),
+        )
+        .select(
+            "creation_month",
+            "review_score",
+            "n_reviews",
+            F.when(F.col("_answered") > 0, F.col("_total") / (F.col("_answered") * 3600)).alias("avg_answer_hours"),
+            "answered_within_48h",
+        )
+    )
