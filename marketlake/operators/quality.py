@@ -66,6 +66,15 @@ def key_check_counts(df: DataFrame, column: str, unique_name: str, not_null_name
     ).select("c.check_name", "c.failures")
 
 
+def null_counts(df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Rows with a NULL in each column, as ``(check_name, failures)`` rows, in one scan."""
+    counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(columns)])
+    rows = F.array(
+        *[F.struct(F.lit(name).alias("check_name"), F.col(f"_n{i}").alias("failures")) for i, name in enumerate(names)]
+    )
+    return counts.select(F.explode(rows).alias("c")).select("c.check_name", "c.failures")
+
+
 def summarize_checks(
     checks: Sequence[tuple[str, DataFrame]],
     name_column: str = "check_name",

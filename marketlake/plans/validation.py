@@ -15,6 +15,7 @@ from marketlake.operators.quality import (
     check_relationship,
     check_unique,
     key_check_counts,
+    null_counts,
     split_unreadable,
     summarize_checks,
 )
@@ -65,13 +66,15 @@ def fact_data_tests(fact: DataFrame, orders: DataFrame, products: DataFrame) ->
     Uniqueness of (order_id, order_item_id), three not-NULL keys, and order
     and product ids that must exist in the raw order and product tables.
     """
-    checks = [("unique_order_id_order_item_id", check_unique(fact, FACT_KEY))]
-    checks += [(f"not_null_{c}", check_not_null(fact, c)) for c in FACT_NOT_NULL]
-    checks += [
+    checks = [
         ("relationships_order_id", check_relationship(fact, "order_id", orders, "order_id")),
         ("relationships_product_id", check_relationship(fact, "product_id", products, "product_id")),
     ]
-    return summarize_checks(checks, "test_name").withColumn(
+    counted = [
+        summarize_checks([("unique_order_id_order_item_id", check_unique(fact, FACT_KEY))]),
+        null_counts(fact, FACT_NOT_NULL, [f"not_null_{c}" for c in FACT_NOT_NULL]),
+    ]
+    return summarize_checks(checks, "test_name", counted=counted).withColumn(
         "status", F.when(F.col("failures") == 0, "pass").otherwise("fail")
     )
 
