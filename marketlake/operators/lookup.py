@@ -36,18 +36,38 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fit_for_broadcast(tables: list[DataFrame], max_rows: int | None = None) -> list[bool]:
+    """For each table, whether it has at most the broadcast bound of rows.
+
+    All tables are checked in one Spark job: each contributes at most
+    ``max_rows + 1`` rows to a union that is counted per table.
+    """
+    if not tables:
+        return []
+    limit = broadcast_bound(tables[0]) if max_rows is None else max_rows
+    parts = [df.limit(limit + 1).select(F.lit(i).alias("_table")) for i, df in enumerate(tables)]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counts = {row["_table"]: row["count"] for row in union.groupBy("_table").count().collect()}
+    return [counts.get(i, 0) <= limit for i in range(len(tables))]
+
+
 def broadcast_if_small(
-    df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None
+    df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None, small: bool | None = None
 ) -> DataFrame:
     """``df`` with a broadcast hint when its row count is proven small.
 
     ``bound_by`` is a table with at least as many rows as ``df`` (the raw
     table a projection, filter or grouping of it came from). Counting it
     is a bounded scan that stops early, whereas counting a grouped or
-    joined ``df`` would first compute all of it.
+    joined ``df`` would first compute all of it. ``small`` passes a
+    decision already made (see :func:`fit_for_broadcast`).
     """
-    limit = broadcast_bound(df) if max_rows is None else max_rows
-    return F.broadcast(df) if has_at_most(bound_by if bound_by is not None else df, limit) else df
+    if small is None:
+        limit = broadcast_bound(df) if max_rows is None else max_rows
+        small = has_at_most(bound_by if bound_by is not None else df, limit)
+    return F.broadcast(df) if small else df
 
 
 def lookup_join(
@@ -57,6 +77,7 @@ def lookup_join(
     how: str = "left",
     max_rows: int | None = None,
     bound_by: DataFrame | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``left`` to a dimension, broadcasting it when it is proven small."""
-    return left.join(broadcast_if_small(dimension, max_rows, bound_by), on=on, how=how)
+    return left.join(broadcast_if_small(dimension, max_rows, bound_by, small), on=on, how=how)

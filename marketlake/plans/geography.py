@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.geo import haversine_km
-from marketlake.operators.lookup import lookup_join
+from marketlake.operators.lookup import fit_for_broadcast, lookup_join
 from marketlake.operators.rollups import stored_zip_centroids
 
 
@@ -24,6 +24,8 @@ def item_distances(
     The buyer side is resolved at order grain before meeting the items.
     """
     centroids = stored_zip_centroids(geolocation)
+    seller_rows = sellers.select("seller_id", F.col("zip_code_prefix").alias("s_zip"))
+    centroids_fit, sellers_fit = fit_for_broadcast([centroids, seller_rows])
     order_geo = lookup_join(
         orders.select("order_id", "customer_id").join(
             customers.select("customer_id", F.col("zip_code_prefix").alias("c_zip")),
@@ -34,17 +36,18 @@ def item_distances(
             F.col("zip_code_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")
         ),
         on="c_zip",
+        small=centroids_fit,
     ).select("order_id", "c_lat", "c_lng")
-    seller_rows = sellers.select("seller_id", F.col("zip_code_prefix").alias("s_zip"))
     seller_geo = lookup_join(
         seller_rows,
         centroids.select(
             F.col("zip_code_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
         ),
         on="s_zip",
+        small=centroids_fit,
     ).select("seller_id", "s_lat", "s_lng")
     rows = items.select("order_id", "order_item_id", "seller_id").join(order_geo, on="order_id", how="left")
-    rows = lookup_join(rows, seller_geo, on="seller_id", bound_by=seller_rows)
+    rows = lookup_join(rows, seller_geo, on="seller_id", small=sellers_fit)
     return rows.select(
         "order_id",
         "order_item_id",

@@ -22,7 +22,7 @@ from marketlake.operators.customer import (
 )
 from marketlake.operators.delivery import calendar_features, delivery_metric_columns
 from marketlake.operators.funnel import marketing_funnel
-from marketlake.operators.lookup import lookup_join
+from marketlake.operators.lookup import fit_for_broadcast, lookup_join
 from marketlake.operators.rollups import basket_rollup, payment_rollup, stored_zip_centroids
 from marketlake.operators.snapshot import snapshot_split
 
@@ -79,8 +79,9 @@ def order_fact(
         "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state")
     )
     item_rows = items.select("order_item_id", "order_id", "seller_id", "product_id", "price", "freight_value")
-    enriched = lookup_join(item_rows, product_dim, on="product_id")
-    enriched = lookup_join(enriched, seller_dim, on="seller_id")
+    products_fit, sellers_fit = fit_for_broadcast([product_dim, seller_dim])
+    enriched = lookup_join(item_rows, product_dim, on="product_id", small=products_fit)
+    enriched = lookup_join(enriched, seller_dim, on="seller_id", small=sellers_fit)
     headers = order_header_facts(orders, customers)
     review_rows = reviews.select("order_id", "review_score", "review_comment_message")
     fact = (
@@ -118,6 +119,10 @@ def delivery_performance(
     )
 
     centroids = stored_zip_centroids(geolocation)
+    seller_rows = sellers.select(
+        "seller_id", F.col("state").alias("seller_state"), F.col("zip_code_prefix").alias("s_zip")
+    )
+    centroids_fit, sellers_fit = fit_for_broadcast([centroids, seller_rows])
     buyer_geo = lookup_join(
         customers.select(
             "customer_id", F.col("state").alias("customer_state"), F.col("zip_code_prefix").alias("c_zip")
@@ -126,9 +131,7 @@ def delivery_performance(
             F.col("zip_code_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")
         ),
         on="c_zip",
-    )
-    seller_rows = sellers.select(
-        "seller_id", F.col("state").alias("seller_state"), F.col("zip_code_prefix").alias("s_zip")
+        small=centroids_fit,
     )
     seller_geo = lookup_join(
         seller_rows,
@@ -136,11 +139,12 @@ def delivery_performance(
             F.col("zip_code_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
         ),
         on="s_zip",
+        small=centroids_fit,
     )
     joined = base.join(buyer_geo, on="customer_id", how="left").join(
         basket_rollup(items), on="order_id", how="left"
     )
-    joined = lookup_join(joined, seller_geo, on="seller_id", bound_by=seller_rows)
+    joined = lookup_join(joined, seller_geo, on="seller_id", small=sellers_fit)
     return joined.select(
         "order_id",
         "customer_id",
