@@ -65,3 +65,16 @@ def test_small_dimensions_are_broadcast_large_ones_are_not(spark):
         assert lookup.has_at_most(small, 10) and not lookup.has_at_most(small, 9)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_several_sizes_checked_together(spark):
+    small = spark.range(10)
+    big = spark.range(1000)
+    empty = spark.range(0)
+    assert lookup.fit_for_broadcast([small, big, empty], max_rows=100) == [True, False, True]
+    spark.conf.set(lookup.BROADCAST_MAX_ROWS_CONF, "5")
+    try:
+        assert lookup.fit_for_broadcast([small]) == [False]
+        assert lookup.broadcast_bound(small) == 5
+    finally:
+        spark.conf.unset(lookup.BROADCAST_MAX_ROWS_CONF)
