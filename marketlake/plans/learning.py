@@ -130,7 +130,7 @@ def train_classifier(
     scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(
         labelCol="_label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
-    ).evaluate(model.transform(test))
+    ).evaluate(scored)
     metrics = scored.agg(F.count(F.lit(1)).alias("holdout_rows")).select(
         F.lit(float(auc)).alias("holdout_auc"), "holdout_rows",
         F.lit(train.count()).alias("train_rows"),
