@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.lookup import broadcast_if_small
 from marketlake.plans.marts import order_fact
 from marketlake.session import checkpoint_root
-from marketlake.sources.storage import path_exists, read_table
+from marketlake.sources.storage import path_exists
 
 ORDER_BUCKETS = 64
 BUCKET = "order_bucket"
@@ -98,7 +98,8 @@ def merge_order_fact(
         write_bucketed_fact(recomputed, fact_path, buckets)
         return
     checkpoint_root(spark)
-    stored = read_table(spark, fact_path)
+    # The known schema also reads a stored fact whose buckets are all empty.
+    stored = spark.read.schema(new_rows.schema).parquet(fact_path)
     touched_list = touched_buckets(changed_order_ids, buckets)
     touched = spark.createDataFrame([(b,) for b in touched_list], f"{BUCKET} int")
     # A literal bucket list prunes the scan to the touched partitions.

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.plans.merge import BUCKET, merge_order_fact, order_bucket, order_fact_for_orders, touched_buckets
 from marketlake.plans.staging import (
@@ -35,7 +36,7 @@ from marketlake.plans.staging import (
 from marketlake.schemas import RAW_SCHEMAS
 from marketlake.session import warehouse_root
 from marketlake.sources.raw import read_raw
-from marketlake.sources.storage import path_exists, read_table, write_table
+from marketlake.sources.storage import path_exists, write_table
 from marketlake.streaming.ingest import raw_file_stream
 
 ORDER_TABLES = ("order_headers", "order_items", "order_payments", "order_reviews")
@@ -51,12 +52,20 @@ def _encoded_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFr
 
 
 def _raw_table(spark: SparkSession, root: str, table: str, buckets: list[int]) -> DataFrame:
-    """The streamed raw rows of ``table`` in the given order buckets only."""
+    """The streamed raw rows of ``table`` in the given order buckets only.
+
+    Read with the known schema, so a table whose batches so far were all
+    empty (and so wrote no files) reads as empty instead of failing.
+    """
     path = f"{root}/raw/{table}"
     schema = RAW_SCHEMAS[table]
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return read_table(spark, path).where(F.col(BUCKET).isin(buckets)).select(*schema.fieldNames())
+    stored_schema = T.StructType(
+        schema.fields + [T.StructField(BUCKET, T.IntegerType()), T.StructField("batch_id", T.LongType())]
+    )
+    stored = spark.read.schema(stored_schema).parquet(path)
+    return stored.where(F.col(BUCKET).isin(buckets)).select(*schema.fieldNames())
 
 
 def maintain_order_fact(
@@ -86,7 +95,7 @@ def maintain_order_fact(
             # Partitioned by order bucket, then batch: a replayed batch
             # replaces its own partitions, and a merge reads touched buckets only.
             write_table(
-                rows.withColumns({BUCKET: order_bucket(F.col("order_id")), "batch_id": F.lit(batch_id)}),
+                rows.withColumns({BUCKET: order_bucket(F.col("order_id")), "batch_id": F.lit(batch_id).cast("long")}),
                 f"{root}/raw/{table}",
                 partition_by=[BUCKET, "batch_id"],
             )
@@ -111,7 +120,16 @@ def maintain_order_fact(
         .start()
     )
     query.awaitTermination()
-    return read_table(spark, fact_path).drop("order_bucket")
+    empty = {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in ORDER_TABLES}
+    fact_schema = order_fact_for_orders(
+        spark.createDataFrame([], "order_id string"),
+        stg_order_items(empty["order_items"]), stg_orders(empty["order_headers"]), products, customers,
+        stg_order_payments(empty["order_payments"]), stg_order_reviews(empty["order_reviews"]), sellers,
+    ).schema
+    if not path_exists(spark, fact_path):
+        return spark.createDataFrame([], fact_schema)
+    stored_schema = T.StructType(fact_schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(stored_schema).parquet(fact_path).drop(BUCKET)
 
 
 def streaming_order_fact(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -245,3 +245,31 @@ def test_delivery_quantiles_have_ranks_within_one_percent(spark, data_root):
             target = max(1, int(-(-q * n // 1)))
             assert lo <= hi
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_streamed_fact_when_batches_hold_only_some_tables(spark, data_root, scratch_dir):
+    from marketlake import jobs
+    from marketlake.plans.staging import stg_customers, stg_products, stg_sellers
+    from marketlake.sources.raw import read_raw
+    from marketlake.streaming.order_fact import maintain_order_fact
+
+    folder = f"{data_root}/sf0.001"
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    root = os.path.join(scratch_dir, "stream")
+    dims = (
+        stg_products(read_raw(spark, folder, "products")),
+        stg_customers(read_raw(spark, folder, "buyers")),
+        stg_sellers(read_raw(spark, folder, "sellers")),
+    )
+    # First only orders and items arrive, later only payments and reviews.
+    for wave, tables in (("1", ("order_headers", "order_items")), ("2", ("order_payments", "order_reviews"))):
+        for table in tables:
+            out = os.path.join(scratch_dir, f"{table}-{wave}")
+            spark.read.parquet(f"{folder}/{table}.parquet").coalesce(1).write.parquet(out)
+            for i, name in enumerate(sorted(f for f in os.listdir(out) if f.endswith(".parquet"))):
+                os.link(os.path.join(out, name), os.path.join(landing, f"{table}-w{wave}-{i}.parquet"))
+        stored = maintain_order_fact(spark, landing, root, *dims)
+    expected = jobs.build_order_fact(spark, folder)
+    got = stored.select(*expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
