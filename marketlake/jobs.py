@@ -354,6 +354,16 @@ def review_answer_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.review_answer_time(_stg(spark, raw_dir, "order_reviews"))
 
 
+def freight_share_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items, item revenue, freight and freight share per seller state, buyer state and month."""
+    return reports.freight_share_by_route(
+        _stg(spark, raw_dir, "order_items"),
+        _stg(spark, raw_dir, "order_headers"),
+        _stg(spark, raw_dir, "buyers"),
+        _stg(spark, raw_dir, "sellers"),
+    )
+
+
 def route_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share, distance and transit time per state-to-state route."""
     return reports.route_delivery_summary(build_delivery_performance(spark, raw_dir))

@@ -304,3 +304,36 @@ def review_answer_time(reviews: DataFrame, within_hours: int = 48) -> DataFrame:
             "answered_within_48h",
         )
     )
+
+
+def freight_share_by_route(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Freight against item revenue per seller state, buyer state and purchase month.
+
+    Reads staged items, orders, buyers and sellers; one row per unit sold
+    (no review fan-out). Unknown orders, buyers or sellers give NULL states
+    or months. ``freight_share`` is total freight over total item revenue,
+    NULL when the revenue is 0.
+
+    Plan: the buyer's state and the month are resolved at order grain, the
+    seller's state by a size-checked lookup, then one grouping with
+    map-side combine.
+    """
+    order_side = orders.select(
+        "order_id", "customer_id", month_start(F.col("purchased_at")).alias("sales_month")
+    ).join(customers.select("customer_id", F.col("state").alias("customer_state")), on="customer_id", how="left")
+    rows = items.select("order_id", "seller_id", "price", "freight_value").join(
+        order_side.drop("customer_id"), on="order_id", how="left"
+    )
+    seller_states = sellers.select("seller_id", F.col("state").alias("seller_state"))
+    rows = lookup_join(rows, seller_states, on="seller_id", bound_by=sellers)
+    totals = rows.groupBy("seller_state", "customer_state", "sales_month").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("price").alias("item_revenue"),
+        F.sum("freight_value").alias("freight_value"),
+    )
+    share = F.when(
+        F.col("item_revenue") != 0, F.col("freight_value").cast("double") / F.col("item_revenue").cast("double")
+    )
+    return totals.withColumn("freight_share", share)
