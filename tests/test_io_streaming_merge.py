@@ -20,14 +20,15 @@ from helpers import same_bag
 
 
 def test_table_names_from_files():
-    assert table_name_for("/x/olist_orders_dataset.csv") == "orders"
+    assert table_name_for("/x/shop_orders_dataset.csv", prefix="shop_") == "orders"
+    assert table_name_for("/x/orders_dataset.csv") == "orders"
     assert table_name_for("/x/product_category_name_translation.csv") == "product_category_name_translation"
     assert table_name_for("file:/x/order_items.parquet") == "order_items"
     assert table_name_for("/x/shop_sellers_dump.csv", prefix="shop_", suffix="_dump") == "sellers"
 
 
 def test_csv_with_bom_quoted_newline_and_na(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "olist_customers_dataset.csv")
+    path = os.path.join(scratch_dir, "customers.csv")
     # Made-up buyer row for the test: a quoted line break, doubled quotes, a zero-led zip and NA.
     text = '\ufeffcustomer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n' \
            'c1,"u ""one""\nsecond line",01037,NA,SP\n'
