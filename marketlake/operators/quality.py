@@ -44,6 +44,32 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
     )
 
 
+def relationship_failures(
+    children: Sequence[tuple[str, DataFrame, str]], parent: DataFrame, field: str
+) -> DataFrame:
+    """Orphan counts of several child keys that share one parent key.
+
+    ``children`` holds ``(check_name, child, column)``. All child keys are
+    tagged with their check name and checked against the parent in a single
+    anti join, so the parent keys are read and shuffled once however many
+    tables point at them. One ``(check_name, failures)`` row per child,
+    zero included; NULL child keys are never orphans.
+    """
+    keys = None
+    for name, child, column in children:
+        part = child.select(F.lit(name).alias("check_name"), F.col(column).alias("_key")).where(
+            F.col("_key").isNotNull()
+        )
+        keys = part if keys is None else keys.unionByName(part)
+    parent_keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
+    orphans = keys.join(broadcast_if_small(parent_keys, bound_by=parent), on="_key", how="left_anti")
+    counts = orphans.groupBy("check_name").agg(F.count(F.lit(1)).alias("_n"))
+    names = parent.sparkSession.createDataFrame([(n,) for n, _, _ in children], "check_name string")
+    return names.join(counts, on="check_name", how="left").select(
+        "check_name", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("failures")
+    )
+
+
 def key_check_counts(df: DataFrame, column: str, unique_name: str, not_null_name: str) -> DataFrame:
     """Uniqueness and not-NULL failures of one key column from a single grouping.
 

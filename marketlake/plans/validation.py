@@ -16,6 +16,7 @@ from marketlake.operators.quality import (
     check_unique,
     key_check_counts,
     null_counts,
+    relationship_failures,
     split_unreadable,
     summarize_checks,
 )
@@ -107,14 +108,15 @@ def raw_key_checks(raw: dict[str, DataFrame], involving: str | None = None) -> D
         checks.append(
             ("unique:order_items.order_id,order_item_id", check_unique(raw["order_items"], FACT_KEY))
         )
+    by_parent: dict[tuple[str, str], list[tuple[str, DataFrame, str]]] = {}
     for child, column, parent, field in RELATIONSHIPS:
         if child in raw and parent in raw and wanted(child, parent):
-            checks.append(
-                (
-                    f"relationship:{child}.{column}",
-                    check_relationship(raw[child], column, raw[parent], field),
-                )
+            by_parent.setdefault((parent, field), []).append(
+                (f"relationship:{child}.{column}", raw[child], column)
             )
+    counted += [
+        relationship_failures(children, raw[parent], field) for (parent, field), children in by_parent.items()
+    ]
     return summarize_checks(checks, counted=counted).withColumn("success", F.col("failures") == 0)
 
 
