@@ -78,3 +78,14 @@ def test_several_sizes_checked_together(spark):
         assert lookup.broadcast_bound(small) == 5
     finally:
         spark.conf.unset(lookup.BROADCAST_MAX_ROWS_CONF)
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, data_root, tmp_path):
+    from marketlake import cli
+
+    registry = cli.available_jobs()
+    assert {"order_fact", "monthly_revenue", "warehouse_build", "streaming_order_fact",
+            "train_late_delivery_classifier", "product_recommendations"} <= set(registry)
+    out = str(tmp_path / "revenue")
+    assert cli.main(["monthly_revenue", f"{data_root}/sf0.001", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.monthly_revenue(spark, f"{data_root}/sf0.001").count()
