@@ -45,7 +45,7 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
 
 
 def relationship_failures(
-    children: Sequence[tuple[str, DataFrame, str]], parent: DataFrame, field: str
+    children: Sequence[tuple[str, DataFrame, str]], parent: DataFrame, field: str, small: bool | None = None
 ) -> DataFrame:
     """Orphan counts of several child keys that share one parent key.
 
@@ -53,7 +53,8 @@ def relationship_failures(
     tagged with their check name and checked against the parent in a single
     anti join, so the parent keys are read and shuffled once however many
     tables point at them. One ``(check_name, failures)`` row per child,
-    zero included; NULL child keys are never orphans.
+    zero included; NULL child keys are never orphans. ``small`` passes an
+    already made broadcast decision for the parent keys.
     """
     keys = None
     for name, child, column in children:
@@ -62,7 +63,7 @@ def relationship_failures(
         )
         keys = part if keys is None else keys.unionByName(part)
     parent_keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
-    orphans = keys.join(broadcast_if_small(parent_keys, bound_by=parent), on="_key", how="left_anti")
+    orphans = keys.join(broadcast_if_small(parent_keys, bound_by=parent, small=small), on="_key", how="left_anti")
     counts = orphans.groupBy("check_name").agg(F.count(F.lit(1)).alias("_n"))
     names = parent.sparkSession.createDataFrame([(n,) for n, _, _ in children], "check_name string")
     return names.join(counts, on="check_name", how="left").select(

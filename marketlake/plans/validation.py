@@ -20,6 +20,7 @@ from marketlake.operators.quality import (
     split_unreadable,
     summarize_checks,
 )
+from marketlake.operators.lookup import fit_for_broadcast
 from marketlake.sources.storage import read_table, write_table
 
 FACT_KEY = ("order_id", "order_item_id")
@@ -114,8 +115,11 @@ def raw_key_checks(raw: dict[str, DataFrame], involving: str | None = None) -> D
             by_parent.setdefault((parent, field), []).append(
                 (f"relationship:{child}.{column}", raw[child], column)
             )
+    parents = list(by_parent)
+    # One bounded job decides which parent key sets are small enough to broadcast.
+    fits = fit_for_broadcast([raw[parent] for parent, _ in parents])
     counted += [
-        relationship_failures(children, raw[parent], field) for (parent, field), children in by_parent.items()
+        relationship_failures(by_parent[key], raw[key[0]], key[1], small=fit) for key, fit in zip(parents, fits)
     ]
     return summarize_checks(checks, counted=counted).withColumn("success", F.col("failures") == 0)
 
