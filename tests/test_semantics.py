@@ -311,3 +311,32 @@ def test_empty_fact(spark):
     assert reports.monthly_revenue(fact).count() == 0
     assert marts.customer_features(fact).count() == 0
     assert marts.user_item_interactions(fact).count() == 0
+
+
+def test_payment_total_once_in_lifetime_value_but_per_row_in_customer_features(spark):
+    # The base order (three units, one review, 109.29 paid) lies before the cutoff;
+    # a later order of another person sets the cutoff.
+    raw = raw_tables(
+        spark,
+        order_headers=[order("o1", "c1", purchased="2018-01-07 10:00:00"),
+                       order("late", "c2", purchased="2018-12-31 10:00:00")],
+        buyers=[buyer("c1", "u1"), buyer("c2", "u2")],
+        order_items=[item("o1", n) for n in (1, 2, 3)] + [item("late", 1)],
+        order_payments=[payment("o1", 1, "109.29"), payment("late", 1, "5.00")],
+        order_reviews=[review("r1", "o1", 4)],
+    )
+    fact = fact_of(raw)
+    clv = {r.customer_unique_id: r.monetary for r in marts.customer_lifetime_value(fact).collect()}
+    features = {r.customer_unique_id: r.monetary for r in marts.customer_features(fact).collect()}
+    assert clv == {"u1": Decimal("109.29")}
+    assert features == {"u1": Decimal("327.87")}
+
+
+def test_cancelled_orders_count_in_item_revenue(spark):
+    raw = raw_tables(
+        spark,
+        order_headers=[order("o1", status="canceled", delivered=None, carrier=None)],
+        order_items=[item("o1", 1, price="10.00", freight="2.00")],
+    )
+    row = reports.monthly_revenue(fact_of(raw)).collect()[0]
+    assert row.monthly_revenue == Decimal("10.00")
