@@ -119,6 +119,7 @@ def train_classifier(
             evaluator=BinaryClassificationEvaluator(labelCol="_label"),
             numFolds=3,
             seed=SEED,
+            parallelism=4,
         )
         model = search.fit(train).bestModel
     else:
