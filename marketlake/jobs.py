@@ -364,6 +364,11 @@ def freight_share_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def installment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, payment value and value share by payment type and installments per month."""
+    return reports.installment_mix(_stg(spark, raw_dir, "order_payments"), _stg(spark, raw_dir, "order_headers"))
+
+
 def route_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share, distance and transit time per state-to-state route."""
     return reports.route_delivery_summary(build_delivery_performance(spark, raw_dir))

@@ -12,7 +12,7 @@ single small merge, never a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import month_start, shift_months, year_month_text
@@ -337,3 +337,31 @@ def freight_share_by_route(
         F.col("item_revenue") != 0, F.col("freight_value").cast("double") / F.col("item_revenue").cast("double")
     )
     return totals.withColumn("freight_share", share)
+
+
+def installment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Credit usage per purchase month: orders and payment value by payment
+    type and installment count, with the share of the month's payment value.
+
+    Reads staged payments (every row, exact repeats included) and orders;
+    payments of unknown orders fall in the NULL month. ``value_share`` is
+    the group's value over the month's total, NULL when that total is 0.
+    The month total is a window over the already aggregated rows, one small
+    partition per month.
+    """
+    months = orders.select("order_id", month_start(F.col("purchased_at")).alias("sales_month"))
+    rows = lookup_join(
+        payments.select("order_id", "payment_type", "payment_installments", "payment_value"),
+        months,
+        on="order_id",
+        bound_by=orders,
+    )
+    mix = rows.groupBy("sales_month", "payment_type", "payment_installments").agg(
+        F.count_distinct("order_id").alias("n_orders"),
+        F.sum("payment_value").alias("payment_value"),
+    )
+    month_total = F.sum("payment_value").over(Window.partitionBy("sales_month"))
+    return mix.withColumn(
+        "value_share",
+        F.when(month_total != 0, F.col("payment_value").cast("double") / month_total.cast("double")),
+    )
