@@ -369,6 +369,11 @@ def installment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.installment_mix(_stg(spark, raw_dir, "order_payments"), _stg(spark, raw_dir, "order_headers"))
 
 
+def seller_activity_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller: sale months, revenue, longest gap and whether sales have lapsed."""
+    return reports.seller_activity_gaps(_stg(spark, raw_dir, "order_items"), _stg(spark, raw_dir, "order_headers"))
+
+
 def route_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share, distance and transit time per state-to-state route."""
     return reports.route_delivery_summary(build_delivery_performance(spark, raw_dir))

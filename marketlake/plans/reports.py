@@ -365,3 +365,39 @@ def installment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
         "value_share",
         F.when(month_total != 0, F.col("payment_value").cast("double") / month_total.cast("double")),
     )
+
+
+def seller_activity_gaps(items: DataFrame, orders: DataFrame, lapse_months: int = 3) -> DataFrame:
+    """Per seller: first and last sale month, active months, item revenue,
+    the longest run of months without a sale, and months since the last
+    sale, flagged as lapsed from ``lapse_months`` on.
+
+    Reads staged items and orders; items whose order (and so month) is
+    unknown are left out. The reference month is the latest purchase month
+    of all items. The gap looks at the seller's monthly rows in order; a
+    seller has at most one row per month, however many items it sold.
+    """
+    months = orders.select("order_id", month_start(F.col("purchased_at")).alias("sales_month"))
+    rows = lookup_join(items.select("order_id", "seller_id", "price"), months, on="order_id", bound_by=orders)
+    monthly = (
+        rows.where(F.col("sales_month").isNotNull())
+        .groupBy("seller_id", "sales_month")
+        .agg(F.sum("price").alias("revenue"))
+    )
+    previous = F.lag("sales_month").over(Window.partitionBy("seller_id").orderBy("sales_month"))
+    gaps = monthly.withColumn(
+        "_gap", (F.months_between(F.col("sales_month"), previous) - 1).cast("int")
+    )
+    latest = monthly.agg(F.max("sales_month")).scalar()
+    per_seller = gaps.groupBy("seller_id").agg(
+        F.min("sales_month").alias("first_sale_month"),
+        F.max("sales_month").alias("last_sale_month"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.sum("revenue").alias("item_revenue"),
+        F.max("_gap").alias("longest_gap_months"),
+    )
+    since = F.months_between(latest, F.col("last_sale_month")).cast("int")
+    return per_seller.select(
+        "seller_id", "first_sale_month", "last_sale_month", "active_months", "item_revenue",
+        "longest_gap_months", since.alias("months_since_last_sale"), (since >= lapse_months).alias("is_lapsed"),
+    )
