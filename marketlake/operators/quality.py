@@ -64,11 +64,12 @@ def relationship_failures(
         keys = part if keys is None else keys.unionByName(part)
     parent_keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
     orphans = keys.join(broadcast_if_small(parent_keys, bound_by=parent, small=small), on="_key", how="left_anti")
-    counts = orphans.groupBy("check_name").agg(F.count(F.lit(1)).alias("_n"))
-    names = parent.sparkSession.createDataFrame([(n,) for n, _, _ in children], "check_name string")
-    return names.join(counts, on="check_name", how="left").select(
-        "check_name", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("failures")
+    # A zero row per check, summed with the orphans, keeps checks that pass.
+    zeros = parent.sparkSession.createDataFrame([(n,) for n, _, _ in children], "check_name string")
+    tagged = orphans.select("check_name", F.lit(1).alias("_n")).unionByName(
+        zeros.select("check_name", F.lit(0).alias("_n"))
     )
+    return tagged.groupBy("check_name").agg(F.sum("_n").cast("bigint").alias("failures"))
 
 
 def key_check_counts(df: DataFrame, column: str, unique_name: str, not_null_name: str) -> DataFrame:
@@ -161,26 +162,25 @@ def exact_duplicate_counts(tables: dict[str, DataFrame]) -> DataFrame:
     keys = ["table_name", "_h1", "_h2"]
     per_hash = encoded.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     totals = per_hash.groupBy("table_name").agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
+        F.sum("_n").cast("bigint").alias("_rows"),
         F.count(F.when(F.col("_n") == 1, 1)).alias("_unique"),
-    )
+    ).select("table_name", "_rows", "_unique", F.lit(0).cast("bigint").alias("_repeated"))
     candidates = encoded.join(per_hash.where(F.col("_n") > 1).select(*keys), on=keys, how="left_semi")
     verified = (
         candidates.groupBy("table_name", "_row").agg(F.count(F.lit(1)).alias("_k"))
-        .groupBy("table_name").agg(F.count(F.lit(1)).alias("_repeated_distinct"))
+        .groupBy("table_name").agg(F.count(F.lit(1)).alias("_repeated"))
+        .select("table_name", F.lit(0).cast("bigint").alias("_rows"), F.lit(0).cast("bigint").alias("_unique"), "_repeated")
     )
-    names = per_hash.sparkSession.createDataFrame([(n,) for n in tables], "table_name string")
-    joined = (
-        names.join(totals, on="table_name", how="left")
-        .join(verified, on="table_name", how="left")
+    # A zero row per table, summed with the partial counts, keeps empty tables.
+    zeros = per_hash.sparkSession.createDataFrame([(n, 0, 0, 0) for n in tables], "table_name string, _rows long, _unique long, _repeated long")
+    summed = totals.unionByName(verified).unionByName(zeros).groupBy("table_name").agg(
+        F.sum("_rows").alias("row_count"), (F.sum("_unique") + F.sum("_repeated")).alias("distinct_rows")
     )
-    distinct_rows = F.coalesce(F.col("_unique"), F.lit(0)) + F.coalesce(F.col("_repeated_distinct"), F.lit(0))
-    row_count = F.coalesce(F.col("row_count"), F.lit(0).cast("bigint"))
-    return joined.select(
+    return summed.select(
         "table_name",
-        row_count.alias("row_count"),
-        distinct_rows.cast("bigint").alias("distinct_rows"),
-        (row_count - distinct_rows).cast("bigint").alias("repeated_rows"),
+        F.col("row_count").cast("bigint").alias("row_count"),
+        F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
+        (F.col("row_count") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
     )
 
 
