@@ -16,7 +16,8 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize(
     "name",
     ["order_fact", "customer_features", "customer_lifetime_value", "delivery_performance",
-     "revenue_by_state", "top_customers", "category_review_extremes", "seller_delivery_scorecard"],
+     "revenue_by_state", "top_customers", "category_review_extremes", "seller_delivery_scorecard",
+     "raw_key_checks", "raw_exact_duplicates"],
 )
 def test_no_python_udf_no_cartesian_product(spark, data_root, name):
     build = {
@@ -35,8 +36,8 @@ def _lazy(name, spark, folder):
     fact = jobs.build_order_fact(spark, folder)
     if name in ("customer_features", "customer_lifetime_value"):
         return getattr(marts, name)(fact)
-    if name == "seller_delivery_scorecard":
-        return jobs.seller_delivery_scorecard(spark, folder)
+    if name in ("seller_delivery_scorecard", "raw_key_checks", "raw_exact_duplicates"):
+        return getattr(jobs, name)(spark, folder)
     return getattr(reports, name)(fact)
 
 
