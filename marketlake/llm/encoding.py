@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 # White space other than blank, tab and line ends, as any library counts it.
 _UNCOMMON_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 _WORD_WITH_SPACE = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+_UNEVEN_CASE = re.compile("[\u0130\u03a3]")  # lower case depends on the library or the neighbours
 _JOINED = 2000
 
 _encoders: dict[str, WordEncoder] = {}
@@ -27,16 +28,19 @@ class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
     Strings that look like the tokenizer's special tokens are ordinary text.
-    ``max_words`` bounds the table of known words (about 200 bytes each).
+    Known words are kept in two tables of up to ``max_words`` each (about 200
+    bytes a word); when the newer one is full, it replaces the older one.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         rules = json.loads(tokenizer_json)
         self.special = [t["content"] for t in rules["added_tokens"] if t["special"]]
         self.split = self._splitter(rules) if self.special else None
+        self.lower = self.split is str.split and "Lowercase" in {n["type"] for n in rules["normalizer"]["normalizers"]}
 
     @staticmethod
     def _splitter(rules: dict):
@@ -57,12 +61,12 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _learn(self, words: list[str]) -> None:
+    def _encode_words(self, words: list[str]) -> None:
         """Encode new words, many in one text with a special token between them."""
         mark = self.special[0]
-        plain = [w for w in words if not any(s in w for s in self.special)]
         odd = [w for w in words if any(s in w for s in self.special)]
         self.known.update(zip(odd, self._whole(odd)) if odd else ())
+        plain = [w for w in words if w not in self.known] if odd else words
         self.tokenizer.encode_special_tokens = False
         for i in range(0, len(plain), _JOINED):
             part = plain[i : i + _JOINED]
@@ -72,17 +76,30 @@ class WordEncoder:
             raw = ids.tobytes()
             self.known.update(zip(part, [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]))
 
+    def _learn(self, words: set[str]) -> None:
+        """Make all these words known."""
+        if len(self.known) > self.max_words:
+            self.known, self.older = {}, self.known
+        new = words - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        new -= again
+        # Full stops and commas after a letter or digit are tokens of their own.
+        stems = {w: w.rstrip(".,") for w in new if w[-1] in ".,"}
+        stems = {w: stem for w, stem in stems.items() if stem and stem[-1].isalnum()}
+        parts = (new - stems.keys()).union(stems.values(), (w[len(stem) :] for w, stem in stems.items()))
+        self._encode_words(list(parts - self.known.keys()))
+        self.known.update((w, self.known[stem] + self.known[w[len(stem) :]]) for w, stem in stems.items())
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for NULL and empty texts."""
         texts = [t or "" for t in texts]
         if not self.split:
             return self._whole(texts)
-        whole = [i for i, t in enumerate(texts) if _UNCOMMON_SPACE.search(t)]
+        whole = [i for i, t in enumerate(texts) if _UNCOMMON_SPACE.search(t) or self.lower and _UNEVEN_CASE.search(t)]
         apart = dict(zip(whole, self._whole([texts[i] for i in whole]))) if whole else {}
-        words = [[] if i in apart else self.split(t) for i, t in enumerate(texts)]
-        if len(self.known) > self.max_words:
-            self.known.clear()
-        self._learn(list(set().union(*words) - self.known.keys()))
+        words = [[] if i in apart else self.split(t.lower() if self.lower else t) for i, t in enumerate(texts)]
+        self._learn(set().union(*words))
         return [apart[i] if i in apart else b"".join(map(self.known.__getitem__, w)) for i, w in enumerate(words)]
 
 

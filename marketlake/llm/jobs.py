@@ -17,6 +17,7 @@ from marketlake.llm.packing import pack_documents
 from marketlake.llm.sampling import fold
 from marketlake.llm.simhash import simhash_groups
 from marketlake.llm.storage import new_folder
+from marketlake.llm.suffix_dedup import remove_repeated_passages
 from marketlake.llm.token_files import ids_crc32, read_token_ids, write_token_ids
 from marketlake.llm.toxicity import fit_toxicity, score_toxicity
 from marketlake.llm.url_rules import judge_urls
@@ -85,3 +86,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash group of every document: shingles of 3 words, up to 3 bits apart."""
     return simhash_groups(read(spark, folder, "documents"), shingle_words=3, distance=3)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages of 50 bytes that an earlier one holds."""
+    return remove_repeated_passages(read(spark, folder, "documents"), length=50, with_text=False)
