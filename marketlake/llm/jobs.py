@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.hilbert_shards import hilbert_shards
 from marketlake.llm.language_cnn import fit_language_network, predict_language
+from marketlake.llm.nearest_vectors import nearest_vectors
 from marketlake.llm.packing import pack_documents
 from marketlake.llm.sampling import fold
 from marketlake.llm.simhash import simhash_groups
 from marketlake.llm.storage import new_folder
 from marketlake.llm.suffix_dedup import remove_repeated_passages
+from marketlake.llm.template_leaks import find_benchmark_leaks
 from marketlake.llm.token_files import ids_crc32, read_token_ids, write_token_ids
 from marketlake.llm.toxicity import fit_toxicity, score_toxicity
 from marketlake.llm.url_rules import judge_urls
@@ -91,3 +93,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without passages of 50 bytes that an earlier one holds."""
     return remove_repeated_passages(read(spark, folder, "documents"), length=50, with_text=False)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it stands or with other values."""
+    return find_benchmark_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_vectors(read(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)

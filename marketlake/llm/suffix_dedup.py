@@ -33,6 +33,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlake.llm.text import mixed, powers, span_hashes, utf8_rows
 from marketlake.llm.text import _BASE, _BASE_INVERSE
@@ -130,7 +131,7 @@ class Chunk:
     def __init__(self, table: pa.Table, length: int, blocks: int):
         table = table.filter(pc.is_valid(table["doc_id"])).combine_chunks()
         table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")])).combine_chunks()
-        self.ids = table["doc_id"].to_numpy()
+        self.table, self.ids = table, table["doc_id"].to_numpy()
         texts = table["text"].combine_chunks()
         self.data, self.offsets = utf8_rows(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts)
         self.length, self.blocks = length, blocks
@@ -220,8 +221,9 @@ def remove_repeated_passages(
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs),
     ``kept_sha256`` and, unless left out, ``kept``: the remaining bytes as
-    text, without characters that a cut has split. Matches are judged on the
-    given texts and never span two documents.
+    text, without characters that a cut has split, and ``row``: the given row
+    as a struct, without its text. Matches are judged on the given texts and
+    never span two documents.
 
     ``doc_id`` must be an integer. NULL and empty texts keep nothing. Rows with
     equal ids do not count as earlier than each other, so repeated rows stay.
@@ -294,28 +296,36 @@ def remove_repeated_passages(
         """Step 3: the kept bytes of each text."""
         nameless = texts.filter(pc.is_null(texts["doc_id"])).combine_chunks()
         data, offsets = utf8_rows(pa.concat_arrays(nameless["text"].chunks) if nameless.num_rows else pa.array([], pa.string()))
-        parts = [(nameless["doc_id"].to_pylist(), data, offsets, np.zeros(len(data), bool))]
+        parts = [(nameless, data, offsets, np.zeros(len(data), bool))]
         if texts.num_rows > nameless.num_rows:
             chunk = Chunk(texts, length, blocks)
             chunk.repeated(answers(found, 1))
-            parts.append((chunk.ids.tolist(), chunk.data, chunk.offsets, chunk.removed(answers(found, 2))))
-        columns = [[] for _ in names]
-        for ids, data, offsets, gone in parts:
+            parts.append((chunk.table, chunk.data, chunk.offsets, chunk.removed(answers(found, 2))))
+        results = []
+        for rows, data, offsets, gone in parts:
             begins = gone & ~np.append(False, gone[:-1])[: len(gone)]
-            begins[offsets[:-1][offsets[:-1] < len(gone)]] |= gone[offsets[:-1][offsets[:-1] < len(gone)]]
-            for doc_id, i, j in zip(ids, offsets[:-1].tolist(), offsets[1:].tolist()):
+            heads = offsets[:-1][offsets[:-1] < len(gone)]
+            begins[heads] |= gone[heads]
+            columns = [[] for _ in kinds]
+            for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 n = int(np.count_nonzero(gone[i:j]))
-                kept = data[i:j][~gone[i:j]].tobytes() if n else data[i:j].tobytes()
-                row = (doc_id, j - i, n, int(np.count_nonzero(begins[i:j])) if n else 0, hashlib.sha256(kept).hexdigest())
-                for column, value in zip(columns, (*row, kept.decode("utf-8", "ignore") if with_text else None)):
+                kept = (data[i:j][~gone[i:j]] if n else data[i:j]).tobytes()
+                spans = int(np.count_nonzero(begins[i:j])) if n else 0
+                row = (j - i, n, spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if with_text else None)
+                for column, value in zip(columns, row):
                     column.append(value)
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text
-    kinds = [pa.int64()] * 4 + [pa.string()] * 2
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * with_text
+            columns = [pa.array(c, k) for c, k in zip(columns, kinds)]
+            results.append(pa.table([rows["doc_id"], *columns, *([rows["row"]] if with_text else [])], names=names))
+        return pa.concat_tables(results)
+
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept", "row"] * with_text
+    kinds = [pa.int64()] * 3 + [pa.string()] * (1 + with_text)
+    rest = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    schema = StructType([StructField(n, StringType() if n in ("kept_sha256", "kept") else LongType()) for n in names if n != "row"])
+    if with_text:
+        schema.add("row", docs.select(rest.alias("row")).schema["row"].dataType)
     chunk_of = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(chunks))
-    dealt = docs.select(chunk_of.alias("chunk"), F.col("doc_id").cast("long"), "text")
+    dealt = docs.select(chunk_of.alias("chunk"), F.col("doc_id").cast("long"), "text", *([rest.alias("row")] if with_text else []))
     repeated = dealt.groupBy("chunk").applyInArrow(ask, _MESSAGE).groupBy("block").applyInArrow(count, _MESSAGE)
     sent = dealt.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(send, _MESSAGE)
     matched = sent.groupBy("block").applyInArrow(match, _MESSAGE)
