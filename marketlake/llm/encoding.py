@@ -64,7 +64,8 @@ class WordEncoder:
     def _encode_words(self, words: list[str]) -> None:
         """Encode new words, many in one text with a special token between them."""
         mark = self.special[0]
-        odd = [w for w in words if any(s in w for s in self.special)]
+        joined = "\n".join(words)
+        odd = [w for w in words if any(s in w for s in self.special)] if any(s in joined for s in self.special) else []
         self.known.update(zip(odd, self._whole(odd)) if odd else ())
         plain = [w for w in words if w not in self.known] if odd else words
         self.tokenizer.encode_special_tokens = False

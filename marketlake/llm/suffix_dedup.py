@@ -215,7 +215,7 @@ def _messages(rows: list[tuple]) -> pa.Table:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 50, with_text: bool = True, chunk_bytes: int = 8 << 20, common: int = 20_000
+    docs: DataFrame, length: int = 50, with_text: bool = True, chunk_bytes: int = 4 << 20, common: int = 10_000
 ) -> DataFrame:
     """Cut from each text what a document with a smaller ``doc_id`` holds too.
 
