@@ -10,24 +10,34 @@ from pyspark.sql import functions as F
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+
+
 def parse_iso_timestamp(text: Column) -> Column:
-    """Text to ``timestamp_ntz`` when it is an ISO date-time, else NULL.
+    """Text to ``timestamp_ntz`` when it is exactly an ISO date-time, else NULL.
 
-    Surrounding spaces are ignored. Other layouts (``dd/MM/yyyy HH:mm``),
+    Surrounding spaces count as another layout. Other layouts (``dd/MM/yyyy HH:mm``),
     empty text, junk and impossible dates (month 13, all zeros) give NULL;
     the value is never guessed from another row's format.
     """
+    return F.when(text.rlike(ISO_DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def parse_iso_date_or_time(text: Column) -> Column:
+    """As :func:`parse_iso_timestamp`, but surrounding spaces are ignored and a
+    date alone is midnight of that day."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(ISO_DATETIME_PATTERN), trimmed.try_cast("timestamp_ntz"))
+    written = trimmed.rlike(ISO_DATETIME_PATTERN) | trimmed.rlike(ISO_DATE_PATTERN)
+    return F.when(written, trimmed.try_cast("timestamp_ntz"))
 
 
 def is_unreadable_timestamp(text: Column) -> Column:
-    """True when text is present, not blank, and not an ISO date-time."""
+    """True when text is present, not blank, and no ISO date-time even without its surrounding spaces."""
     trimmed = F.trim(text)
     return (
         text.isNotNull()
         & (trimmed != F.lit(""))
-        & parse_iso_timestamp(text).isNull()
+        & parse_iso_timestamp(trimmed).isNull()
     )
 
 

@@ -33,7 +33,7 @@ def rfm(history: DataFrame, cutoff: Column, per_order: bool = True) -> DataFrame
     return rows.groupBy(PERSON).agg(
         F.datediff(cutoff.cast("date"), F.max("purchased_at").cast("date")).alias("recency"),
         F.count_distinct("order_id").alias("frequency"),
-        F.sum("total_payment_value").alias("monetary"),
+        F.sum("total_payment_value").cast("decimal(28,2)").alias("monetary"),
     )
 
 
@@ -71,7 +71,7 @@ def rfm_and_reviews(history: DataFrame, cutoff: Column, low_score: int = 2) -> D
     agg = history.groupBy(PERSON).agg(
         F.datediff(cutoff.cast("date"), F.max("purchased_at").cast("date")).alias("recency"),
         F.count_distinct("order_id").alias("frequency"),
-        F.sum("total_payment_value").alias("monetary"),
+        F.sum("total_payment_value").cast("decimal(28,2)").alias("monetary"),
         F.avg("review_score").alias("avg_review_score"),
         F.max(_latest_row_key()).alias("latest"),
     )
@@ -120,7 +120,7 @@ def future_labels(people: DataFrame, label_window: DataFrame) -> DataFrame:
         label_window.select("order_id", PERSON, "total_payment_value", "purchased_at")
         .distinct()
         .groupBy(PERSON)
-        .agg(F.sum("total_payment_value").alias("_revenue"), F.lit(1).alias("_bought"))
+        .agg(F.sum("total_payment_value").cast("decimal(28,2)").alias("_revenue"), F.lit(1).alias("_bought"))
     )
     joined = people.join(future, on=PERSON, how="left")
     return joined.select(

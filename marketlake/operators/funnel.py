@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import days_between
-from marketlake.operators.lookup import lookup_join
 
 
 def marketing_funnel(leads: DataFrame, deals: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def marketing_funnel(leads: DataFrame, deals: DataFrame) -> DataFrame:
     the days from first contact to the win (negative when won first).
     """
     d = deals.select("mql_id", "seller_id", "lead_type", "business_segment", "won_date")
-    joined = lookup_join(leads, d, on="mql_id", how="left")
+    joined = leads.join(d, on="mql_id", how="left")
     won = F.col("won_date").cast("date")
     return joined.select(
         "mql_id",

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.time import is_unreadable_timestamp
-from marketlake.operators.lookup import broadcast_if_small
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -39,13 +38,11 @@ def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no exactly equal ``parent.field``."""
     keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull())
-    return child.where(F.col(column).isNotNull()).join(
-        broadcast_if_small(keys, bound_by=parent), on=column, how="left_anti"
-    )
+    return child.where(F.col(column).isNotNull()).join(keys, on=column, how="left_anti")
 
 
 def relationship_failures(
-    children: Sequence[tuple[str, DataFrame, str]], parent: DataFrame, field: str, small: bool | None = None
+    children: Sequence[tuple[str, DataFrame, str]], parent: DataFrame, field: str
 ) -> DataFrame:
     """Orphan counts of several child keys that share one parent key.
 
@@ -53,8 +50,8 @@ def relationship_failures(
     tagged with their check name and checked against the parent in a single
     anti join, so the parent keys are read and shuffled once however many
     tables point at them. One ``(check_name, failures)`` row per child,
-    zero included; NULL child keys are never orphans. ``small`` passes an
-    already made broadcast decision for the parent keys.
+    zero included; NULL child keys are never orphans. Children are counted per
+    key before the join, so a key with very many rows meets it as one row.
     """
     keys = None
     for name, child, column in children:
@@ -62,11 +59,12 @@ def relationship_failures(
             F.col("_key").isNotNull()
         )
         keys = part if keys is None else keys.unionByName(part)
+    keys = keys.groupBy("check_name", "_key").agg(F.count(F.lit(1)).alias("_n"))
     parent_keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
-    orphans = keys.join(broadcast_if_small(parent_keys, bound_by=parent, small=small), on="_key", how="left_anti")
+    orphans = keys.join(parent_keys, on="_key", how="left_anti")
     # A zero row per check, summed with the orphans, keeps checks that pass.
     zeros = parent.sparkSession.createDataFrame([(n,) for n, _, _ in children], "check_name string")
-    tagged = orphans.select("check_name", F.lit(1).alias("_n")).unionByName(
+    tagged = orphans.select("check_name", "_n").unionByName(
         zeros.select("check_name", F.lit(0).alias("_n"))
     )
     return tagged.groupBy("check_name").agg(F.sum("_n").cast("bigint").alias("failures"))

@@ -52,8 +52,7 @@ def stored_zip_centroids(geolocation: DataFrame) -> DataFrame:
 
     The samples table grows with the business but the centroids stay one
     row per zip prefix; storing them lets both the buyer and the seller
-    lookup read the small result, and lets its size be checked without
-    recomputing it.
+    lookup read the small result.
     """
     checkpoint_root(geolocation.sparkSession)
     return zip_centroids(geolocation).checkpoint()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.geo import haversine_km
-from marketlake.operators.lookup import fit_for_broadcast, lookup_join
 from marketlake.operators.rollups import stored_zip_centroids
 
 
@@ -25,29 +24,16 @@ def item_distances(
     """
     centroids = stored_zip_centroids(geolocation)
     seller_rows = sellers.select("seller_id", F.col("zip_code_prefix").alias("s_zip"))
-    centroids_fit, sellers_fit = fit_for_broadcast([centroids, seller_rows])
-    order_geo = lookup_join(
-        orders.select("order_id", "customer_id").join(
-            customers.select("customer_id", F.col("zip_code_prefix").alias("c_zip")),
-            on="customer_id",
-            how="left",
-        ),
-        centroids.select(
-            F.col("zip_code_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")
-        ),
-        on="c_zip",
-        small=centroids_fit,
-    ).select("order_id", "c_lat", "c_lng")
-    seller_geo = lookup_join(
-        seller_rows,
-        centroids.select(
-            F.col("zip_code_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
-        ),
-        on="s_zip",
-        small=centroids_fit,
-    ).select("seller_id", "s_lat", "s_lng")
+    buyer_zip = customers.select("customer_id", F.col("zip_code_prefix").alias("c_zip"))
+    order_geo = (
+        orders.select("order_id", "customer_id")
+        .join(buyer_zip, on="customer_id", how="left")
+        .join(centroids.toDF("c_zip", "c_lat", "c_lng"), on="c_zip", how="left")
+        .select("order_id", "c_lat", "c_lng")
+    )
+    seller_geo = seller_rows.join(centroids.toDF("s_zip", "s_lat", "s_lng"), on="s_zip", how="left").drop("s_zip")
     rows = items.select("order_id", "order_item_id", "seller_id").join(order_geo, on="order_id", how="left")
-    rows = lookup_join(rows, seller_geo, on="seller_id", small=sellers_fit)
+    rows = rows.join(seller_geo, on="seller_id", how="left")
     return rows.select(
         "order_id",
         "order_item_id",

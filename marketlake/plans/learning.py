@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marketlake import jobs
 from marketlake.session import warehouse_root
-from marketlake.sources.storage import write_table
+from marketlake.sources.storage import read_table, write_table
 
 SEED = 42
 HOLDOUT_DIGITS = ("0", "1", "2")
@@ -174,6 +174,12 @@ def _models_root(spark: SparkSession, raw_dir: str) -> str:
     return f"{warehouse_root(spark, raw_dir)}/models"
 
 
+def _stored_predictions(spark: SparkSession, predictions: DataFrame, path: str) -> DataFrame:
+    """Predictions written once, so that they no longer read the mart they came from."""
+    write_table(predictions, f"{path}/predictions")
+    return read_table(spark, f"{path}/predictions")
+
+
 def train_repeat_purchase_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predict whether a person buys again within six months; held-out scores."""
     features = jobs.customer_features(spark, raw_dir).where(F.col("customer_unique_id").isNotNull())
@@ -187,7 +193,8 @@ def train_repeat_purchase_classifier(spark: SparkSession, raw_dir: str) -> DataF
         linear=True,
     )
     _save(spark, model, metrics, f"{_models_root(spark, raw_dir)}/repeat_purchase")
-    return scored.select("customer_unique_id", "will_return_in_6m", "probability")
+    predictions = scored.select("customer_unique_id", "will_return_in_6m", "probability")
+    return _stored_predictions(spark, predictions, f"{_models_root(spark, raw_dir)}/repeat_purchase")
 
 
 def train_lifetime_value_regressor(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -197,9 +204,10 @@ def train_lifetime_value_regressor(spark: SparkSession, raw_dir: str) -> DataFra
         data, "customer_unique_id", "future_6m_revenue", ["recency", "frequency", "monetary"]
     )
     _save(spark, model, metrics, f"{_models_root(spark, raw_dir)}/lifetime_value")
-    return scored.select(
+    predictions = scored.select(
         "customer_unique_id", "future_6m_revenue", F.col("predicted").alias("predicted_revenue")
     )
+    return _stored_predictions(spark, predictions, f"{_models_root(spark, raw_dir)}/lifetime_value")
 
 
 def train_late_delivery_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -214,4 +222,5 @@ def train_late_delivery_classifier(spark: SparkSession, raw_dir: str) -> DataFra
         ["seller_state", "customer_state"],
     )
     _save(spark, model, metrics, f"{_models_root(spark, raw_dir)}/late_delivery")
-    return scored.select("order_id", "seller_id", "is_late", "probability")
+    predictions = scored.select("order_id", "seller_id", "is_late", "probability")
+    return _stored_predictions(spark, predictions, f"{_models_root(spark, raw_dir)}/late_delivery")

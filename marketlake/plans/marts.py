@@ -22,7 +22,6 @@ from marketlake.operators.customer import (
 )
 from marketlake.operators.delivery import calendar_features, delivery_metric_columns
 from marketlake.operators.funnel import marketing_funnel
-from marketlake.operators.lookup import fit_for_broadcast, lookup_join
 from marketlake.operators.rollups import basket_rollup, payment_rollup, stored_zip_centroids
 from marketlake.operators.snapshot import snapshot_split
 
@@ -70,7 +69,7 @@ def order_fact(
     repeat on every row of the order. ``is_late`` is false when the
     delivery or the estimate is missing.
 
-    Plan: products and sellers are lookups broadcast behind a size check;
+    Plan: Spark broadcasts products and sellers while they are small in bytes;
     the order, payment and review sides are all keyed by ``order_id`` so
     they share one hash partitioning of the items.
     """
@@ -79,9 +78,8 @@ def order_fact(
         "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state")
     )
     item_rows = items.select("order_item_id", "order_id", "seller_id", "product_id", "price", "freight_value")
-    products_fit, sellers_fit = fit_for_broadcast([product_dim, seller_dim])
-    enriched = lookup_join(item_rows, product_dim, on="product_id", small=products_fit)
-    enriched = lookup_join(enriched, seller_dim, on="seller_id", small=sellers_fit)
+    enriched = item_rows.join(product_dim, on="product_id", how="left")
+    enriched = enriched.join(seller_dim, on="seller_id", how="left")
     headers = order_header_facts(orders, customers)
     review_rows = reviews.select("order_id", "review_score", "review_comment_message")
     fact = (
@@ -122,29 +120,13 @@ def delivery_performance(
     seller_rows = sellers.select(
         "seller_id", F.col("state").alias("seller_state"), F.col("zip_code_prefix").alias("s_zip")
     )
-    centroids_fit, sellers_fit = fit_for_broadcast([centroids, seller_rows])
-    buyer_geo = lookup_join(
-        customers.select(
-            "customer_id", F.col("state").alias("customer_state"), F.col("zip_code_prefix").alias("c_zip")
-        ),
-        centroids.select(
-            F.col("zip_code_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")
-        ),
-        on="c_zip",
-        small=centroids_fit,
-    )
-    seller_geo = lookup_join(
-        seller_rows,
-        centroids.select(
-            F.col("zip_code_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
-        ),
-        on="s_zip",
-        small=centroids_fit,
-    )
+    buyer_zip = customers.select("customer_id", F.col("state").alias("customer_state"), F.col("zip_code_prefix").alias("c_zip"))
+    buyer_geo = buyer_zip.join(centroids.toDF("c_zip", "c_lat", "c_lng"), on="c_zip", how="left")
+    seller_geo = seller_rows.join(centroids.toDF("s_zip", "s_lat", "s_lng"), on="s_zip", how="left")
     joined = base.join(buyer_geo, on="customer_id", how="left").join(
         basket_rollup(items), on="order_id", how="left"
     )
-    joined = lookup_join(joined, seller_geo, on="seller_id", small=sellers_fit)
+    joined = joined.join(seller_geo, on="seller_id", how="left")
     return joined.select(
         "order_id",
         "customer_id",
@@ -210,7 +192,7 @@ def seller_dimension(sellers: DataFrame, leads: DataFrame, deals: DataFrame) ->
     """
     funnel = marketing_funnel(leads, deals).where(F.col("seller_id").isNotNull())
     s = sellers.select("seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state"))
-    return lookup_join(s, funnel, on="seller_id", how="left").select(
+    return s.join(funnel, on="seller_id", how="left").select(
         "seller_id",
         "seller_city",
         "seller_state",
@@ -233,7 +215,7 @@ def product_features(products: DataFrame, translation: DataFrame) -> DataFrame:
         F.col("product_category_name").alias("product_category"),
         F.col("product_category_name_english").alias("category_english"),
     )
-    joined = lookup_join(products, t, on="product_category", how="left")
+    joined = products.join(t, on="product_category", how="left")
     return joined.select(
         "product_id",
         F.col("category_english").alias("product_category"),

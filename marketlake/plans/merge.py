@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators.lookup import broadcast_if_small
 from marketlake.plans.marts import order_fact
 from marketlake.session import checkpoint_root
 from marketlake.sources.storage import path_exists
@@ -69,10 +68,10 @@ def order_fact_for_orders(
     """Fact rows of the given orders only, from staged raw tables.
 
     The order-keyed tables are cut to the changed ids first (a broadcast
-    semi join when the id set is proven small), so the work scales with the
+    semi join when the id set is small), so the work scales with the
     change, not with the whole history.
     """
-    ids = broadcast_if_small(order_ids.select("order_id").distinct(), bound_by=order_ids)
+    ids = order_ids.select("order_id").distinct()
 
     def only(df: DataFrame) -> DataFrame:
         return df.join(ids, on="order_id", how="left_semi")
@@ -104,7 +103,7 @@ def merge_order_fact(
     touched = spark.createDataFrame([(b,) for b in touched_list], f"{BUCKET} int")
     # A literal bucket list prunes the scan to the touched partitions.
     kept = stored.where(F.col(BUCKET).isin(touched_list)).join(
-        broadcast_if_small(ids, bound_by=changed_order_ids), on="order_id", how="left_anti"
+        ids, on="order_id", how="left_anti"
     )
     rewritten = kept.unionByName(new_rows.select(*stored.columns)).checkpoint()
     # A touched bucket left without rows would be skipped by a dynamic

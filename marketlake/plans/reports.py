@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.time import month_start, shift_months, year_month_text
 from marketlake.operators.customer import PERSON
-from marketlake.operators.lookup import lookup_join
 
 
 def average_order_value(fact: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def revenue_by_payment_method(fact: DataFrame, per_order: bool = False) -> DataF
     return (
         rows.groupBy("primary_payment_type")
         .agg(
-            F.sum("total_payment_value").alias("total_revenue"),
+            F.sum("total_payment_value").cast("decimal(28,2)").alias("total_revenue"),
             F.count_distinct("order_id").alias("number_of_orders"),
         )
         .orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("primary_payment_type"))
@@ -89,7 +88,7 @@ def revenue_by_state(fact: DataFrame, n: int = 10, per_order: bool = False) -> D
     rows = fact.select("order_id", "state", "total_payment_value")
     if per_order:
         rows = rows.distinct()
-    totals = rows.groupBy("state").agg(F.sum("total_payment_value").alias("total_revenue"))
+    totals = rows.groupBy("state").agg(F.sum("total_payment_value").cast("decimal(28,2)").alias("total_revenue"))
     return totals.orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("state")).limit(n)
 
 
@@ -99,7 +98,7 @@ def top_customers(fact: DataFrame, n: int = 10) -> DataFrame:
     A NULL total ranks first; ties go to the smaller id, NULL last.
     """
     orders = fact.select("order_id", PERSON, "total_payment_value").distinct()
-    spent = orders.groupBy(PERSON).agg(F.sum("total_payment_value").alias("total_spent"))
+    spent = orders.groupBy(PERSON).agg(F.sum("total_payment_value").cast("decimal(28,2)").alias("total_spent"))
     return spent.orderBy(F.desc_nulls_first("total_spent"), F.asc_nulls_last(PERSON)).limit(n)
 
 
@@ -155,7 +154,7 @@ def category_monthly_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
     categories of a month add up to that month's revenue.
     """
     categories = products.select("product_id", F.col("product_category").alias("category_english"))
-    rows = lookup_join(fact.select("product_id", "order_id", "purchased_at", "price"), categories, on="product_id")
+    rows = fact.select("product_id", "order_id", "purchased_at", "price").join(categories, on="product_id", how="left")
     return rows.groupBy(
         "category_english", month_start(F.col("purchased_at")).alias("sales_month")
     ).agg(
@@ -231,9 +230,7 @@ def seller_monthly_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     the map side, and distinct orders are first spread by order id.
     """
     months = orders.select("order_id", month_start(F.col("purchased_at")).alias("sales_month"))
-    rows = lookup_join(
-        items.select("order_id", "seller_id", "price", "freight_value"), months, on="order_id", bound_by=orders
-    )
+    rows = items.select("order_id", "seller_id", "price", "freight_value").join(months, on="order_id", how="left")
     return rows.groupBy("seller_id", "sales_month").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum("price").alias("item_revenue"),
@@ -317,7 +314,7 @@ def freight_share_by_route(
     NULL when the revenue is 0.
 
     Plan: the buyer's state and the month are resolved at order grain, the
-    seller's state by a size-checked lookup, then one grouping with
+    seller's state by a join, then one grouping with
     map-side combine.
     """
     order_side = orders.select(
@@ -327,7 +324,7 @@ def freight_share_by_route(
         order_side.drop("customer_id"), on="order_id", how="left"
     )
     seller_states = sellers.select("seller_id", F.col("state").alias("seller_state"))
-    rows = lookup_join(rows, seller_states, on="seller_id", bound_by=sellers)
+    rows = rows.join(seller_states, on="seller_id", how="left")
     totals = rows.groupBy("seller_state", "customer_state", "sales_month").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum("price").alias("item_revenue"),
@@ -350,12 +347,7 @@ def installment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     partition per month.
     """
     months = orders.select("order_id", month_start(F.col("purchased_at")).alias("sales_month"))
-    rows = lookup_join(
-        payments.select("order_id", "payment_type", "payment_installments", "payment_value"),
-        months,
-        on="order_id",
-        bound_by=orders,
-    )
+    rows = payments.select("order_id", "payment_type", "payment_installments", "payment_value").join(months, on="order_id", how="left")
     mix = rows.groupBy("sales_month", "payment_type", "payment_installments").agg(
         F.count_distinct("order_id").alias("n_orders"),
         F.sum("payment_value").alias("payment_value"),
@@ -378,7 +370,7 @@ def seller_activity_gaps(items: DataFrame, orders: DataFrame, lapse_months: int
     seller has at most one row per month, however many items it sold.
     """
     months = orders.select("order_id", month_start(F.col("purchased_at")).alias("sales_month"))
-    rows = lookup_join(items.select("order_id", "seller_id", "price"), months, on="order_id", bound_by=orders)
+    rows = items.select("order_id", "seller_id", "price").join(months, on="order_id", how="left")
     monthly = (
         rows.where(F.col("sales_month").isNotNull())
         .groupBy("seller_id", "sales_month")

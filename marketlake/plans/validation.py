@@ -20,7 +20,6 @@ from marketlake.operators.quality import (
     split_unreadable,
     summarize_checks,
 )
-from marketlake.operators.lookup import fit_for_broadcast
 from marketlake.sources.storage import read_table, write_table
 
 FACT_KEY = ("order_id", "order_item_id")
@@ -50,15 +49,15 @@ def fact_duplicate_keys(fact: DataFrame) -> DataFrame:
 
 
 def fact_orphan_keys(fact: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Orphan order and product ids of the fact, with their fact row counts."""
+    """Orphan order and product ids of the fact, with their fact row counts.
+
+    Rows are counted per id before the join, so the most sold product is one row there.
+    """
     parts = []
     for relationship, parent in (("order_id", orders), ("product_id", products)):
-        orphans = check_relationship(fact.select(relationship), relationship, parent, relationship)
-        parts.append(
-            orphans.groupBy(F.col(relationship).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(relationship).alias("relationship"), "key_value", "n_rows")
-        )
+        ids = fact.groupBy(relationship).agg(F.count(F.lit(1)).alias("n_rows"))
+        orphans = check_relationship(ids, relationship, parent, relationship)
+        parts.append(orphans.select(F.lit(relationship).alias("relationship"), F.col(relationship).alias("key_value"), "n_rows"))
     return parts[0].unionByName(parts[1])
 
 
@@ -115,12 +114,7 @@ def raw_key_checks(raw: dict[str, DataFrame], involving: str | None = None) -> D
             by_parent.setdefault((parent, field), []).append(
                 (f"relationship:{child}.{column}", raw[child], column)
             )
-    parents = list(by_parent)
-    # One bounded job decides which parent key sets are small enough to broadcast.
-    fits = fit_for_broadcast([raw[parent] for parent, _ in parents])
-    counted += [
-        relationship_failures(by_parent[key], raw[key[0]], key[1], small=fit) for key, fit in zip(parents, fits)
-    ]
+    counted += [relationship_failures(children, raw[parent], field) for (parent, field), children in by_parent.items()]
     return summarize_checks(checks, counted=counted).withColumn("success", F.col("failures") == 0)
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import types as T
 from marketlake.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, keep_others: bool = False) -> DataFrame:
     """Select the schema's columns by name, cast to its types.
 
+    With ``keep_others``, columns outside the schema follow as they are.
+
     Casts that already hold are removed by the optimizer, so for well-typed
     Parquet this is free; text input (CSV) is typed here, with unreadable
     values becoming NULL instead of failing the job.
@@ -27,6 +29,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                 cols.append(source.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    if keep_others:
+        known = set(schema.fieldNames())
+        cols += [df[f"`{name}`"] for name in df.columns if name not in known]
     return df.select(*cols)
 
 

@@ -28,6 +28,8 @@ def raw_file_stream(
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # By default, a file much older than the newest one seen is skipped for good.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
     return conform(stream, schema)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import month_start
-from marketlake.operators.lookup import lookup_join
 from marketlake.plans.staging import stg_order_reviews, stg_orders
 from marketlake.session import warehouse_root
 from marketlake.sources.raw import read_raw
@@ -34,8 +33,8 @@ def monthly_revenue_updates(items: DataFrame, orders: DataFrame, reviews: DataFr
     """
     months = orders.select("order_id", month_start(F.col("purchased_at")).alias("sales_month"))
     review_counts = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_reviews"))
-    enriched = lookup_join(items.select("order_id", "price"), months, on="order_id")
-    enriched = lookup_join(enriched, review_counts, on="order_id", bound_by=reviews)
+    enriched = items.select("order_id", "price").join(months, on="order_id", how="left")
+    enriched = enriched.join(review_counts, on="order_id", how="left")
     weight = F.greatest(F.coalesce(F.col("n_reviews"), F.lit(0)), F.lit(1))
     return enriched.groupBy("sales_month").agg(
         F.sum(F.col("price") * weight).cast("decimal(28,2)").alias("monthly_revenue")

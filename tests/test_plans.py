@@ -6,7 +6,6 @@ from __future__ import annotations
 import pytest
 
 from marketlake import jobs
-from marketlake.operators import lookup
 
 
 def plan_of(df) -> str:
@@ -55,30 +54,9 @@ def test_fact_scan_reads_only_needed_columns(spark, data_root):
     assert "freight_value" not in plan
 
 
-def test_small_dimensions_are_broadcast_large_ones_are_not(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = spark.range(10).withColumnRenamed("id", "k")
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        left = spark.range(5000).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in plan_of(lookup.lookup_join(left, small, "k", max_rows=100))
-        assert "BroadcastHashJoin" not in plan_of(lookup.lookup_join(left, big, "k", max_rows=100))
-        assert lookup.has_at_most(small, 10) and not lookup.has_at_most(small, 9)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_several_sizes_checked_together(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    empty = spark.range(0)
-    assert lookup.fit_for_broadcast([small, big, empty], max_rows=100) == [True, False, True]
-    spark.conf.set(lookup.BROADCAST_MAX_ROWS_CONF, "5")
-    try:
-        assert lookup.fit_for_broadcast([small]) == [False]
-        assert lookup.broadcast_bound(small) == 5
-    finally:
-        spark.conf.unset(lookup.BROADCAST_MAX_ROWS_CONF)
+def test_small_dimensions_are_broadcast_without_counting_them(spark, data_root):
+    plan = plan_of(jobs.build_order_fact(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin" in plan and "Limit" not in plan
 
 
 def test_command_line_runs_a_job_and_writes_its_result(spark, data_root, tmp_path):

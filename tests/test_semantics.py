@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from builders import buyer, fact_of, item, order, payment, raw_frame, raw_tables, review, ts
 from marketlake.functions import haversine_km, parse_iso_timestamp
+from marketlake.functions.time import is_unreadable_timestamp
 from marketlake.operators.delivery import delivery_metrics
 from marketlake.operators.rollups import basket_rollup, payment_rollup
 from marketlake.plans import marts, reports, staging, validation
+from marketlake.sources.csv import coerce_timestamps
 
 
 def base_order_tables(spark, reviews):
@@ -214,8 +216,13 @@ def test_iso_parsing_is_strict_and_per_value(spark):
     got = [r.p for r in df.select(parse_iso_timestamp(F.col("t")).alias("p")).collect()]
     assert got == [
         dt.datetime(2017, 10, 2, 10, 56, 33), dt.datetime(2017, 10, 2, 10, 56, 33),
-        dt.datetime(2017, 10, 2, 10, 56, 33, 250000), None, None, None, None, None, None, None,
-        dt.datetime(2017, 10, 2, 10, 56, 33),
+        dt.datetime(2017, 10, 2, 10, 56, 33, 250000), None, None, None, None, None, None, None, None,
+    ]
+    unread = [r.u for r in df.select(is_unreadable_timestamp(F.col("t")).alias("u")).collect()]
+    assert unread == [False, False, False, True, False, False, True, True, True, False, False]
+    dates = spark.createDataFrame([("2018-02-01", "2018-02-01"), (" 2018-02-01 07:00:00", "x")], "first_contact_date string, note string")
+    assert [tuple(r) for r in coerce_timestamps(dates).collect()] == [
+        (dt.datetime(2018, 2, 1), "2018-02-01"), (dt.datetime(2018, 2, 1, 7), "x"),
     ]
 
 
