@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 _UNCOMMON_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 _WORD_WITH_SPACE = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 _UNEVEN_CASE = re.compile("[\u0130\u03a3]")  # lower case depends on the library or the neighbours
-_JOINED = 2000
+_JOINED = 500
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -71,7 +71,8 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = False
         for i in range(0, len(plain), _JOINED):
             part = plain[i : i + _JOINED]
-            ids = np.array(self.tokenizer.encode(mark.join(part), add_special_tokens=False).ids, "<u4")
+            found = self.tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0]  # without offsets
+            ids = np.array(found.ids, "<u4")
             marks = np.flatnonzero(ids == self.tokenizer.token_to_id(mark))
             starts, ends = np.append(0, marks + 1) * 4, np.append(marks, len(ids)) * 4
             raw = ids.tobytes()
