@@ -32,7 +32,7 @@ class WordEncoder:
     bytes a word); when the newer one is full, it replaces the older one.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         self.known: dict[str, bytes] = {}

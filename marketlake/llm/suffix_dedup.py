@@ -156,7 +156,7 @@ class Chunk:
         for at in range(0, len(start), 1 << 16):
             part = slice(at, at + (1 << 16))
             low, high = int(start[part].min()), int((start[part] + windows[part]).max()) + self.length - 1
-            if high - low > 1 << 22:  # far apart: after the first kind come the windows that stand alone
+            if high - low > 1 << 20:  # far apart: after the first kind come the windows that stand alone
                 for i in range(at, min(at + (1 << 16), len(start)), 1 << 10):
                     self._hash(content, start, windows, slice(i, min(i + (1 << 10), at + (1 << 16))))
             else:

@@ -48,7 +48,7 @@ def powers(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
         factors = np.full(n, base, np.uint64)
         factors[0] = 1
-        if n > 1 << 22:  # one very long text: do not keep its table
+        if n > 1 << 20:  # one very long text: do not keep its table
             return np.cumprod(factors, dtype=np.uint64)
         _powers[base] = np.cumprod(factors, dtype=np.uint64)
     return _powers[base][:n]
