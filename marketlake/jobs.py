@@ -24,7 +24,7 @@ from marketlake.operators import customer, delivery, funnel, rollups
 from marketlake.operators.customer import PERSON
 from marketlake.operators.quality import exact_duplicate_counts
 from marketlake.operators.snapshot import snapshot_split, snapshot_summary
-from marketlake.plans import marts, reports, staging, validation
+from marketlake.plans import marts, operations, reports, staging, validation
 from marketlake.plans.warehouse import Warehouse
 from marketlake.schemas import RAW_TABLES
 from marketlake.session import warehouse_root
@@ -379,6 +379,40 @@ def route_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.route_delivery_summary(build_delivery_performance(spark, raw_dir))
 
 
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order's items plus freight against what was paid for it."""
+    return operations.payment_reconciliation(
+        _stg(spark, raw_dir, "order_headers"), _stg(spark, raw_dir, "order_items"), _stg(spark, raw_dir, "order_payments")
+    )
+
+
+def category_delivery_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late share and mean delay in days per product category and purchase month."""
+    return operations.category_delivery_lateness(
+        _stg(spark, raw_dir, "order_headers"), _stg(spark, raw_dir, "order_items"), _stg(spark, raw_dir, "products")
+    )
+
+
+def category_cross_sell(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of categories that the same people buy, and their lift over chance."""
+    return operations.category_cross_sell(
+        _stg(spark, raw_dir, "order_headers"),
+        _stg(spark, raw_dir, "order_items"),
+        _stg(spark, raw_dir, "buyers"),
+        _stg(spark, raw_dir, "products"),
+    )
+
+
+def lead_channel_return(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Leads, won deals and later sales of the sellers won, per lead source."""
+    return operations.lead_channel_return(
+        _stg(spark, raw_dir, "marketing_qualified_leads"),
+        _stg(spark, raw_dir, "closed_deals"),
+        _stg(spark, raw_dir, "order_items"),
+        _stg(spark, raw_dir, "order_headers"),
+    )
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -123,6 +123,13 @@ def summarize_checks(
     return result
 
 
+# Times as JSON text down to the microsecond; the default stops at milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def _normalized_columns(df: DataFrame) -> list:
     cols = []
     for field in df.schema.fields:
@@ -154,7 +161,7 @@ def exact_duplicate_counts(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.xxhash64(*cols).alias("_h1"),
             F.hash(*cols).alias("_h2"),
-            F.to_json(F.struct(*cols)).alias("_row"),
+            F.to_json(F.struct(*cols), _EXACT_TIMES).alias("_row"),
         )
         encoded = part if encoded is None else encoded.unionByName(part)
     keys = ["table_name", "_h1", "_h2"]

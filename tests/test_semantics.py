@@ -12,6 +12,7 @@ from builders import buyer, fact_of, item, order, payment, raw_frame, raw_tables
 from marketlake.functions import haversine_km, parse_iso_timestamp
 from marketlake.functions.time import is_unreadable_timestamp
 from marketlake.operators.delivery import delivery_metrics
+from marketlake.operators.quality import exact_duplicate_counts
 from marketlake.operators.rollups import basket_rollup, payment_rollup
 from marketlake.plans import marts, reports, staging, validation
 from marketlake.sources.csv import coerce_timestamps
@@ -347,3 +348,11 @@ def test_cancelled_orders_count_in_item_revenue(spark):
     )
     row = reports.monthly_revenue(fact_of(raw)).collect()[0]
     assert row.monthly_revenue == Decimal("10.00")
+
+
+def test_times_a_microsecond_apart_are_different_rows(spark):
+    times = ["2018-01-01 00:00:00.000001", "2018-01-01 00:00:00.000002"] * 2
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    for kind in ("timestamp", "timestamp_ntz"):
+        row = exact_duplicate_counts({"made_up": df.select(F.col("t").cast(kind))}).first()
+        assert (row.row_count, row.distinct_rows, row.repeated_rows) == (4, 2, 2)
