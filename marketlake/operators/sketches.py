@@ -4,14 +4,10 @@ and frequent items, each computed in one pass with mergeable partial state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from marketlake.session import checkpoint_root
 
 # HLL sketches with 2^14 buckets: relative standard error under 1%. Small
 # groups stay in the sketch's exact list mode, so counts in the tens and
@@ -56,73 +52,24 @@ def approx_quantiles_by(
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-_LOCAL_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("local_count", T.LongType()),
-        T.StructField("rows_seen", T.LongType()),
-    ]
-)
-
-
-def _local_heavy_hitters(support: float):
-    """Per partition: items whose local count exceeds ``support`` of the rows seen.
-
-    Emits those items with their exact local counts, and one row (item NULL)
-    carrying the number of rows the partition held.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf["item"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is not None and rows:
-            kept = counts[counts > support * rows]
-            if len(kept):
-                yield pd.DataFrame(
-                    {"item": kept.index.astype(str), "local_count": kept.values.astype("int64"), "rows_seen": 0}
-                )
-        yield pd.DataFrame({"item": [None], "local_count": [0], "rows_seen": [rows]})
-
-    return run
-
-
 def frequent_items(
-    df: DataFrame,
-    column: str,
-    k: int = 20,
-    support: float = 0.0005,
-    min_share: float = 0.005,
+    df: DataFrame, column: str, k: int = 20, min_share: float = 0.0075, max_items_tracked: int = 10_000
 ) -> DataFrame:
     """Most frequent non-NULL values of ``column``, found in one pass.
 
-    Every partition counts its own values and keeps only those above
-    ``support`` of its rows, so at most ``1/support`` rows per partition
-    are shuffled whatever the number of distinct values. An estimate is the
-    sum of kept local counts: never above the true count and below it by at
-    most ``support`` of all rows. Values whose estimate reaches
-    ``min_share`` of all rows are returned, at most ``k``, by estimate
-    descending then value: every value above ``min_share + support`` is
-    found and none below ``min_share`` is listed.
+    Each task keeps a frequent-items sketch of bounded size, and only sketches
+    are shuffled, whatever the number of distinct values. With the default
+    size an estimate is within 0.1% of all rows. Values whose estimate reaches
+    ``min_share`` of all non-NULL rows are returned, at most ``k``, by
+    estimate descending then value.
 
     Columns: ``item`` and ``approx_count``.
     """
+    candidates = max(k, int(2 / min_share))  # more values than can reach the share
     values = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
-    # The per-partition summaries are small (at most 1/support rows each);
-    # checkpointing them to the shared checkpoint folder lets the total and
-    # the merge both read them without a second pass over the input.
-    checkpoint_root(df.sparkSession)
-    partial = values.mapInPandas(_local_heavy_hitters(support), _LOCAL_COUNTS_SCHEMA).checkpoint()
-    merged = partial.groupBy("item").agg(
-        F.sum("local_count").alias("approx_count"), F.sum("rows_seen").alias("rows_seen")
-    )
-    total = merged.where(F.col("item").isNull()).select(F.max("rows_seen")).scalar()
-    return (
-        merged.where(F.col("item").isNotNull() & (F.col("approx_count") >= F.lit(min_share) * total))
-        .select("item", "approx_count")
-        .orderBy(F.desc("approx_count"), F.asc("item"))
-        .limit(k)
+    sketch = values.agg(
+        F.expr(f"approx_top_k(item, {candidates}, {max_items_tracked})").alias("top"), F.count("*").alias("n")
     )
+    found = sketch.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.col("n") * min_share)
+    ranked = found.select("t.item", F.col("t.count").alias("approx_count"))
+    return ranked.orderBy(F.desc("approx_count"), F.asc("item")).limit(k)

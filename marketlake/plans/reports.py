@@ -248,29 +248,34 @@ def cohort_repeat_rate(orders: DataFrame, customers: DataFrame, horizons: tuple[
     after the first and strictly before first + horizon. Columns:
     ``cohort_month``, ``n_people`` and ``returned_{k}m`` per horizon.
 
-    Plan: first and second purchase times come from two ``groupBy``
-    aggregations around one join on the person, never from a window, so a
-    person with a very large share of orders is split across tasks by
-    adaptive skew handling instead of landing in one.
+    A horizon that ends after the latest purchase for some of the cohort is
+    not over yet, and gives NULL.
+
+    Plan: purchases are first reduced to the earliest and latest time of each
+    person and day, so a person with a very large share of orders reaches the
+    second grouping as one row a day.
     """
     purchases = orders.select("customer_id", "purchased_at").join(
         customers.select("customer_id", PERSON), on="customer_id", how="inner"
     ).where(F.col(PERSON).isNotNull() & F.col("purchased_at").isNotNull()).select(PERSON, "purchased_at")
-    first = purchases.groupBy(PERSON).agg(F.min("purchased_at").alias("first_at"))
-    second = (
-        purchases.join(first, on=PERSON)
-        .groupBy(PERSON, "first_at")
-        .agg(F.min(F.when(F.col("purchased_at") > F.col("first_at"), F.col("purchased_at"))).alias("next_at"))
+    days = purchases.groupBy(PERSON, F.col("purchased_at").cast("date").alias("day")).agg(
+        F.min("purchased_at").alias("earliest"), F.max("purchased_at").alias("latest")
+    )
+    people = days.groupBy(PERSON).agg(F.min("earliest").alias("first_at"), F.collect_list(F.struct("earliest", "latest")).alias("days"))
+    # On the first day its latest purchase stands for any return: both lie within every horizon.
+    after_first = F.transform(
+        "days",
+        lambda d: F.when(d["earliest"] > F.col("first_at"), d["earliest"]).when(d["latest"] > F.col("first_at"), d["latest"]),
     )
-    returned = {
-        f"returned_{k}m": F.count(
-            F.when(F.col("next_at") < shift_months(F.col("first_at"), k), 1)
-        ).alias(f"returned_{k}m")
-        for k in horizons
-    }
-    return second.groupBy(month_start(F.col("first_at")).alias("cohort_month")).agg(
-        F.count(F.lit(1)).alias("n_people"), *returned.values()
+    people = people.select("first_at", F.array_min(after_first).alias("next_at"))
+    cohorts = people.groupBy(month_start(F.col("first_at")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_people"),
+        *[F.count(F.when(F.col("next_at") < shift_months(F.col("first_at"), k), 1)).alias(f"returned_{k}m") for k in horizons],
     )
+    last = purchases.agg(F.max("purchased_at").cast("date")).scalar()
+    over = [F.add_months("cohort_month", k + 1) <= last for k in horizons]
+    returned = [F.when(done, F.col(f"returned_{k}m")).alias(f"returned_{k}m") for k, done in zip(horizons, over)]
+    return cohorts.select("cohort_month", "n_people", *returned)
 
 
 def review_answer_time(reviews: DataFrame, within_hours: int = 48) -> DataFrame:
