@@ -4,7 +4,9 @@ The tree is fitted on a bounded sample; every vector is then filed under a
 leaf. A query walks the tree best bin first: a priority queue holds the
 branches seen so far, and the most promising one is opened next, until
 enough leaves are visited. How many are enough is measured on the sample,
-for a wanted recall.
+for a wanted recall. So is the size of the leaves: many small ones if the
+vectors form clusters, few large ones if not, as small ones would then be
+opened in great number and save nothing.
 
 Equal vectors are filed once, with the few smallest ids that a result can
 name. Leaves are split into parts of bounded size.
@@ -33,6 +35,10 @@ class VectorTree:
     children: list[list[int]]
     visits: int = 1
 
+    def share_visited(self) -> float:
+        """About how much of all rows a query is compared with."""
+        return min(1.0, self.visits / sum(not own for own in self.children))
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector is filed under: the nearest child at each step."""
         node = np.zeros(len(vectors), np.int64)
@@ -60,7 +66,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def fit_tree(sample: np.ndarray, k: int, recall: float, branches: int = 12, leaf_rows: int = 100) -> VectorTree:
+def fit_tree(sample: np.ndarray, k: int, recall: float, few_leaves: int = 30, leaf_rows: int = 100) -> VectorTree:
+    """The tree with leaves of ``leaf_rows`` if its visits cover at most half
+    the rows that those of a tree with some ``few_leaves`` do, else the latter."""
+    coarse = _split_sample(sample, k, recall, max(leaf_rows, len(sample) // few_leaves))
+    fine = _split_sample(sample, k, recall, leaf_rows)
+    return fine if fine.share_visited() <= coarse.share_visited() / 2 else coarse
+
+
+def _split_sample(sample: np.ndarray, k: int, recall: float, leaf_rows: int, branches: int = 8) -> VectorTree:
     """Split the unit vectors of the sample again and again, then measure how
     many leaves hold ``recall`` of the ``k`` nearest of some of them."""
     random = np.random.default_rng(5)
@@ -109,7 +123,7 @@ def nearest_vectors(
     an id and vector count once. Other columns are not read.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.select("vec_id", F.col("embedding").cast("array<double>")).where(F.col("vec_id").isNotNull() & sound).distinct()
+    usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(F.col("vec_id").isNotNull() & sound).distinct()
     size = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     result = "query_id long, rank int, vec_id long, score double"
     if size is None:
@@ -150,19 +164,30 @@ def nearest_vectors(
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         """The k nearest rows of one part of a leaf, for each query that visits it."""
-        out = []
-        if queries.num_rows and rows.num_rows:
-            candidates, ids = matrix(rows["embedding"]), rows["ids"].to_pylist()
-            units = _unit(candidates)
-            lengths = np.sqrt((candidates * candidates).sum(axis=1))
-            for query_id, query in zip(queries["query_id"].to_pylist(), matrix(queries["embedding"])):
-                near = units @ _unit(query[None])[0]
-                few = np.flatnonzero(near >= np.partition(near, -min(len(near), k + 1))[-min(len(near), k + 1)] - 1e-12)
-                scores = (candidates[few] * query).sum(axis=1) / (lengths[few] * np.sqrt((query * query).sum()))
-                best = sorted((-s, i) for s, row in zip(scores.tolist(), few) for i in ids[row] if i != query_id)[:k]
-                out += [(query_id, i, -s) for s, i in best]
-        columns = zip(*out) if out else ([], [], [])
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+        out = [pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], ["query_id", "vec_id", "score"])]
+        if not queries.num_rows or not rows.num_rows:
+            return out[0]
+        candidates, ids = matrix(rows["embedding"]), rows["ids"].combine_chunks()
+        units, lengths = _unit(candidates), np.sqrt((candidates * candidates).sum(axis=1))
+        id_ends, id_values = np.cumsum(ids.value_lengths().to_numpy()), ids.flatten().to_numpy()
+        for first in range(0, queries.num_rows, 200):
+            own = queries.slice(first, 200)
+            query, query_ids = matrix(own["embedding"]), own["query_id"].to_numpy()
+            near = _unit(query) @ units.T
+            place = max(0, len(units) - k - 1)
+            q, row = np.nonzero(near >= np.partition(near, place, axis=1)[:, [place]] - 1e-12)
+            score = (candidates[row] * query[q]).sum(axis=1) / (lengths[row] * np.sqrt((query * query).sum(axis=1))[q])
+            # One line for each id that has the vector.
+            times = np.diff(id_ends, prepend=0)[row]
+            at = np.repeat(id_ends[row] - np.cumsum(times), times) + np.arange(times.sum())
+            q, vec_id, score = np.repeat(q, times), id_values[at], np.repeat(score, times)
+            other = vec_id != query_ids[q]
+            q, vec_id, score = q[other], vec_id[other], score[other]
+            order = np.lexsort((vec_id, -score, q))
+            q = q[order]
+            best = np.arange(len(q)) - np.searchsorted(q, q) < k
+            out.append(pa.table([query_ids[q[best]], vec_id[order][best], score[order][best]], out[0].schema.names))
+        return pa.concat_tables(out)
 
     queries = usable.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding")
     visits = queries.withColumn("visit", F.explode(leaves_to_visit("embedding"))).select("query_id", "embedding", "visit.*")
