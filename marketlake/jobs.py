@@ -403,6 +403,13 @@ def category_cross_sell(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def low_review_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Words that stand out in the messages of low-scored reviews, per product category."""
+    return operations.low_review_terms(
+        _stg(spark, raw_dir, "order_reviews"), _stg(spark, raw_dir, "order_items"), _stg(spark, raw_dir, "products")
+    )
+
+
 def lead_channel_return(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Leads, won deals and later sales of the sellers won, per lead source."""
     return operations.lead_channel_return(

@@ -1,4 +1,4 @@
-"""Reports for running the shop: payments, lateness, cross-selling and lead channels.
+"""Reports for running the shop: payments, lateness, cross-selling, complaints and lead channels.
 
 All read staged tables at their own grain, not the order fact, so reviews and
 further payments never multiply a row.
@@ -6,7 +6,7 @@ further payments never multiply a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import days_between, month_start
@@ -100,6 +100,36 @@ def category_cross_sell(orders: DataFrame, items: DataFrame, customers: DataFram
     return found.select("category_a", "category_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
+def low_review_terms(reviews: DataFrame, items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The words that stand out in the messages of low-scored reviews, per product category.
+
+    ``excess`` is how many more low-scored reviews (score 1 or 2) hold the word
+    than its share of all the category's reviews would give. The ``k`` greatest
+    are kept, of those above 0; ties go to the smaller word. A review counts
+    once in each category among its order's items, and once for a word; a NULL
+    category is one of its own.
+    """
+    low = F.coalesce(F.col("review_score") <= 2, F.lit(False)).alias("low")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_comment_message"), F.lit(r"([\p{L}\p{M}]+)"))).alias("words")
+    written = reviews.where(F.col("review_comment_message").isNotNull()).select("review_id", "order_id", low, words).distinct()
+    categories = items.select("order_id", "product_id").join(
+        products.select("product_id", "product_category"), "product_id", "left"
+    )
+    counted = written.join(categories.select("order_id", "product_category").distinct(), "order_id")
+    totals = counted.groupBy(F.col("product_category").alias("of")).agg(
+        F.count("*").alias("all_reviews"), F.count_if("low").alias("all_low")
+    )
+    terms = counted.select("product_category", "low", F.explode("words").alias("word"))
+    terms = terms.groupBy("product_category", "word").agg(F.count("*").alias("n_reviews"), F.count_if("low").alias("n_low"))
+    rows = terms.join(totals, F.col("product_category").eqNullSafe(F.col("of")))
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("n_low", "all_reviews", "n_reviews", "all_low")}
+    lead = exact["n_low"] * exact["all_reviews"] - exact["n_reviews"] * exact["all_low"]  # excess without division
+    first = Window.partitionBy("product_category").orderBy(F.desc("lead"), "word")
+    ranked = rows.withColumn("lead", lead).where("lead > 0").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k)
+    excess = F.col("n_low") - F.col("n_reviews") * F.col("all_low") / F.col("all_reviews")
+    return ranked.select("product_category", "rank", "word", "n_reviews", "n_low", excess.alias("excess"))
+
+
 def lead_channel_return(leads: DataFrame, deals: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """Leads, won deals and later sales of the sellers won, per lead source.
 
