@@ -22,7 +22,10 @@ from marketlake.llm.template_leaks import find_benchmark_leaks
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: no text, or no letter in it."""
-    network = fit_language_network(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    label = F.when(F.col("lang") != UNKNOWN, F.col("lang")).alias("label")
+    network = fit_language_network(docs, docs.select("doc_id", label))
+    if network is None:  # no labels to learn from, which says nothing against a text
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     found = predict_language(docs, network, into="language found here")
     return found.where(F.col("language found here")["lang"] != UNKNOWN).select(*docs.columns)
 

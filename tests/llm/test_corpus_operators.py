@@ -228,3 +228,13 @@ def test_pipeline_keeps_clean_documents(spark, odd_docs, data_root):
         docs = corpus_pipeline.stored(kept)
     ids = {r.doc_id for r in docs.collect()}
     assert set(range(40)) - {5} <= ids and not ids & {50, 51, 53, 55}
+
+
+def test_unlabelled_documents_stay_in_the_pipeline(spark, odd_docs):
+    import corpus_pipeline
+
+    readable = {r.doc_id for r in odd_docs.collect()} - {50, 51, 55}
+    for label in (None, "und"):
+        docs = odd_docs.withColumn("lang", F.lit(label).cast("string"))
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == readable
