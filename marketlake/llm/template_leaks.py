@@ -3,8 +3,10 @@
 Texts are read as templates: numbers, units after a number, and names become
 typed placeholders. Windows of five template words are joined between the
 documents and the benchmark. Where windows line up, what fills the slots is
-compared: a copied question may use other values, but each of its values
-must have become one and the same value throughout.
+compared. Unchanged windows always count. A copied question may use other
+values, and equal numbers may have become different ones, since they can
+measure different things. A name stands for one person or place: where a copy
+keeps it, windows that replace it do not count.
 
 Most documents share no window with the benchmark. A bitmap of fixed size,
 whatever the benchmark's, tells that without a shuffle; the join then
@@ -53,16 +55,19 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
-def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each window with two fixed words or more: its row, its hash, the
-    number of its first word in the row, and that word's hash if it fills a
-    slot, else 0."""
+def template_windows(
+    data: np.ndarray, offsets: np.ndarray, bitmap: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each window with two fixed words or more that the bitmap may hold: its
+    row, its hash, the number of its first word in the row, and for each of its
+    words what fills the slot: a negative number for a name, a positive one for
+    another value, and 0 for a fixed word."""
     member = _IN_WORD[data]
     if len(data) > 2:  # the point in 3.14 and the comma in 1,000
         member[1:-1] |= _POINT[data[1:-1]] & _DIGIT[data[:-2]] & _DIGIT[data[2:]]
     starts, ends = word_bounds(member, offsets)
     if len(starts) < WINDOW:
-        return (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        return (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, WINDOW), np.int64))
     words = span_hashes(_LOWER[data], starts, ends)
     row = np.searchsorted(offsets, starts, "right") - 1
     new_row = np.append(True, row[1:] != row[:-1])
@@ -80,28 +85,33 @@ def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
         hashes = mixed(hashes + code[k : k + n])
         fixed += ~slot[k : k + n]
     used = np.flatnonzero((row[:n] == row[WINDOW - 1 :]) & (fixed >= 2))
+    if bitmap is not None:
+        bit = (hashes[used] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        used = used[np.flatnonzero(bitmap[bit >> 3] >> (bit & 7) & 1)]
     first = np.maximum.accumulate(np.where(new_row, np.arange(len(row)), 0))
-    return row[used], hashes[used], used - first[used], np.where(slot, words, np.uint64(0))[used]
+    value = (words >> np.uint64(1)).view(np.int64)
+    filling = np.where(slot, np.where(name, ~value, value), 0)
+    return row[used], hashes[used], used - first[used], filling[used[:, None] + np.arange(WINDOW)]
 
 
 def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None) -> DataFrame:
-    """(key, window, place, filling) of the texts' windows that the bitmap may hold."""
+    """(key, window, place, fillings) of the texts' windows that the bitmap may hold."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_rows(batch.column(1))
             for first, last in row_runs(offsets):
-                row, window, place, filling = template_windows(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
-                if bitmap is not None:
-                    bit = (window >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    kept = np.flatnonzero(bitmap[bit >> 3] >> (bit & 7) & 1)
-                    row, window, place, filling = row[kept], window[kept], place[kept], filling[kept]
-                if len(row):
-                    columns = [batch.column(0).take(pa.array(row + first)), *(pa.array(x.view(np.int64)) for x in (window, place, filling))]
-                    yield pa.RecordBatch.from_arrays(columns, [key, "window", "place", "filling"])
+                text, bounds = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                row, window, place, fillings = template_windows(text, bounds, bitmap)
+                for at in range(0, len(row), 1 << 20):
+                    part = slice(at, at + (1 << 20))
+                    columns = [batch.column(0).take(pa.array(row[part] + first)), pa.array(window[part].view(np.int64)), pa.array(place[part])]
+                    values = fillings[part].ravel()
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, WINDOW, np.int32)), pa.array(values)))
+                    yield pa.RecordBatch.from_arrays(columns, [key, "window", "place", "fillings"])
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.select(key, "text").where(F.col(key).isNotNull()).mapInArrow(find, f"{key} {kind}, window long, place long, filling long")
+    return rows.select(key, "text").where(F.col(key).isNotNull()).mapInArrow(find, f"{key} {kind}, window long, place long, fillings array<long>")
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -124,17 +134,18 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: floa
         bitmap[r["byte"]] = r["bits"]
 
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
-    found = _windows(docs, "doc_id", bitmap).join(items.withColumnsRenamed({"place": "item_place", "filling": "item_filling"}), "window")
+    found = _windows(docs, "doc_id", bitmap).join(items.withColumnsRenamed({"place": "item_place", "fillings": "item_fillings"}), "window")
+    kept = F.zip_with("item_fillings", "fillings", lambda a, b: F.when((a < 0) & (a == b), a))
+    replaced = F.zip_with("item_fillings", "fillings", lambda a, b: F.when((a < 0) & (a != b), a))
+    changed = (F.col("item_fillings") != F.col("fillings")).alias("changed")
     # One row for each place where an item's words line up with the document's.
-    slots = F.when(F.col("item_filling") != 0, F.struct("item_filling", "filling"))
     aligned = found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set(slots).alias("slots"), F.collect_set("window").alias("windows_found")
+        F.array_distinct(F.flatten(F.collect_set(F.array_compact(kept)))).alias("kept"),
+        F.collect_set(F.struct("window", changed, F.array_compact(replaced).alias("replaced"))).alias("found"),
     )
-    values = F.array_distinct(F.transform("slots", lambda s: s["item_filling"]))
-    changed = F.exists("slots", lambda s: s["item_filling"] != s["filling"])
-    consistent = aligned.where(F.size("slots") == F.size(values))
-    matched = consistent.select("doc_id", "item_id", changed.alias("changed"), F.explode("windows_found").alias("window"))
-    matched = matched.groupBy("doc_id", "item_id", "window").agg(F.min("changed").alias("changed"))
-    shares = matched.groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.max("changed").alias("reworded")).join(sizes, "item_id")
+    matched = aligned.select("doc_id", "item_id", "kept", F.inline("found"))
+    counts = (~F.arrays_overlap("replaced", "kept")).cast("int")
+    matched = matched.groupBy("doc_id", "item_id", "window").agg(F.min("changed").alias("changed"), F.max(counts).alias("counts"))
+    shares = matched.groupBy("doc_id", "item_id").agg(F.sum("counts").alias("n"), F.max("changed").alias("reworded")).join(sizes, "item_id")
     shares = shares.select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("similarity"), "reworded")
     return shares.where(F.col("similarity") >= similarity)

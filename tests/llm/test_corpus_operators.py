@@ -158,6 +158,17 @@ def test_leaks_are_found_with_other_values(spark, prose, odd_docs, no_docs):
     assert find_benchmark_leaks(no_docs, benchmark).count() == find_benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_after_uneven_edits(spark, prose):
+    # Invented questions.
+    long = f"{prose(20, 11)} Alice {prose(20, 12)} Alice {prose(10, 13)} 5 {prose(4, 14)} 5 {prose(3, 15)}"
+    short = "a farmer sells 5 boxes of plums and 5 boxes of pears at the market and then drives back home"
+    benchmark = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    texts = [long.replace("Alice", "Boris", 1), long.replace(" 5 ", " 8 ", 1), short.replace("5", "7", 1).replace("5", "9")]
+    docs = spark.createDataFrame([(i, f"{prose(30, i)} {t} {prose(30, 9 + i)}") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.reworded) for r in find_benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1, True), (1, 1, True), (2, 2, True)}
+
+
 def test_nearest_vectors_reach_the_wanted_recall(spark):
     random = np.random.default_rng(2)
     vectors = np.concatenate([random.normal(size=(1500, 16)) + 2 * random.normal(size=(1, 16)), np.ones((300, 16))])
