@@ -169,6 +169,25 @@ def test_leaks_are_found_after_uneven_edits(spark, prose):
     assert found == {(0, 1, True), (1, 1, True), (2, 2, True)}
 
 
+@pytest.mark.parametrize(
+    "item, values",
+    [
+        ("Maria has 5 red apples in a basket. Maria buys 3 more at the shop. Maria eats 2 of them. How many are left?", {"Maria": "Peter"}),
+        ("We know that Élodie walks to the lake and Élodie swims there until Élodie is tired and cold", {"Élodie": "Ángel"}),
+        ("a baker fills three trays with buns and then sells seven of them before lunch", {"three": "twenty-five", "seven": "12"}),
+    ],
+)
+def test_leaks_are_found_with_other_names_and_spelled_numbers(spark, prose, item, values):
+    # Invented questions.
+    copy = item
+    for old, new in values.items():
+        copy = copy.replace(old, new)
+    texts = [f"{prose(30, 1)}. {copy} {prose(30, 2)}", f"{prose(30, 3)}. {item} {prose(30, 4)}", prose(90, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.reworded) for r in found} == {(0, True), (1, False)}
+
+
 def test_nearest_vectors_reach_the_wanted_recall(spark):
     random = np.random.default_rng(2)
     vectors = np.concatenate([random.normal(size=(1500, 16)) + 2 * random.normal(size=(1, 16)), np.ones((300, 16))])
