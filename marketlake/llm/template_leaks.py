@@ -11,6 +11,9 @@ keeps it, windows that replace it do not count.
 A capital at the start of a sentence does not tell a name from another word.
 Windows with such a word are read both ways, and either reading may match.
 
+Items without a window, being short or almost all numbers, are compared by
+their whole word sequence, values included.
+
 Most documents share no window with the benchmark. A bitmap of fixed size,
 whatever the benchmark's, tells that without a shuffle; the join then
 decides on the hashes themselves.
@@ -81,19 +84,23 @@ def _capitals(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def template_windows(
-    data: np.ndarray, offsets: np.ndarray, bitmap: np.ndarray | None = None
+    data: np.ndarray, offsets: np.ndarray, bitmap: np.ndarray | None = None, lengths: list[int] | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of each reading of a window that has two fixed words or more and that the
     bitmap may hold: its row, its hash, the hash of the window's first reading,
     the number of its first word in the row, and for each of its words what
     fills the slot: a negative number for a name, a positive one for another
-    value, and 0 for a fixed word."""
+    value, and 0 for a fixed word.
+
+    Also of each sequence of as many words as ``lengths`` names. Without
+    ``lengths``, each row that has no window gives its whole sequence, with
+    minus its length as the place."""
     member = _IN_WORD[data]
     if len(data) > 2:  # the point in 3.14 and the comma in 1,000
         member[1:-1] |= _POINT[data[1:-1]] & _DIGIT[data[:-2]] & _DIGIT[data[2:]]
     starts, ends = word_bounds(member, offsets)
     nothing = (*(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64)), np.zeros((0, WINDOW), np.int64))
-    if len(starts) < WINDOW:
+    if not len(starts):
         return nothing
     lower = _LOWER[data]
     words = span_hashes(lower, starts, ends)
@@ -105,8 +112,6 @@ def template_windows(
         ends = np.delete(ends, joined)
         starts, row, spelled = (np.delete(x, joined + 1) for x in (starts, row, spelled))
         words = span_hashes(lower, starts, ends)
-        if len(starts) < WINDOW:
-            return nothing
     new_row = np.append(True, row[1:] != row[:-1])
 
     number = _DIGIT[data[starts]] | spelled
@@ -116,10 +121,16 @@ def template_windows(
     capital, second = _capitals(data, starts)
     capital &= (second < ends) & ~_capitals(data, np.minimum(second, len(data) - 1))[0] & ~number & ~unit
 
-    n = len(words) - WINDOW + 1
+    def held(hashes: np.ndarray) -> np.ndarray:
+        if bitmap is None:
+            return np.ones(len(hashes), bool)
+        bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        return (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+    n = max(len(words) - WINDOW + 1, 0)
     first = np.maximum.accumulate(np.where(new_row, np.arange(len(row)), 0))
     value = (words >> np.uint64(1)).view(np.int64)
-    twice = np.convolve(capital & opening, np.ones(WINDOW, np.int8), "valid") > 0
+    twice = np.convolve(capital & opening, np.ones(WINDOW, np.int8), "valid")[:n] > 0
     found, origin = [], None
     for name, read in ((capital & ~opening, True), (capital, twice)):
         slot = number | unit | name
@@ -130,15 +141,25 @@ def template_windows(
             fixed += ~slot[k : k + n]
         origin = hashes if origin is None else origin
         used = np.flatnonzero((row[:n] == row[WINDOW - 1 :]) & (fixed >= 2) & read)
-        if bitmap is not None:
-            bit = (hashes[used] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            used = used[np.flatnonzero(bitmap[bit >> 3] >> (bit & 7) & 1)]
+        used = used[held(hashes[used])]
         filling = np.where(slot, np.where(name, ~value, value), 0)
         found.append((row[used], hashes[used], origin[used], used - first[used], filling[used[:, None] + np.arange(WINDOW)]))
+    if lengths is None:
+        start = np.flatnonzero(new_row)
+        length = np.diff(np.append(start, len(row)))
+        bare = ~np.isin(row[start], found[0][0])
+        sequences = [(start[bare], length[bare], -length[bare])]
+    else:
+        starts_of = [(np.flatnonzero(row[: len(row) - k + 1] == row[k - 1 :]), k) for k in lengths if k <= len(row)]
+        sequences = [(start, k, start - first[start]) for start, k in starts_of]
+    for start, length, place in sequences:
+        whole = span_hashes(words, start, start + length)
+        used = held(whole)
+        found.append((row[start[used]], whole[used], whole[used], place[used], np.zeros((int(used.sum()), WINDOW), np.int64)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None) -> DataFrame:
+def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
     """(key, window, origin, place, fillings) of the texts' windows that the bitmap may hold."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +167,7 @@ def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None) -> DataFrame:
             data, offsets = utf8_rows(batch.column(1))
             for first, last in row_runs(offsets):
                 text, bounds = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-                row, window, origin, place, fillings = template_windows(text, bounds, bitmap)
+                row, window, origin, place, fillings = template_windows(text, bounds, bitmap, lengths)
                 for at in range(0, len(row), 1 << 20):
                     part = slice(at, at + (1 << 20))
                     columns = [batch.column(0).take(pa.array(row[part] + first))]
@@ -167,20 +188,21 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: floa
     item's windows found) and ``reworded`` (whether some slot holds another
     value than in the benchmark).
 
-    Texts that are NULL, empty or shorter than a window match nothing, nor do
-    rows with a NULL id. Rows that share an id count as one document or item.
+    An item of a few words is found wherever they stand in a row. Texts that
+    are NULL or without a word match nothing, nor do rows with a NULL id. Rows that share an id count as one document or item.
     Empty tables give no rows. Other columns are not read.
     """
-    items = stored(_windows(benchmark, "item_id", None).distinct())
+    items = stored(_windows(benchmark, "item_id").distinct())
     byte = F.shiftrightunsigned("window", 64 - FILTER_BITS + 3)
     bit = F.shiftrightunsigned("window", 64 - FILTER_BITS).bitwiseAND(F.lit(7)).cast("int")
     bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for r in items.groupBy(byte.alias("byte")).agg(F.bit_or(F.expr("1").cast("int") * F.pow(F.lit(2), bit).cast("int")).alias("bits")).toLocalIterator():
         bitmap[r["byte"]] = r["bits"]
 
+    lengths = [-r["place"] for r in items.where("place < 0").select("place").distinct().collect()]
     sizes = items.groupBy("item_id").agg(F.countDistinct("origin").alias("windows"))
     items = items.withColumnsRenamed({"place": "item_place", "fillings": "item_fillings"})
-    found = _windows(docs, "doc_id", bitmap).drop("origin").join(items, "window")
+    found = _windows(docs, "doc_id", bitmap, lengths).drop("origin").join(items, "window")
     kept = F.zip_with("item_fillings", "fillings", lambda a, b: F.when((a < 0) & (a == b), a))
     replaced = F.zip_with("item_fillings", "fillings", lambda a, b: F.when((a < 0) & (a != b), a))
     changed = (F.col("item_fillings") != F.col("fillings")).alias("changed")

@@ -188,6 +188,15 @@ def test_leaks_are_found_with_other_names_and_spelled_numbers(spark, prose, item
     assert {(r.doc_id, r.reworded) for r in found} == {(0, True), (1, False)}
 
 
+def test_leaks_of_items_without_windows(spark, prose):
+    # Invented questions.
+    items = [(1, "Name the capital"), (2, "3 5 8 13 21 34 and 55"), (3, "is 12 34 56 78 90")]
+    texts = [f"{prose(9, 1)} name the capital {prose(9, 2)}", f"{prose(9, 3)}: 3 5 8 13 21 34 and 55", "is 12 34 56 78 91", "name the capital"[:8]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 1.0, False), (1, 2, 1.0, False)}
+
+
 def test_nearest_vectors_reach_the_wanted_recall(spark):
     random = np.random.default_rng(2)
     vectors = np.concatenate([random.normal(size=(1500, 16)) + 2 * random.normal(size=(1, 16)), np.ones((300, 16))])
