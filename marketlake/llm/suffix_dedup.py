@@ -1,10 +1,10 @@
 """Removing passages that an earlier document already holds.
 
 A byte goes if it lies in a string of ``length`` bytes that also starts in a
-document with a smaller id. Such strings are found by suffix order: among
-sorted suffixes, those that share a prefix are neighbours, and the longest
-previous factor of a position follows from the nearest suffixes of smaller
-documents before and after it.
+document with a smaller id. Such strings are found by sorting: suffixes that
+share their first ``length`` bytes become neighbours, and each is compared with
+the smallest document among them. How much longer a match is does not matter,
+since the next positions then match as well.
 
 Sorting every suffix of a corpus would move many times its size, so the work
 is narrowed first, without losing a match:
@@ -16,7 +16,7 @@ is narrowed first, without losing a match:
    answer which of them occur in more than one document.
 2. Stretches of text around repeated anchors go to the block of their anchor,
    equal stretches of a chunk only once. A block sorts the suffixes of its
-   stretches and marks those with a match in an earlier document.
+   stretches by their first ``length`` bytes and marks those with a match in an earlier document.
 3. The chunks turn the marks into removed bytes.
 
 An anchor in very many documents would bring a stretch from each of them to
