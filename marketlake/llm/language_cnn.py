@@ -13,6 +13,7 @@ byte pair once in a table of 65,536 rows and adds shifted slices.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,20 +72,37 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
     return np.where(inside, data[np.minimum(at, len(data) - 1)] if len(data) else 0, 0).astype(np.uint8), row, filled
 
 
+def spread_windows(row: np.ndarray, count: int) -> np.ndarray:
+    """Which windows to take so that each row has up to ``count``, evenly spread over it."""
+    nth = np.arange(len(row)) - np.searchsorted(row, row)
+    total = np.bincount(row)[row] if len(row) else row
+    # The row in ``count`` equal parts: the middle window of each.
+    part = nth * count // np.maximum(total, 1)
+    begin, end = -(-part * total // count), -(-(part + 1) * total // count)
+    return (total <= count) | (nth == (begin + end - 1) // 2)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
 
 
 def train_network(
-    texts: list[str], labels: list[str], window: int = 256, filters: int = 8, epochs: int = 6, batch: int = 64, rate: float = 0.01
+    texts: list[str],
+    labels: list[str],
+    window: int = 256,
+    filters: int = 8,
+    epochs: int = 6,
+    batch: int = 64,
+    rate: float = 0.01,
+    windows_per_text: int = 4,
 ) -> ByteNetwork:
-    """Fit the network with Adam on up to four windows of each text."""
+    """Fit the network with Adam on up to ``windows_per_text`` windows of each
+    text, spread evenly from its start to its end."""
     random, languages = np.random.default_rng(7), sorted(set(labels))
     raw = [t.encode("utf-8", "replace") for t in texts]
     data, row, _ = cut_windows(np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(r) for r in raw])), window)
-    first = np.searchsorted(row, row)
-    few = np.arange(len(row)) - first < 4
+    few = spread_windows(row, windows_per_text)
     data, target = data[few], np.searchsorted(languages, np.array(labels))[row[few]]
 
     shapes = [(w, 256, filters) for w in WIDTHS] + [(len(WIDTHS) * filters,), (len(WIDTHS) * filters, len(languages)), (len(languages),)]
@@ -121,10 +139,14 @@ def train_network(
     return ByteNetwork(languages, window, values[:3], values[3], values[4], values[5])
 
 
-def fit_language_network(docs: DataFrame, training: DataFrame, per_language: int = 1000, sample_rows: int = 20_000) -> ByteNetwork | None:
+def fit_language_network(
+    docs: DataFrame, training: DataFrame, per_language: int = 1000, sample_rows: int = 20_000, windows_per_text: int = 4
+) -> ByteNetwork | None:
     """Train on the texts of ``docs`` that ``training`` (``doc_id``, ``label``)
-    names: at most ``per_language`` of each language and ``sample_rows`` in all."""
-    return fit_on_sample(docs, balanced_sample(training, per_language, sample_rows), train_network)
+    names: at most ``per_language`` of each language and ``sample_rows`` in all,
+    with ``windows_per_text`` windows from places all over each text."""
+    fit = partial(train_network, windows_per_text=windows_per_text)
+    return fit_on_sample(docs, balanced_sample(training, per_language, sample_rows), fit)
 
 
 def predict_language(docs: DataFrame, network: ByteNetwork | None, into: str = "language") -> DataFrame:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from marketlake.llm import jobs
 from marketlake.llm.hilbert_shards import hilbert_index, hilbert_shards, write_hilbert_files
-from marketlake.llm.language_cnn import fit_language_network, predict_language
+from marketlake.llm.language_cnn import fit_language_network, predict_language, spread_windows, train_network
 from marketlake.llm.nearest_vectors import nearest_vectors
 from marketlake.llm.packing import best_fit_plan, pack_documents
 from marketlake.llm.simhash import fingerprint, simhash_groups
@@ -245,6 +245,18 @@ def test_languages_of_held_out_documents(spark, data_root, odd_docs, no_docs):
     assert predict_language(no_docs, None).count() == 0
 
 
+def test_training_windows_come_from_whole_texts():
+    row = np.repeat([0, 1, 3, 4], [3, 100, 4, 5])
+    used = spread_windows(row, 4)
+    assert np.bincount(row[used]).tolist() == [3, 4, 0, 4, 4]
+    assert (np.flatnonzero(used[3:103]) // 25).tolist() == [0, 1, 2, 3]
+    # Made-up texts that open alike and differ only further on.
+    texts = ["x" * 1024 + letter * 3072 for letter in "ab" * 100]
+    network = train_network(texts, ["a", "b"] * 100)
+    ends = np.frombuffer(b"a" * 256 + b"b" * 256, np.uint8).reshape(2, 256)
+    assert network.logits(ends, network.pair_table()).argmax(axis=1).tolist() == [0, 1]
+
+
 def test_toxicity_of_held_out_documents(spark, data_root, odd_docs, no_docs):
     labels = jobs.read(spark, f"{data_root}/sf0.1", "labels")
     found = jobs.toxicity_scores(spark, f"{data_root}/sf0.1").join(labels, "doc_id").where("held_out").toPandas()
