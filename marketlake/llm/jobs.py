@@ -16,6 +16,7 @@ from marketlake.llm.language_cnn import fit_language_network, predict_language
 from marketlake.llm.nearest_vectors import nearest_vectors
 from marketlake.llm.packing import pack_documents
 from marketlake.llm.sampling import fold
+from marketlake.llm.shingle_sketches import near_duplicates
 from marketlake.llm.simhash import simhash_groups
 from marketlake.llm.storage import new_folder
 from marketlake.llm.suffix_dedup import remove_repeated_passages
@@ -90,6 +91,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash_groups(read(spark, folder, "documents"), shingle_words=3, distance=3)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicates(read(spark, folder, "documents"), shingle_words=2, percent=80)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without passages of 50 bytes that an earlier one holds."""
     return remove_repeated_passages(read(spark, folder, "documents"), length=50, with_text=False)
