@@ -26,7 +26,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.graph import connected_components
@@ -76,32 +76,26 @@ def least_overlap(k: int, similarity: float, missed: float = 1e-7) -> int:
     return least
 
 
-def link_apart(nodes: list, groups: list, apart: np.ndarray, others: np.ndarray, values: np.ndarray, offsets: np.ndarray, percent: int) -> list:
-    """Links (pairs of nodes) that join the ``apart`` sets with ``others`` of
-    another group; one link for each two groups that belong together."""
-    label = np.unique(np.array(groups), return_inverse=True)[1]
-    size = np.diff(offsets)
+def _shared(apart: np.ndarray, others: np.ndarray, group: np.ndarray, size: np.ndarray, values: np.ndarray, offsets: np.ndarray, percent: int):
+    """For each set of ``apart``: the ``others`` of other groups and of similar
+    ``size``, and how many values they share with it."""
     others = others[np.argsort(size[others], kind="stable")]
     codes = np.unique(values, return_inverse=True)[1]
     right = np.concatenate([codes[offsets[i] : offsets[i + 1]] for i in others])
-    starts = np.append(0, np.cumsum(size[others]))
-    held, links = np.zeros(len(codes), bool), []
+    starts = np.append(0, np.cumsum(np.diff(offsets)[others]))
+    held = np.zeros(len(codes), bool)
     for x in apart:
         first = np.searchsorted(size[others], -(-percent * size[x] // 100))
         last = np.searchsorted(size[others], 100 * size[x] // percent, "right")
         near = others[first:last]
-        if (label[near] == label[x]).all():
+        if (group[near] == group[x]).all():
             continue
         own = codes[offsets[x] : offsets[x + 1]]
         held[own] = True
         shared = np.add.reduceat(held[right[starts[first] : starts[last]]], starts[first:last] - starts[first], dtype=np.int64)
         held[own] = False
-        linked = near[100 * shared >= percent * (size[near] + size[x] - shared)]
-        for y in linked:
-            if label[y] != label[x]:
-                links.append((nodes[x], nodes[y]))
-                label[label == label[y]] = label[x]
-    return links
+        other = group[near] != group[x]
+        yield x, near[other], shared[other]
 
 
 def near_duplicates(
@@ -136,13 +130,50 @@ def near_duplicates(
             values, offsets = shingle_sets(batch.column(1), shingle_words)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets.astype(np.int32), values)], ["node", "shingles"])
 
+    def opened(table: pa.Table, lists: str) -> tuple:
+        held, apart = table[lists].combine_chunks(), table["apart"].to_numpy()
+        group = np.unique(table["component"].to_pylist(), return_inverse=True)[1]
+        offsets = np.append(0, np.cumsum(held.value_lengths().to_numpy()))
+        return np.flatnonzero(apart), np.flatnonzero(~apart), group, table["n"].to_numpy(), held.flatten().to_numpy(), offsets, percent
+
+    def likely_in_block(table: pa.Table) -> pa.Table:
+        """Rows whose sketch has enough in common with one of another group."""
+        size, likely = table["n"].to_numpy(), np.zeros(len(table), bool)
+        for x, near, shared in _shared(*opened(table, "sketch")):
+            most = np.maximum(size[near], size[x])
+            found = near[shared >= np.where(most <= k, -(-percent * most // 100), least)]
+            likely[found] = True
+            likely[x] |= len(found) > 0
+        return table.filter(pa.array(likely)).select(["lead", "node"])
+
     def link_block(table: pa.Table) -> pa.Table:
-        shingles = table["shingles"].combine_chunks()
-        offsets = np.append(0, np.cumsum(shingles.value_lengths().to_numpy()))
-        apart = table["apart"].to_numpy()
-        nodes, groups = table["node"].to_pylist(), table["component"].to_pylist()
-        found = link_apart(nodes, groups, np.flatnonzero(apart), np.flatnonzero(~apart), shingles.flatten().to_numpy(), offsets, percent)
-        return pa.table({c: pa.array([link[i] for link in found], table["node"].type) for i, c in enumerate(("a", "b"))})
+        """One link for each two groups that some link joins."""
+        parts = opened(table, "shingles")
+        group, size, links = parts[2], parts[3], []
+        for x, near, shared in _shared(*parts):
+            for y in near[100 * shared >= percent * (size[near] + size[x] - shared)]:
+                if group[y] != group[x]:
+                    links.append((x, y))
+                    group[group == group[y]] = group[x]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": table["node"].take(pa.array(ends[:, 0])), "b": table["node"].take(pa.array(ends[:, 1]))})
+
+    def shingles_of(nodes: DataFrame) -> DataFrame:
+        wanted = stored(nodes.distinct().withColumnRenamed("node", "doc_id"))
+        return stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, f"node {kind}, shingles array<long>"))
+
+    def in_blocks(rows: DataFrame, size: Column) -> DataFrame:
+        """The groups of more than one component, each text outside the largest
+        one facing all others in blocks ``i`` and ``j`` of bounded size."""
+        parts = rows.groupBy("lead", "component").agg(F.count("*").alias("texts"), F.sum(size).alias("size"))
+        split = parts.groupBy("lead").agg(F.max_by("component", F.struct("texts", "component")).alias("main"), F.count("*").alias("parts"), F.sum("texts").alias("texts"), F.sum("size").alias("size"))
+        split = split.where("parts > 1 and texts > 2")  # two texts alone have been compared
+        split = split.select("lead", "main", F.ceil(F.col("size") / block_shingles).cast("int").alias("blocks"))
+        rows = rows.join(split, "lead").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        rows = rows.withColumn("all", F.sequence(F.lit(0), F.col("blocks") - 1))
+        columns = ["lead", "node", "n", "component"]
+        left = rows.where("component <> main").select(*columns, F.lit(True).alias("apart"), F.col("own").alias("i"), F.explode("all").alias("j"))
+        return left.union(rows.select(*columns, F.lit(False), F.explode("all"), "own"))
 
     texts = docs.select("doc_id", "text")
     marked = stored(texts.mapInArrow(sketch, f"doc_id {kind}, n long, d1 long, d2 long, sketch array<long>"))
@@ -164,32 +195,25 @@ def near_duplicates(
     groups = stored(lists.join(leads, "value").where("node <> lead").select("lead", "node", "n").distinct())
 
     # Each text against the first one of its lists.
-    wanted = groups.select("node").union(groups.select("lead")).distinct()
-    sets = stored(texts.join(wanted.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi").mapInArrow(full_sets, f"node {kind}, shingles array<long>"))
-    pairs = groups.join(sets, "node").join(sets.selectExpr("node as lead", "shingles as others"), "lead")
-    sample = F.slice(F.array_sort(F.array_union(F.slice("shingles", 1, k), F.slice("others", 1, k))), 1, k)
-    in_both = F.size(F.array_intersect(F.array_intersect(F.slice("shingles", 1, k), F.slice("others", 1, k)), sample))
-    likely = (F.size(sample) < k) | (in_both >= least)
+    sketches = distinct.select("node", "sketch")
+    pairs = groups.join(sketches, "node").join(sketches.selectExpr("node as lead", "sketch as other"), "lead")
+    sample = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, k)
+    in_both = F.size(F.array_intersect(F.array_intersect("sketch", "other"), sample))
+    likely = stored(pairs.where((in_both >= least) | (F.size(sample) < k)).select("lead", "node"))
+    sets = shingles_of(likely.select("node").union(likely.select("lead")))
+    pairs = likely.join(sets, "node").join(sets.selectExpr("node as lead", "shingles as others"), "lead")
     overlap = F.size(F.array_intersect("shingles", "others"))
     similar = 100 * overlap >= percent * (F.size("shingles") + F.size("others") - overlap)
-    links = stored(pairs.where(F.when(likely, similar)).select(F.col("node").alias("a"), F.col("lead").alias("b")))
-    joined = stored(connected_components(links))
-
-    # What is left of groups that fall apart, against the rest of the group.
-    members = groups.select("lead", "node", "n").union(groups.select("lead", F.col("lead").alias("node"), F.lit(0).cast("long").alias("n")).distinct())
-    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = F.max_by("component", F.col("node") == F.col("lead"))
-    split = placed.groupBy("lead").agg(
-        main.alias("main"), F.count("*").alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("total")
-    )
-    split = split.where("texts > 2 and low <> high")
-    blocks = F.ceil(F.col("total") / block_shingles).cast("int")
-    rest = placed.join(split, "lead").select("lead", "node", "component", "main", blocks.alias("blocks"))
-    rest = rest.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("all", F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = rest.where("component <> main").select("lead", "node", "component", F.lit(True).alias("apart"), F.col("own").alias("i"), F.explode("all").alias("j"))
-    right = rest.select("lead", "node", "component", F.lit(False).alias("apart"), F.explode("all").alias("i"), F.col("own").alias("j"))
-    blocked = left.union(right).join(sets, "node")
-    more = blocked.groupBy("lead", "i", "j").applyInArrow(link_block, f"a {kind}, b {kind}")
+    joined = stored(connected_components(pairs.where(similar).select("node", "lead")))
+
+    # What is left of groups that fall apart, against the rest of the group:
+    # first by sketches, then the likely ones by their full sets.
+    members = groups.union(groups.select("lead", F.col("lead").alias("node")).distinct().join(distinct.select("node", "n"), "node").select("lead", "node", "n"))
+    placed = stored(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    rest = in_blocks(placed, F.least("n", F.lit(k))).join(sketches, "node")
+    likely = stored(rest.groupBy("lead", "i", "j").applyInArrow(likely_in_block, f"lead {kind}, node {kind}").distinct())
+    rest = in_blocks(placed.join(likely, ["lead", "node"], "left_semi"), F.col("n")).join(shingles_of(likely.select("node")), "node")
+    more = rest.groupBy("lead", "i", "j").applyInArrow(link_block, f"a {kind}, b {kind}")
 
     components = connected_components(joined.selectExpr("node as a", "component as b").union(more))
     known = distinct.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
