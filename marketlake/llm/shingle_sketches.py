@@ -5,12 +5,12 @@ One hash function turns the shingles of a text into a set of numbers, and the
 a random sample of both texts' shingles; the share that both sketches hold
 estimates the similarity of the texts.
 
-Inverted lists, from each retained number to the texts that hold it, bring
-similar texts together. Texts as similar as wanted have many retained numbers
-in common. So if each text is filed under its rarest ones only, leaving out one
-less than that many, two such texts still share a list, while a passage that
-very many texts quote builds no list for them. Numbers that one text alone
-retains need no list.
+Inverted lists, from retained numbers to the texts that hold them, bring
+similar texts together. A list for a single number would hold every text that
+quotes some common phrase. So a list stands for three numbers: a sketch is
+dealt into classes by its numbers' last bits, the smallest of each class is
+kept, and each text is filed under fixed triples of classes. Two texts of 0.8
+similarity share a list but for a probability of about one in a million.
 
 A large group of similar texts shares many long lists. Each list is therefore
 replaced by its first text: every text is compared with the first text of each
@@ -22,11 +22,11 @@ The estimate only rules pairs out. Each link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, comb
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.graph import connected_components
@@ -76,6 +76,24 @@ def least_overlap(k: int, similarity: float, missed: float = 1e-7) -> int:
     return least
 
 
+def inverted_lists(sketches: pa.ListArray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the sketches and the lists each is filed under.
+
+    The smallest number of each class changes only if one of few shingles
+    does. A triple of classes without any number gives no list.
+    """
+    row = np.repeat(np.arange(len(sketches)), sketches.value_lengths().to_numpy())
+    values = sketches.flatten().to_numpy().view(np.uint64)
+    place, first = np.unique(row * classes + (values % np.uint64(classes)).astype(np.int64), return_index=True)
+    smallest = np.zeros(len(sketches) * classes, np.uint64)
+    smallest[place] = values[first]
+    smallest = smallest.reshape(-1, classes)
+    second, third = np.roll(smallest, -1, axis=1), np.roll(smallest, -5, axis=1)
+    lists = mixed(mixed(mixed(smallest + np.arange(classes, dtype=np.uint64)) + second) + third)
+    row, column = np.nonzero(smallest | second | third)
+    return row, lists[row, column].view(np.int64)
+
+
 def _shared(apart: np.ndarray, others: np.ndarray, group: np.ndarray, size: np.ndarray, values: np.ndarray, offsets: np.ndarray, percent: int):
     """For each set of ``apart``: the ``others`` of other groups and of similar
     ``size``, and how many values they share with it."""
@@ -125,6 +143,11 @@ def near_duplicates(
             digests = [(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64), (marks[offsets[1:]] ^ marks[offsets[:-1]]).view(np.int64)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), *map(pa.array, digests), lists], ["doc_id", "n", "d1", "d2", "sketch"])
 
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, lists = inverted_lists(batch.column(2), k // 2)
+            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in batch.columns[:2]), pa.array(lists)], ["node", "n", "list"])
+
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, offsets = shingle_sets(batch.column(1), shingle_words)
@@ -181,20 +204,11 @@ def near_duplicates(
     distinct = marked.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
     distinct = stored(distinct.select(*same, F.col("first.doc_id").alias("node"), "first.sketch"))
 
-    # Inverted lists of each text's rarest retained numbers.
-    retained = distinct.select("node", "n", F.explode("sketch").alias("value"))
-    shared = retained.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
-    rarest = Window.partitionBy("node", "n").orderBy("texts", "value")
-    needed = F.when(F.col("n") <= k * percent // 100, F.ceil(F.col("n") * percent / 100)).otherwise(least)
-    filed = retained.join(shared, "value").withColumns({
-        "place": F.row_number().over(rarest),
-        "shared": F.count("*").over(Window.partitionBy("node", "n")),
-    })
-    lists = stored(filed.where(F.col("place") <= F.col("shared") - needed + 1).select("value", "node", "n"))
-    leads = lists.groupBy("value").agg(F.min("node").alias("lead"))
-    groups = stored(lists.join(leads, "value").where("node <> lead").select("lead", "node", "n").distinct())
-
-    # Each text against the first one of its lists.
+    # Every text against the first one of each of its inverted lists.
+    filed = stored(distinct.select("node", "n", "sketch").mapInArrow(file, f"node {kind}, n long, list long"))
+    leads = filed.groupBy("list").agg(F.min("node").alias("lead"), F.count("*").alias("texts")).where("texts > 1")
+    groups = stored(filed.join(leads, "list").where("node <> lead").select("lead", "node", "n").distinct())
+
     sketches = distinct.select("node", "sketch")
     pairs = groups.join(sketches, "node").join(sketches.selectExpr("node as lead", "sketch as other"), "lead")
     sample = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, k)

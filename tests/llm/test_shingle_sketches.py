@@ -36,7 +36,7 @@ def all_pairs(rows: list[tuple[int | None, str | None]], words: int, percent: in
     return Counter((i, len(s), c := first.get(top(s), i) if s else i, i is not None and i == c) for i, s in sets)
 
 
-@pytest.mark.parametrize("options", [{"words": 2}, {"words": 5}, {"words": 2, "k": 16}, {"words": 2, "block_shingles": 900}])
+@pytest.mark.parametrize("options", [{"words": 2}, {"words": 5}, {"words": 2, "k": 128}, {"words": 2, "block_shingles": 900}])
 def test_groups_equal_all_pairs(spark, odd_docs, prose, options):
     # Copies of one text with ever more changed words, so that links are chains
     # and many pairs lie close to the threshold.
