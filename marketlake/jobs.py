@@ -7,15 +7,16 @@ The raw folder holds one Parquet file per raw table (``order_headers``,
 Jobs that store tables write them under :func:`marketlake.session.warehouse_root`
 and return what was stored, read back.
 
-Report jobs build the order fact from the raw tables as part of their own
-plan; Catalyst then prunes every column the report does not use. A
-scheduled warehouse build (:func:`warehouse_build`) instead stores the fact
-once and builds every mart from the stored copy.
+Reports, marts and checks over the order fact or the delivery mart read the
+stored table. Its version carries the state of the raw files it was built from;
+if that is no longer their state, or nothing is stored yet, the first job that
+needs the table builds it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ from marketlake.operators.snapshot import snapshot_split, snapshot_summary
 from marketlake.plans import marts, operations, reports, staging, validation
 from marketlake.plans.warehouse import Warehouse
 from marketlake.schemas import RAW_TABLES
-from marketlake.session import warehouse_root
-from marketlake.sources.raw import read_raw, read_raw_tables
-from marketlake.sources.storage import read_table, write_table
+from marketlake.session import folder_tag, warehouse_root
+from marketlake.sources.raw import raw_state, read_raw, read_raw_tables
+from marketlake.sources.storage import read_table, table_tag, write_table
 
 
 def _stg(spark: SparkSession, raw_dir: str, raw_name: str) -> DataFrame:
@@ -77,12 +78,30 @@ def build_product_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def _store(spark: SparkSession, raw_dir: str, name: str, df: DataFrame) -> DataFrame:
+def _store(spark: SparkSession, raw_dir: str, name: str, df: DataFrame, tag: str = "") -> DataFrame:
     path = f"{warehouse_root(spark, raw_dir)}/marts/{name}"
-    write_table(df, path)
+    write_table(df, path, tag=tag)
     return read_table(spark, path)
 
 
+def _current(spark: SparkSession, raw_dir: str, name: str, build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The stored mart, built first if the raw files have changed since."""
+    path, state = f"{warehouse_root(spark, raw_dir)}/marts/{name}", raw_state(spark, raw_dir)
+    if table_tag(spark, path) == state:
+        return read_table(spark, path)
+    return _store(spark, raw_dir, name, build(spark, raw_dir), state)
+
+
+def current_order_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored order fact of the raw folder as it stands."""
+    return _current(spark, raw_dir, "order_fact", build_order_fact)
+
+
+def current_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored delivery-performance mart of the raw folder as it stands."""
+    return _current(spark, raw_dir, "delivery_performance", build_delivery_performance)
+
+
 # ---------------------------------------------------------------- staging
 
 
@@ -186,30 +205,30 @@ def purchase_calendar_features(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def snapshot_cutoff(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The training cutoff, label window end and fact rows on each side."""
-    return snapshot_summary(build_order_fact(spark, raw_dir))
+    return snapshot_summary(current_order_fact(spark, raw_dir))
 
 
 def rfm_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per person: recency, frequency and monetary value before the cutoff, per order."""
-    history, _, cutoff, _ = snapshot_split(build_order_fact(spark, raw_dir))
+    history, _, cutoff, _ = snapshot_split(current_order_fact(spark, raw_dir))
     return customer.rfm(history, cutoff, per_order=True)
 
 
 def review_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per person before the cutoff: mean score and latest-row low-score flag."""
-    history, _, _, _ = snapshot_split(build_order_fact(spark, raw_dir))
+    history, _, _, _ = snapshot_split(current_order_fact(spark, raw_dir))
     return customer.review_features(history)
 
 
 def category_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per person before the cutoff: distinct categories and the favourite."""
-    history, _, _, _ = snapshot_split(build_order_fact(spark, raw_dir))
+    history, _, _, _ = snapshot_split(current_order_fact(spark, raw_dir))
     return customer.category_affinity(history)
 
 
 def future_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per person with history: six-month revenue and came-back flag."""
-    history, label_window, _, _ = snapshot_split(build_order_fact(spark, raw_dir))
+    history, label_window, _, _ = snapshot_split(current_order_fact(spark, raw_dir))
     people = history.select(PERSON).distinct()
     return customer.future_labels(people, label_window).select(PERSON, "future_6m_revenue", "will_return_in_6m")
 
@@ -226,26 +245,28 @@ def marketing_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def order_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the order fact; returns the stored table."""
-    return _store(spark, raw_dir, "order_fact", build_order_fact(spark, raw_dir))
+    state = raw_state(spark, raw_dir)
+    return _store(spark, raw_dir, "order_fact", build_order_fact(spark, raw_dir), state)
 
 
 def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the delivery-performance mart."""
-    return _store(spark, raw_dir, "delivery_performance", build_delivery_performance(spark, raw_dir))
+    state = raw_state(spark, raw_dir)
+    return _store(spark, raw_dir, "delivery_performance", build_delivery_performance(spark, raw_dir), state)
 
 
 def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the lifetime-value training set."""
     return _store(
         spark, raw_dir, "customer_lifetime_value",
-        marts.customer_lifetime_value(build_order_fact(spark, raw_dir)),
+        marts.customer_lifetime_value(current_order_fact(spark, raw_dir)),
     )
 
 
 def customer_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the repeat-purchase training set."""
     return _store(
-        spark, raw_dir, "customer_features", marts.customer_features(build_order_fact(spark, raw_dir))
+        spark, raw_dir, "customer_features", marts.customer_features(current_order_fact(spark, raw_dir))
     )
 
 
@@ -263,7 +284,7 @@ def user_item_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the distinct person-product pairs."""
     return _store(
         spark, raw_dir, "user_item_interactions",
-        marts.user_item_interactions(build_order_fact(spark, raw_dir)),
+        marts.user_item_interactions(current_order_fact(spark, raw_dir)),
     )
 
 
@@ -272,70 +293,70 @@ def user_item_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def average_order_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean payment total per order."""
-    return reports.average_order_value(build_order_fact(spark, raw_dir))
+    return reports.average_order_value(current_order_fact(spark, raw_dir))
 
 
 def customer_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top ten buyer states by distinct people."""
-    return reports.customer_distribution(build_order_fact(spark, raw_dir))
+    return reports.customer_distribution(current_order_fact(spark, raw_dir))
 
 
 def monthly_revenue_text(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Item revenue per ``yyyy-MM`` purchase month."""
-    return reports.monthly_revenue_text(build_order_fact(spark, raw_dir))
+    return reports.monthly_revenue_text(current_order_fact(spark, raw_dir))
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Item revenue per first-of-month purchase date."""
-    return reports.monthly_revenue(build_order_fact(spark, raw_dir))
+    return reports.monthly_revenue(current_order_fact(spark, raw_dir))
 
 
 def revenue_by_payment_method(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue per primary payment type, summed over fact rows."""
-    return reports.revenue_by_payment_method(build_order_fact(spark, raw_dir))
+    return reports.revenue_by_payment_method(current_order_fact(spark, raw_dir))
 
 
 def revenue_by_payment_method_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue per primary payment type, each order counted once."""
-    return reports.revenue_by_payment_method(build_order_fact(spark, raw_dir), per_order=True)
+    return reports.revenue_by_payment_method(current_order_fact(spark, raw_dir), per_order=True)
 
 
 def revenue_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top ten buyer states by revenue summed over fact rows."""
-    return reports.revenue_by_state(build_order_fact(spark, raw_dir))
+    return reports.revenue_by_state(current_order_fact(spark, raw_dir))
 
 
 def revenue_by_state_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top ten buyer states by revenue, each order counted once."""
-    return reports.revenue_by_state(build_order_fact(spark, raw_dir), per_order=True)
+    return reports.revenue_by_state(current_order_fact(spark, raw_dir), per_order=True)
 
 
 def top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top ten people by spending."""
-    return reports.top_customers(build_order_fact(spark, raw_dir))
+    return reports.top_customers(current_order_fact(spark, raw_dir))
 
 
 def late_delivery_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reviewed orders and mean score, late versus on time."""
-    return reports.late_delivery_impact(build_order_fact(spark, raw_dir))
+    return reports.late_delivery_impact(current_order_fact(spark, raw_dir))
 
 
 def category_review_extremes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Five best and five worst categories by mean review score."""
-    return reports.category_review_extremes(build_order_fact(spark, raw_dir))
+    return reports.category_review_extremes(current_order_fact(spark, raw_dir))
 
 
 def category_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Item revenue per English category and purchase month."""
     return reports.category_monthly_revenue(
-        build_order_fact(spark, raw_dir), build_product_features(spark, raw_dir)
+        current_order_fact(spark, raw_dir), build_product_features(spark, raw_dir)
     )
 
 
 def seller_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per seller: delivery statistics with the acquisition source."""
     return reports.seller_delivery_scorecard(
-        build_delivery_performance(spark, raw_dir), build_seller_dimension(spark, raw_dir)
+        current_delivery_performance(spark, raw_dir), build_seller_dimension(spark, raw_dir)
     )
 
 
@@ -376,7 +397,7 @@ def seller_activity_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def route_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share, distance and transit time per state-to-state route."""
-    return reports.route_delivery_summary(build_delivery_performance(spark, raw_dir))
+    return reports.route_delivery_summary(current_delivery_performance(spark, raw_dir))
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -425,18 +446,18 @@ def lead_channel_return(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def fact_null_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order fact rows with a NULL required key."""
-    return validation.fact_null_keys(build_order_fact(spark, raw_dir))
+    return validation.fact_null_keys(current_order_fact(spark, raw_dir))
 
 
 def fact_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order fact (order_id, order_item_id) keys on more than one row."""
-    return validation.fact_duplicate_keys(build_order_fact(spark, raw_dir))
+    return validation.fact_duplicate_keys(current_order_fact(spark, raw_dir))
 
 
 def fact_orphan_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order fact order and product ids without a parent row."""
     return validation.fact_orphan_keys(
-        build_order_fact(spark, raw_dir),
+        current_order_fact(spark, raw_dir),
         read_raw(spark, raw_dir, "order_headers"),
         read_raw(spark, raw_dir, "products"),
     )
@@ -445,7 +466,7 @@ def fact_orphan_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fact_data_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The six declared tests of the order fact."""
     return validation.fact_data_tests(
-        build_order_fact(spark, raw_dir),
+        current_order_fact(spark, raw_dir),
         read_raw(spark, raw_dir, "order_headers"),
         read_raw(spark, raw_dir, "products"),
     )
@@ -502,12 +523,15 @@ def raw_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load the folder's raw tables into the warehouse's raw namespace."""
     from marketlake.sources.ingest import ingest_folder
 
-    return ingest_folder(spark, raw_dir, f"{warehouse_root(spark, raw_dir)}/raw", tables=RAW_TABLES)
+    target = f"{warehouse_root(spark, raw_dir)}/raw"
+    return ingest_folder(spark, raw_dir, target, tables=RAW_TABLES, namespace=f"raw_{folder_tag(raw_dir)}")
 
 
 def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store all seven marts from the raw tables."""
-    return Warehouse(spark, warehouse_root(spark, raw_dir)).build(read_raw_tables(spark, raw_dir))
+    warehouse = Warehouse(spark, warehouse_root(spark, raw_dir), f"analytics_{folder_tag(raw_dir)}")
+    state = raw_state(spark, raw_dir)
+    return warehouse.build(read_raw_tables(spark, raw_dir), tag=state)
 
 
 # ---------------------------------------------------------------- approximate
@@ -517,7 +541,7 @@ def approx_customer_distribution(spark: SparkSession, raw_dir: str) -> DataFrame
     """Estimated distinct people per buyer state, for very large facts."""
     from marketlake.operators.sketches import approx_distinct_by
 
-    fact = build_order_fact(spark, raw_dir)
+    fact = current_order_fact(spark, raw_dir)
     return approx_distinct_by(fact, "state", PERSON).select(
         "state", F.col("approx_distinct").cast("bigint").alias("approx_customers")
     )

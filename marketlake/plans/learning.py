@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -105,18 +105,19 @@ def train_classifier(
     train = prepared.where(~is_held_out(id_column))
     test = prepared.where(is_held_out(id_column))
     if linear:
-        # Regularisation is chosen by 3-fold cross-validation on the training rows.
+        # Regularisation is chosen by the log loss of 3-fold cross-validation on the
+        # training rows. Where the features say little, a strong penalty keeps
+        # probabilities near the overall share.
         lr = LogisticRegression(labelCol="_label", featuresCol="features", maxIter=100)
         grid = (
             ParamGridBuilder()
-            .addGrid(lr.regParam, [0.01, 0.05, 0.3])
-            .addGrid(lr.elasticNetParam, [0.0, 1.0])
+            .addGrid(lr.regParam, [0.01, 0.1, 1.0, 10.0, 100.0])
             .build()
         )
         search = CrossValidator(
             estimator=_pipeline(numeric_cols, categorical, lr, linear=True),
             estimatorParamMaps=grid,
-            evaluator=BinaryClassificationEvaluator(labelCol="_label"),
+            evaluator=MulticlassClassificationEvaluator(labelCol="_label", metricName="logLoss"),
             numFolds=3,
             seed=SEED,
             parallelism=4,

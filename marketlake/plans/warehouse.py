@@ -48,8 +48,8 @@ class Warehouse:
     def read_mart(self, name: str) -> DataFrame:
         return read_table(self.spark, self.mart_path(name))
 
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
-        write_table(df, self.mart_path(name))
+    def _store(self, name: str, df: DataFrame, tag: str = "") -> DataFrame:
+        write_table(df, self.mart_path(name), tag=tag)
         if self.namespace:
             register_table(self.spark, self.namespace, name, self.mart_path(name))
         return self.read_mart(name)
@@ -61,15 +61,16 @@ class Warehouse:
             publish_view(df, name)
         return staged
 
-    def _store_all(self, marts_to_build: dict, workers: int) -> None:
+    def _store_all(self, marts_to_build: dict, workers: int, tag: str) -> None:
         """Write independent marts as concurrent Spark jobs; raise the first failure."""
         with ThreadPoolExecutor(max_workers=max(1, min(workers, len(marts_to_build)))) as pool:
-            futures = [pool.submit(lambda n=name, b=build: self._store(n, b())) for name, build in marts_to_build.items()]
+            futures = [pool.submit(lambda n=name, b=build: self._store(n, b(), tag)) for name, build in marts_to_build.items()]
             for future in futures:
                 future.result()
 
-    def build(self, raw: dict[str, DataFrame], workers: int = 4) -> DataFrame:
+    def build(self, raw: dict[str, DataFrame], workers: int = 4, tag: str = "") -> DataFrame:
         """Build and store all seven marts; one row per mart with its row count.
+        ``tag`` marks the stored versions, to tell later what they were built from.
 
         The order fact and the marts that do not read it are written first,
         as concurrent jobs; then the three marts that read the stored fact.
@@ -94,6 +95,7 @@ class Warehouse:
                 ),
             },
             workers,
+            tag,
         )
         fact = self.read_mart("order_fact")
         self._store_all(
@@ -103,6 +105,7 @@ class Warehouse:
                 "user_item_interactions": lambda: marts.user_item_interactions(fact),
             },
             workers,
+            tag,
         )
         counts = [(name, self.read_mart(name).count()) for name in MART_NAMES]
         schema = T.StructType(

@@ -76,6 +76,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def folder_tag(raw_dir: str) -> str:
+    """A short name for a raw folder, part of the places where its tables are stored."""
+    return hashlib.sha1(raw_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def warehouse_root(spark: SparkSession, raw_dir: str) -> str:
     """Where the jobs store tables built from the raw folder ``raw_dir``.
 
@@ -83,5 +88,4 @@ def warehouse_root(spark: SparkSession, raw_dir: str) -> str:
     from different folders never mix.
     """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    tag = hashlib.sha1(raw_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{base}/marketlake_{tag}"
+    return f"{base}/marketlake_{folder_tag(raw_dir)}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.schemas import RAW_SCHEMAS, RAW_TABLES
+from marketlake.sources.storage import path_exists
 
 
 def conform(df: DataFrame, schema: T.StructType, keep_others: bool = False) -> DataFrame:
@@ -47,3 +48,15 @@ def read_raw_tables(
 ) -> dict[str, DataFrame]:
     """The named raw tables of a folder, as lazy DataFrames keyed by name."""
     return {name: read_raw(spark, folder, name) for name in names}
+
+
+def raw_state(spark: SparkSession, folder: str, names: tuple[str, ...] = RAW_TABLES) -> str:
+    """A short text that changes whenever a file of the named tables does.
+
+    Spark lists the files with their sizes and times; none is opened. Tables
+    that the folder does not hold are left out.
+    """
+    paths = [path for name in names if path_exists(spark, path := f"{folder.rstrip('/')}/{name}.parquet")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return f"{state[0]:x}x{state[1] & (1 << 64) - 1:016x}"

@@ -1,26 +1,63 @@
 """Stored tables: write with full replacement, read back, expose to SQL.
 
-Tables are Parquet folders under a warehouse root. Writing replaces the
-whole table, schema included; there is no append except where a job keeps a
-history. A rerun after a stop therefore leaves the same table as one clean
-run.
+A table is a folder under a warehouse root that holds a subfolder for each
+version. A write adds a version, and readers take the newest one that is
+complete. So a write that stops halfway leaves the table as it was, and a
+DataFrame opened before a replacement still reads what it was opened on.
+Nothing here deletes older versions; storage rules or a scheduled clean-up may,
+once no reader needs them.
+
+Tables kept by partition, such as histories, have their files directly in the
+folder and replace single partitions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+_VERSION = "version-"
+
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, tag: str = "") -> None:
+    """Replace the table at ``path`` with ``df``, schema included.
 
     With ``partition_by`` only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite); the others are kept.
+    replaced (dynamic partition overwrite); the others are kept. ``tag``, made
+    of letters and digits, can be read back with :func:`table_tag`.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        return
+    spark = df.sparkSession
+    numbers = [int(v.split("-")[1]) for v in _versions(spark, path)]
+    version = f"{_VERSION}{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}-{tag}"
+    # The marker of a finished write is what makes a version count.
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{path.rstrip('/')}/{version}")
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of a table's versions, newest first, finished or not."""
+    if not path_exists(spark, path):
+        return []
+    names = [entry.rstrip("/").rsplit("/", 1)[-1] for entry in list_files(spark, path)]
+    return sorted((n for n in names if n.startswith(_VERSION)), reverse=True)
+
+
+def table_location(spark: SparkSession, path: str) -> str:
+    """The folder that holds the files of the table's newest finished version."""
+    for version in _versions(spark, path):
+        folder = f"{path.rstrip('/')}/{version}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    return path
+
+
+def table_tag(spark: SparkSession, path: str) -> str | None:
+    """The tag the current version was written with; None without a version."""
+    location = table_location(spark, path)
+    return None if location == path else location.rsplit("-", 1)[-1]
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -33,7 +70,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored table."""
-    return spark.read.parquet(path)
+    return spark.read.parquet(table_location(spark, path))
 
 
 def publish_view(df: DataFrame, name: str) -> None:
@@ -67,10 +104,10 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str) ->
     """Expose a stored table in Spark's catalog as ``namespace.name``.
 
     Creates the namespace if it is missing, then (re)creates an external
-    table over ``path``, so the catalog entry always carries the stored
-    schema. Dropping an external table never deletes its files.
+    table over the current version, so the catalog entry always carries the
+    stored schema. Register again after a write. Dropping an external table never deletes its files.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    location = path.replace("'", "\\'")
+    location = table_location(spark, path).replace("'", "\\'")
     spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{location}'")

@@ -42,12 +42,16 @@ from marketlake.streaming.ingest import raw_file_stream
 ORDER_TABLES = ("order_headers", "order_items", "order_payments", "order_reviews")
 
 
+# JSON text keeps milliseconds only unless told otherwise.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def _encoded_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     rows = raw_file_stream(spark, landing_dir, table)
     return rows.select(
         F.lit(table).alias("source"),
         F.col("order_id"),
-        F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("payload"),
+        F.to_json(F.struct(*[F.col(c) for c in rows.columns]), _EXACT_TIMES).alias("payload"),
     )
 
 
@@ -87,10 +91,17 @@ def maintain_order_fact(
         stream = stream.unionByName(_encoded_stream(spark, landing_dir, table))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read once for all four tables and the changed orders
+        try:
+            merge_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         for table in ORDER_TABLES:
             schema = RAW_SCHEMAS[table]
             rows = batch.where(F.col("source") == table).select(
-                F.from_json("payload", schema).alias("r")
+                F.from_json("payload", schema, _EXACT_TIMES).alias("r")
             ).select("r.*")
             # Partitioned by order bucket, then batch: a replayed batch
             # replaces its own partitions, and a merge reads touched buckets only.

@@ -12,7 +12,7 @@ from marketlake.plans import validation
 from marketlake.plans.merge import merge_order_fact, order_fact_for_orders, write_bucketed_fact
 from marketlake.plans.staging import stage_all
 from marketlake.schemas import RAW_SCHEMAS
-from marketlake.sources import ingest_folder, read_csv, table_name_for
+from marketlake.sources import ingest_folder, read_csv, read_table, table_name_for
 from marketlake.sources.csv import coerce_timestamps
 from marketlake.streaming.ingest import ingest_order_stream
 
@@ -64,7 +64,7 @@ def test_ingest_folder_twice_gives_same_tables(spark, data_root, scratch_dir):
     assert first == second
     for t in tables:
         original = spark.read.parquet(f"{src}/{t}.parquet")
-        stored = spark.read.parquet(f"{target}/{t}")
+        stored = read_table(spark, f"{target}/{t}")
         assert first[t] == original.count()
         assert stored.exceptAll(original).count() == 0 and original.exceptAll(stored).count() == 0
 
@@ -87,7 +87,7 @@ def test_quarantine_keeps_valid_rows_unchanged(spark, scratch_dir):
                                            order("bad", approved="21/10/2017 06:57")])
     kept = validation.quarantine_unreadable_approvals(raw["order_headers"], os.path.join(scratch_dir, "q"))
     assert sorted(r.order_id for r in kept.collect()) == ["blank", "null", "ok"]
-    side = spark.read.parquet(os.path.join(scratch_dir, "q")).collect()
+    side = read_table(spark, os.path.join(scratch_dir, "q")).collect()
     assert [(r.order_id, r.order_approved_at) for r in side] == [("bad", "21/10/2017 06:57")]
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from marketlake import jobs
 from marketlake.plans import learning, recommend
 from marketlake.session import warehouse_root
+from marketlake.sources import read_table
 
 
 def test_late_delivery_classifier_auc(spark, data_root):
@@ -19,14 +22,14 @@ def test_late_delivery_classifier_auc(spark, data_root):
     probs = scored.agg(F.min("probability"), F.max("probability")).collect()[0]
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
     assert scored.where(~learning.is_held_out("order_id")).count() == 0
-    metrics = spark.read.parquet(f"{warehouse_root(spark, folder)}/models/late_delivery/metrics")
+    metrics = read_table(spark, f"{warehouse_root(spark, folder)}/models/late_delivery/metrics")
     assert metrics.count() == 1
 
 
 def test_lifetime_value_regressor_beats_the_mean(spark, data_root):
     folder = f"{data_root}/sf0.01"
     scored = learning.train_lifetime_value_regressor(spark, folder)
-    row = spark.read.parquet(f"{warehouse_root(spark, folder)}/models/lifetime_value/metrics").collect()[0]
+    row = read_table(spark, f"{warehouse_root(spark, folder)}/models/lifetime_value/metrics").collect()[0]
     assert row.holdout_mae <= row.baseline_mae
     assert scored.where(F.col("predicted_revenue") < 0).count() == 0
 
@@ -50,3 +53,17 @@ def test_recommendations_recover_held_out_purchases_better_than_chance(spark):
     assert {r.rank for r in rows} == {1, 2, 3, 4, 5}
     same_group = sum(1 for r in rows if int(r.customer_unique_id[1:]) % 2 == int(r.product_id[1:]) % 2)
     assert same_group / len(rows) > 0.9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_repeat_purchase_probabilities_are_calibrated(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    scored = learning.train_repeat_purchase_classifier(spark, folder)
+    people = jobs.customer_features(spark, folder).where("customer_unique_id is not null")
+    share = people.where(~learning.is_held_out("customer_unique_id")).agg(F.avg("will_return_in_6m")).first()[0]
+
+    def log_loss(probability):
+        return -F.avg(F.log(F.when(F.col("will_return_in_6m") == 1, probability).otherwise(1 - probability)))
+
+    found = scored.agg(log_loss(F.col("probability")).alias("model"), log_loss(F.lit(share)).alias("share")).first()
+    assert found.model <= 1.02 * found.share
