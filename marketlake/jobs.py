@@ -25,7 +25,7 @@ from marketlake.operators import customer, delivery, funnel, rollups
 from marketlake.operators.customer import PERSON
 from marketlake.operators.quality import exact_duplicate_counts
 from marketlake.operators.snapshot import snapshot_split, snapshot_summary
-from marketlake.plans import marts, operations, reports, staging, validation
+from marketlake.plans import marts, operations, reports, segments, staging, validation
 from marketlake.plans.warehouse import Warehouse
 from marketlake.schemas import RAW_TABLES
 from marketlake.session import folder_tag, warehouse_root
@@ -288,6 +288,18 @@ def user_item_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- segments
+
+
+def customer_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """People in five clusters by recency, frequency and spending; stores the centres."""
+    root = f"{warehouse_root(spark, raw_dir)}/segments"
+    write_table(segments.person_values(current_order_fact(spark, raw_dir)), f"{root}/people")
+    people = read_table(spark, f"{root}/people")
+    write_table(segments.fit_clusters(people), f"{root}/centres")
+    return segments.assign_clusters(people, read_table(spark, f"{root}/centres"))
+
+
 # ---------------------------------------------------------------- reports
 
 
