@@ -1,58 +1,62 @@
 """Incremental maintenance of the stored order fact.
 
-The stored fact is partitioned by an order bucket, a hash of ``order_id``.
 When the raw rows of some orders change, only those orders' fact rows are
-recomputed (from raw tables semi-joined to the changed ids), and only the
-buckets holding them are rewritten:
-
-    bucket rows = stored rows of the bucket, minus the changed orders
-                  + recomputed rows of the changed orders
-
-The new bucket contents are checkpointed to the shared checkpoint folder
-before being written back over the same table (Spark cannot overwrite a
-table it is still reading), then written with dynamic partition overwrite
-so untouched buckets stay as they are. Rerunning a merge with the same
-change set and raw state rewrites the same rows: it is idempotent.
-
-The bucket count is fixed when the fact is first written and every merge
-must use the same count. Size it so a bucket is a comfortable rewrite unit
-(a few GB): 64 suits tens of millions of fact rows; use thousands at
-terabyte scale.
+recomputed. They are stored beside the base table, with the ids of the orders
+they replace:
+
+    {path}/base                      the fact as last written whole
+    {path}/changes/VERSION/rows      recomputed rows, by change number
+    {path}/changes/VERSION/orders    ids of the changed orders, by change number
+
+A reader leaves out the base rows of changed orders and takes each one's rows
+of its latest change instead. So a merge costs in proportion to the change and
+leaves every other file alone. An order that lost all its items is simply an id
+without rows. A change counts once its ids are stored, after its rows, so a
+stopped merge has no effect and can be repeated.
+
+:func:`compact_order_fact` writes base and changes together as a new base.
+Run it when the changes have grown to a fair share of the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.plans.marts import order_fact
-from marketlake.session import checkpoint_root
-from marketlake.sources.storage import path_exists
+from marketlake.sources.storage import list_files, path_exists, read_table, table_location, write_table
 
-ORDER_BUCKETS = 64
-BUCKET = "order_bucket"
+CHANGE = "change_number"
 
 
-def order_bucket(order_id: Column, buckets: int = ORDER_BUCKETS) -> Column:
-    """Stable bucket of an order id (NULL ids share one bucket)."""
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+def write_order_fact(fact: DataFrame, path: str) -> None:
+    """Replace the whole stored fact."""
+    write_table(fact, f"{path}/base")
 
 
-def touched_buckets(order_ids: DataFrame, buckets: int = ORDER_BUCKETS) -> list[int]:
-    """The distinct buckets of some order ids (at most ``buckets`` small integers)."""
-    rows = order_ids.select(order_bucket(F.col("order_id"), buckets).alias(BUCKET)).distinct().collect()
-    return sorted(r[0] for r in rows)
+def _changes(spark: SparkSession, path: str) -> str:
+    """Where changes to the current base are kept; a new base starts without any."""
+    return f"{path}/changes/{posixpath.basename(table_location(spark, f'{path}/base'))}"
 
 
-def write_bucketed_fact(fact: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -> None:
-    """Replace the whole stored fact, partitioned by order bucket."""
-    (
-        fact.withColumn(BUCKET, order_bucket(F.col("order_id"), buckets))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def read_order_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact with all merged changes."""
+    base, changes = read_table(spark, f"{path}/base"), _changes(spark, path)
+    if not path_exists(spark, f"{changes}/orders"):
+        return base
+    orders = spark.read.schema(f"order_id string, {CHANGE} int").parquet(f"{changes}/orders")
+    latest = orders.groupBy("order_id").agg(F.max(CHANGE).alias(CHANGE))
+    rows = spark.read.schema(T.StructType([*base.schema, T.StructField(CHANGE, T.IntegerType())])).parquet(f"{changes}/rows")
+    current = rows.join(latest, ["order_id", CHANGE], "left_semi").select(base.columns)
+    return base.join(latest, "order_id", "left_anti").select(base.columns).union(current)
+
+
+def compact_order_fact(spark: SparkSession, path: str) -> None:
+    """Write the fact with its changes as a new base."""
+    write_order_fact(read_order_fact(spark, path), path)
 
 
 def order_fact_for_orders(
@@ -80,42 +84,30 @@ def order_fact_for_orders(
 
 
 def merge_order_fact(
-    spark: SparkSession,
-    fact_path: str,
-    changed_order_ids: DataFrame,
-    recomputed: DataFrame,
-    buckets: int = ORDER_BUCKETS,
+    spark: SparkSession, path: str, changed_order_ids: DataFrame, recomputed: DataFrame, number: int | None = None
 ) -> None:
     """Replace the stored rows of the changed orders with ``recomputed`` rows.
 
     ``recomputed`` holds the complete new fact rows of exactly the changed
-    orders (possibly none for an order that lost all its items).
+    orders (possibly none for an order that lost all its items). Later numbers
+    win; by default a merge takes the next one. Merging again under the same
+    number replaces the first attempt.
     """
-    ids = changed_order_ids.select("order_id").distinct()
-    new_rows = recomputed.withColumn(BUCKET, order_bucket(F.col("order_id"), buckets))
-    if not path_exists(spark, fact_path):
-        write_bucketed_fact(recomputed, fact_path, buckets)
-        return
-    checkpoint_root(spark)
-    # The known schema also reads a stored fact whose buckets are all empty.
-    stored = spark.read.schema(new_rows.schema).parquet(fact_path)
-    touched_list = touched_buckets(changed_order_ids, buckets)
-    touched = spark.createDataFrame([(b,) for b in touched_list], f"{BUCKET} int")
-    # A literal bucket list prunes the scan to the touched partitions.
-    kept = stored.where(F.col(BUCKET).isin(touched_list)).join(
-        ids, on="order_id", how="left_anti"
-    )
-    rewritten = kept.unionByName(new_rows.select(*stored.columns)).checkpoint()
-    # A touched bucket left without rows would be skipped by a dynamic
-    # overwrite and keep its old rows; then rewrite the whole table instead.
-    emptied = touched.join(rewritten.select(BUCKET).distinct(), on=BUCKET, how="left_anti")
-    if emptied.limit(1).count() > 0:
-        untouched = stored.where(~F.col(BUCKET).isin(touched_list))
-        whole = untouched.unionByName(rewritten).checkpoint()
-        whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(
-            fact_path
-        )
+    if not path_exists(spark, f"{path}/base"):
+        write_order_fact(recomputed, path)
         return
-    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-        fact_path
-    )
+    changes = _changes(spark, path)
+    if number is None:
+        known = list_files(spark, f"{changes}/orders") if path_exists(spark, f"{changes}/orders") else []
+        number = max((int(p.rsplit("=", 1)[1]) for p in known if f"{CHANGE}=" in p), default=0) + 1
+    ids = changed_order_ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    for name, df in (("rows", recomputed), ("orders", ids)):
+        write_table(df.withColumn(CHANGE, F.lit(number)), f"{changes}/{name}", partition_by=[CHANGE])
+
+
+def merge_changed_orders(spark: SparkSession, path: str, changed_order_ids: DataFrame, staged: dict[str, DataFrame]) -> DataFrame:
+    """Recompute the changed orders from the staged tables, merge them, and return the fact."""
+    names = ("order_items", "orders", "products", "customers", "order_payments", "order_reviews", "sellers")
+    recomputed = order_fact_for_orders(changed_order_ids, *[staged[f"stg_{name}"] for name in names])
+    merge_order_fact(spark, path, changed_order_ids, recomputed)
+    return read_order_fact(spark, path)

@@ -18,7 +18,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 # Files that are building blocks only, not queries of their own.
-BUILDING_BLOCKS = frozenset({"training_cutoff"})
+BUILDING_BLOCKS = frozenset({"training_cutoff", "zip_points"})
 
 
 def _text(name: str) -> str:

@@ -8,7 +8,7 @@ schema) and handles each micro-batch in three steps:
    bucket and batch id, replacing those partitions if the batch is replayed;
 2. collect the order ids the batch touched and their buckets;
 3. recompute those orders' fact rows from the touched buckets of the raw
-   tables only and merge them into the stored fact
+   tables only and store them as a change to the fact
    (:func:`marketlake.plans.merge.merge_order_fact`), so a micro-batch
    costs in proportion to the buckets it touches, not to the history.
 
@@ -19,11 +19,11 @@ dimensions read as they stand when the batch runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.plans.merge import BUCKET, merge_order_fact, order_bucket, order_fact_for_orders, touched_buckets
+from marketlake.plans.merge import merge_order_fact, order_fact_for_orders, read_order_fact
 from marketlake.plans.staging import (
     stg_customers,
     stg_order_items,
@@ -39,9 +39,23 @@ from marketlake.sources.raw import read_raw
 from marketlake.sources.storage import path_exists, write_table
 from marketlake.streaming.ingest import raw_file_stream
 
+# Parts of the streamed raw tables. Fixed once a stream has started.
+ORDER_BUCKETS = 64
+BUCKET = "order_bucket"
+
 ORDER_TABLES = ("order_headers", "order_items", "order_payments", "order_reviews")
 
 
+def order_bucket(order_id: Column) -> Column:
+    """Stable bucket of an order id (NULL ids share one bucket)."""
+    return F.pmod(F.xxhash64(order_id), F.lit(ORDER_BUCKETS)).cast("int")
+
+
+def touched_buckets(order_ids: DataFrame) -> list[int]:
+    """The distinct buckets of some order ids, at most ``ORDER_BUCKETS`` small integers."""
+    return sorted(r[0] for r in order_ids.select(order_bucket(F.col("order_id"))).distinct().collect())
+
+
 # JSON text keeps milliseconds only unless told otherwise.
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -122,7 +136,7 @@ def maintain_order_fact(
             stg_order_reviews(_raw_table(spark, root, "order_reviews", buckets)),
             sellers,
         )
-        merge_order_fact(spark, fact_path, changed, recomputed)
+        merge_order_fact(spark, fact_path, changed, recomputed, number=batch_id + 1)
 
     query = (
         stream.writeStream.foreachBatch(apply_batch)
@@ -139,8 +153,7 @@ def maintain_order_fact(
     ).schema
     if not path_exists(spark, fact_path):
         return spark.createDataFrame([], fact_schema)
-    stored_schema = T.StructType(fact_schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(stored_schema).parquet(fact_path).drop(BUCKET)
+    return read_order_fact(spark, fact_path)
 
 
 def streaming_order_fact(spark: SparkSession, raw_dir: str) -> DataFrame:

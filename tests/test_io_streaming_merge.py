@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import fact_of, item, order, raw_tables, review
 from marketlake.plans import validation
-from marketlake.plans.merge import merge_order_fact, order_fact_for_orders, write_bucketed_fact
+from marketlake.plans.merge import compact_order_fact, merge_changed_orders, merge_order_fact, read_order_fact, write_order_fact
 from marketlake.plans.staging import stage_all
 from marketlake.schemas import RAW_SCHEMAS
 from marketlake.sources import ingest_folder, read_csv, read_table, table_name_for
@@ -124,23 +125,38 @@ def merge_case(spark):
     return old, new
 
 
+def rows_of(df):
+    return [tuple(r) for r in df.select(sorted(df.columns)).collect()]
+
+
 def test_merge_equals_rebuild_and_is_idempotent(spark, scratch_dir):
     old, new = merge_case(spark)
-    changed = spark.createDataFrame([("o2",), ("o3",)], "order_id string")
-    for buckets in (64, 1):
-        path = os.path.join(scratch_dir, f"fact_{buckets}")
-        write_bucketed_fact(fact_of(old), path, buckets)
-        s = stage_all(new)
-        for _ in range(2):
-            recomputed = order_fact_for_orders(
-                changed, s["stg_order_items"], s["stg_orders"], s["stg_products"], s["stg_customers"],
-                s["stg_order_payments"], s["stg_order_reviews"], s["stg_sellers"],
-            )
-            merge_order_fact(spark, path, changed, recomputed, buckets)
-            stored = spark.read.parquet(path).drop("order_bucket")
-            expected = fact_of(new)
-            assert same_bag([tuple(r) for r in stored.select(*expected.columns).collect()],
-                            [tuple(r) for r in expected.collect()])
+    changed = spark.createDataFrame([("o2",), ("o3",), (None,)], "order_id string")
+    path = os.path.join(scratch_dir, "fact")
+    write_order_fact(fact_of(old), path)
+    assert same_bag(rows_of(read_order_fact(spark, path)), rows_of(fact_of(old)))
+    base = set(read_order_fact(spark, path).inputFiles())
+    for _ in range(2):
+        stored = merge_changed_orders(spark, path, changed, stage_all(new))
+        assert same_bag(rows_of(stored), rows_of(fact_of(new)))
+        assert base <= set(stored.inputFiles())
+    # A later change of an order counts, whatever earlier ones said.
+    stored = merge_changed_orders(spark, path, changed, stage_all(old))
+    assert same_bag(rows_of(stored), rows_of(fact_of(old)))
+    compact_order_fact(spark, path)
+    compacted = read_order_fact(spark, path)
+    assert same_bag(rows_of(compacted), rows_of(fact_of(old))) and not base & set(compacted.inputFiles())
+
+
+def test_a_merge_stopped_before_its_ids_has_no_effect(spark, scratch_dir):
+    old, new = merge_case(spark)
+    path = os.path.join(scratch_dir, "fact")
+    write_order_fact(fact_of(old), path)
+    changed = spark.createDataFrame([("o2",)], "order_id string")
+    stopped = changed.select(F.when(F.col("order_id") != "o2", "x").otherwise(F.raise_error(F.lit("stopped"))).alias("order_id"))
+    with pytest.raises(Exception, match="stopped"):
+        merge_order_fact(spark, path, stopped, fact_of(new).where("order_id = 'o2'"))
+    assert same_bag(rows_of(read_order_fact(spark, path)), rows_of(fact_of(old)))
 
 
 def test_frequent_items_against_exact_counts(spark):
