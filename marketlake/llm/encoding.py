@@ -4,7 +4,8 @@ A byte-pair tokenizer looks at one pre-token at a time, and no pre-token of
 the supported files crosses the boundary between a visible character and a
 following space. So a text's ids are the ids of its words in a row, and the
 ids of words seen before come from a table kept between batches. Texts with
-uncommon white space, and other kinds of tokenizer, are encoded whole.
+uncommon white space or what may be a special token, and other kinds of
+tokenizer, are encoded whole.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ _encoders: dict[str, WordEncoder] = {}
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
-    Strings that look like the tokenizer's special tokens are ordinary text.
+    The ids are those of the tokenizers library without added special tokens.
+    So a text that spells out a special token gets that token's id; replace such
+    strings first where texts are not trusted.
     Known words are kept in two tables of up to ``max_words`` each (about 200
     bytes a word); when the newer one is full, it replaces the older one.
     """
@@ -42,6 +45,8 @@ class WordEncoder:
         self.split = self._splitter(rules) if self.special else None
         self.lower = self.split is str.split and "Lowercase" in {n["type"] for n in rules["normalizer"]["normalizers"]}
 
+        self.openings = {s[:2].lower() if self.lower else s[:2] for s in self.special}
+
     @staticmethod
     def _splitter(rules: dict):
         before = rules.get("pre_tokenizer") or {}
@@ -57,20 +62,14 @@ class WordEncoder:
         return None
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        self.tokenizer.encode_special_tokens = True
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _encode_words(self, words: list[str]) -> None:
         """Encode new words, many in one text with a special token between them."""
         mark = self.special[0]
-        joined = "\n".join(words)
-        odd = [w for w in words if any(s in w for s in self.special)] if any(s in joined for s in self.special) else []
-        self.known.update(zip(odd, self._whole(odd)) if odd else ())
-        plain = [w for w in words if w not in self.known] if odd else words
-        self.tokenizer.encode_special_tokens = False
-        for i in range(0, len(plain), _JOINED):
-            part = plain[i : i + _JOINED]
+        for i in range(0, len(words), _JOINED):
+            part = words[i : i + _JOINED]
             found = self.tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0]  # without offsets
             ids = np.array(found.ids, "<u4")
             marks = np.flatnonzero(ids == self.tokenizer.token_to_id(mark))
@@ -98,9 +97,13 @@ class WordEncoder:
         texts = [t or "" for t in texts]
         if not self.split:
             return self._whole(texts)
-        whole = [i for i, t in enumerate(texts) if _UNCOMMON_SPACE.search(t) or self.lower and _UNEVEN_CASE.search(t)]
+        plain = [t.lower() for t in texts] if self.lower else texts
+        whole = [
+            i for i, t in enumerate(texts)
+            if _UNCOMMON_SPACE.search(t) or self.lower and _UNEVEN_CASE.search(t) or any(o in plain[i] for o in self.openings)
+        ]
         apart = dict(zip(whole, self._whole([texts[i] for i in whole]))) if whole else {}
-        words = [[] if i in apart else self.split(t.lower() if self.lower else t) for i, t in enumerate(texts)]
+        words = [[] if i in apart else self.split(t) for i, t in enumerate(plain)]
         self._learn(set().union(*words))
         return [apart[i] if i in apart else b"".join(map(self.known.__getitem__, w)) for i, w in enumerate(words)]
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.sampling import hash_place, share_for
 from marketlake.llm.storage import stored
 
 
@@ -134,7 +135,9 @@ def nearest_vectors(
     few = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     distinct = stored(few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
 
-    sample = distinct.orderBy(F.xxhash64("embedding"), "ids").limit(sample_rows).select("embedding").toPandas()["embedding"]
+    place = hash_place(F.col("embedding"))
+    near = distinct.where(place <= share_for(sample_rows, max(1, distinct.count())))
+    sample = near.orderBy(place, "ids").limit(sample_rows).select("embedding").toPandas()["embedding"]
     tree = fit_tree(_unit(np.stack(sample.to_list())), k, recall)
 
     def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

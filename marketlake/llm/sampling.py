@@ -15,21 +15,39 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
 
 
+def hash_place(key: Column) -> Column:
+    """A place between 0 and 1, fixed by a hash of the key."""
+    return F.shiftrightunsigned(F.xxhash64(key), 33) / float(1 << 31)
+
+
+def share_for(rows: int, total: Column | int) -> Column:
+    """A share of ``total`` keys that holds ``rows`` of them, almost surely.
+
+    Keys with a hash place below it can be ranked in one task, however many
+    tasks they come from.
+    """
+    return F.lit(rows + 6 * rows**0.5 + 20) / total
+
+
 def balanced_sample(labelled: DataFrame, per_label: int, rows: int) -> DataFrame:
     """Up to ``per_label`` ids for each label, and ``rows`` in all.
 
     ``labelled`` has ``doc_id`` and ``label``. The choice follows a hash of
-    the id, so it is the same in every run. Tasks pass on their own first rows
-    only, so a label with most of the rows costs no more than another.
+    the id, so it is the same in every run. Labels are counted first, and only
+    slightly more rows than wanted are ranked.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.dropna(subset=["doc_id", "label"]).withColumn("rank", F.row_number().over(order))
+    known = labelled.dropna(subset=["doc_id", "label"])
+    counted = known.join(known.groupBy("label").agg(F.count("*").alias("total")), "label")
+    near = counted.withColumn("place", hash_place(F.col("doc_id"))).where(F.col("place") <= share_for(per_label, F.col("total")))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("place", "doc_id")))
     return ranked.where(F.col("rank") <= per_label).orderBy("rank", "label").limit(rows).select("doc_id", "label")
 
 
 def uniform_sample(labelled: DataFrame, rows: int) -> DataFrame:
     """Up to ``rows`` ids with their labels, chosen by a hash of the id."""
-    return labelled.dropna(subset=["doc_id", "label"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    known = labelled.dropna(subset=["doc_id", "label"])
+    place = hash_place(F.col("doc_id"))
+    return known.where(place <= share_for(rows, max(1, known.count()))).orderBy(place, "doc_id").limit(rows)
 
 
 def fit_on_sample(docs: DataFrame, sample: DataFrame, fit: Callable[[list[str], list], object]) -> object:

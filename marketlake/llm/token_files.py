@@ -67,7 +67,8 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("file_index").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     files = files.select("file_index", F.coalesce(F.sum("in_file").over(before), F.lit(0)).alias("before"))
     start = (F.col("before") + F.col("start_in_file")).alias("start")
-    return rows.join(files, "file_index").select("doc_id", start, "n_tokens", "ids")
+    # A row for each file that the driver has listed anyway: small enough to send to every task.
+    return rows.join(F.broadcast(files), "file_index").select("doc_id", start, "n_tokens", "ids")
 
 
 @F.arrow_udf(LongType())

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlake.llm import jobs
+from marketlake.llm.encoding import WordEncoder
 from marketlake.llm.hilbert_shards import hilbert_index, hilbert_shards, write_hilbert_files
 from marketlake.llm.language_cnn import fit_language_network, predict_language, spread_windows, train_network
 from marketlake.llm.nearest_vectors import nearest_vectors
 from marketlake.llm.packing import best_fit_plan, pack_documents
+from marketlake.llm.sampling import balanced_sample, hash_place, share_for, uniform_sample
 from marketlake.llm.simhash import fingerprint, simhash_groups
 from marketlake.llm.suffix_dedup import remove_repeated_passages
 from marketlake.llm.template_leaks import find_benchmark_leaks
@@ -289,3 +291,20 @@ def test_unlabelled_documents_stay_in_the_pipeline(spark, odd_docs):
         docs = odd_docs.withColumn("lang", F.lit(label).cast("string"))
         kept = corpus_pipeline.keep_known_languages(spark, docs, "")
         assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == readable
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_spelled_out_special_tokens_get_their_id(name):
+    # Made-up texts that spell out the tokenizers' special tokens.
+    texts = ["a <|endoftext|> b", "x<|endoftext|>y.", "<|ENDOFTEXT|> A", "<|startoftext|>", "a < | b", None, "<|"]
+    found = WordEncoder(jobs.tokenizer(name)).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encoded(name, t) for t in texts]
+
+
+def test_samples_rank_few_more_rows_than_wanted(spark):
+    labelled = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 100 = 0, 'rare', 'common') AS label").repartition(40)
+    near = labelled.where(hash_place(F.col("doc_id")) <= share_for(500, 40_000))
+    assert 500 <= near.count() <= 700
+    assert uniform_sample(labelled, 500).count() == 500
+    assert Counter(r.label for r in balanced_sample(labelled, 300, 10_000).collect()) == {"rare": 300, "common": 300}
+    assert uniform_sample(labelled.limit(0), 5).count() == balanced_sample(labelled.limit(0), 5, 5).count() == 0
