@@ -25,7 +25,7 @@ from marketlake.operators import customer, delivery, funnel, rollups
 from marketlake.operators.customer import PERSON
 from marketlake.operators.quality import exact_duplicate_counts
 from marketlake.operators.snapshot import snapshot_split, snapshot_summary
-from marketlake.plans import marts, operations, reports, segments, staging, validation
+from marketlake.plans import feature_history, marts, operations, reports, segments, staging, validation
 from marketlake.plans.warehouse import Warehouse
 from marketlake.schemas import RAW_TABLES
 from marketlake.session import folder_tag, warehouse_root
@@ -300,6 +300,13 @@ def customer_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     return segments.assign_clusters(people, read_table(spark, f"{root}/centres"))
 
 
+def customer_feature_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer features and return labels at every month start; stored with the
+    daily totals from which later months are added."""
+    path = f"{warehouse_root(spark, raw_dir)}/feature_history/{raw_state(spark, raw_dir)}"
+    return feature_history.add_months_of_purchases(current_order_fact(spark, raw_dir), path)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -37,7 +37,7 @@ def rfm(history: DataFrame, cutoff: Column, per_order: bool = True) -> DataFrame
     )
 
 
-def _latest_row_key() -> Column:
+def latest_row_key() -> Column:
     """Orders rows by purchase time desc, order id desc, score asc NULLs last.
 
     ``max`` of this struct picks the first row of that order: NULL sorts
@@ -60,7 +60,7 @@ def review_features(history: DataFrame, low_score: int = 2) -> DataFrame:
     """
     agg = history.groupBy(PERSON).agg(
         F.avg("review_score").alias("avg_review_score"),
-        F.max(_latest_row_key()).alias("latest"),
+        F.max(latest_row_key()).alias("latest"),
     )
     flag = F.when(F.col("latest.neg_score") >= -low_score, 1).otherwise(0)
     return agg.select(PERSON, "avg_review_score", flag.alias("last_order_low_review_flag"))
@@ -73,7 +73,7 @@ def rfm_and_reviews(history: DataFrame, cutoff: Column, low_score: int = 2) -> D
         F.count_distinct("order_id").alias("frequency"),
         F.sum("total_payment_value").cast("decimal(28,2)").alias("monetary"),
         F.avg("review_score").alias("avg_review_score"),
-        F.max(_latest_row_key()).alias("latest"),
+        F.max(latest_row_key()).alias("latest"),
     )
     flag = F.when(F.col("latest.neg_score") >= -low_score, 1).otherwise(0)
     return agg.select(
