@@ -25,7 +25,7 @@ from marketlake.operators import customer, delivery, funnel, rollups
 from marketlake.operators.customer import PERSON
 from marketlake.operators.quality import exact_duplicate_counts
 from marketlake.operators.snapshot import snapshot_split, snapshot_summary
-from marketlake.plans import feature_history, marts, operations, reports, segments, staging, validation
+from marketlake.plans import companions, feature_history, marts, operations, reports, segments, staging, validation
 from marketlake.plans.warehouse import Warehouse
 from marketlake.schemas import RAW_TABLES
 from marketlake.session import folder_tag, warehouse_root
@@ -443,6 +443,15 @@ def category_cross_sell(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For each product the ten products most often bought in the same order; stored
+    in order of product id, so that a lookup reads few files."""
+    path = f"{warehouse_root(spark, raw_dir)}/marts/products_bought_together"
+    found = companions.bought_together(_stg(spark, raw_dir, "order_items"))
+    write_table(found.repartitionByRange("product_id").sortWithinPartitions("product_id", "rank"), path)
+    return read_table(spark, path)
+
+
 def low_review_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Words that stand out in the messages of low-scored reviews, per product category."""
     return operations.low_review_terms(
