@@ -12,19 +12,36 @@ from __future__ import annotations
 
 import json
 import re
+import string
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # White space other than blank, tab and line ends, as any library counts it.
 _UNCOMMON_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
-_WORD_WITH_SPACE = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+# A blank goes with the word after it. Other white space stands alone, the last character of a run apart.
+_WORD_WITH_SPACE = re.compile(r" ?[^ \t\r\n]+|[ \t\r\n]+(?![^ \t\r\n])|[ \t\r\n]")
 _UNEVEN_CASE = re.compile("[\u0130\u03a3]")  # lower case depends on the library or the neighbours
-_JOINED = 500
+# A word of Latin letters, with the blank before it: always a single pre-token.
+_LATIN_WORD = re.compile("[ A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f][A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]*")
+_PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
 
 _encoders: dict[str, WordEncoder] = {}
 
 
+class _Words(dict):
+    """The ids of words, as bytes. A word is encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
@@ -38,12 +55,16 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, max_words: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known, self.older = _Words(self._encode_word), {}
         rules = json.loads(tokenizer_json)
         self.special = [t["content"] for t in rules["added_tokens"] if t["special"]]
         self.split = self._splitter(rules) if self.special else None
         self.lower = self.split is str.split and "Lowercase" in {n["type"] for n in rules["normalizer"]["normalizers"]}
+        self.tokenize = self.tokenizer.model.tokenize
+        self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        # How the vocabulary spells the characters of a Latin word.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(32, 0x250)) if _LATIN_WORD.fullmatch(c)}
 
         self.openings = {s[:2].lower() if self.lower else s[:2] for s in self.special}
 
@@ -65,32 +86,16 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _encode_words(self, words: list[str]) -> None:
-        """Encode new words, many in one text with a special token between them."""
-        mark = self.special[0]
-        for i in range(0, len(words), _JOINED):
-            part = words[i : i + _JOINED]
-            found = self.tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0]  # without offsets
-            ids = np.array(found.ids, "<u4")
-            marks = np.flatnonzero(ids == self.tokenizer.token_to_id(mark))
-            starts, ends = np.append(0, marks + 1) * 4, np.append(marks, len(ids)) * 4
-            raw = ids.tobytes()
-            self.known.update(zip(part, [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]))
-
-    def _learn(self, words: set[str]) -> None:
-        """Make all these words known."""
-        if len(self.known) > self.max_words:
-            self.known, self.older = {}, self.known
-        new = words - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update((w, self.older[w]) for w in again)
-        new -= again
-        # Full stops and commas after a letter or digit are tokens of their own.
-        stems = {w: w.rstrip(".,") for w in new if w[-1] in ".,"}
-        stems = {w: stem for w, stem in stems.items() if stem and stem[-1].isalnum()}
-        parts = (new - stems.keys()).union(stems.values(), (w[len(stem) :] for w, stem in stems.items()))
-        self._encode_words(list(parts - self.known.keys()))
-        self.known.update((w, self.known[stem] + self.known[w[len(stem) :]]) for w, stem in stems.items())
+    def _encode_word(self, word: str) -> bytes:
+        if word in self.older:
+            return self.older[word]
+        if _LATIN_WORD.fullmatch(word):  # the tokenizer's model alone will do
+            return b"".join([self.as_bytes[token.id] for token in self.tokenize(word.translate(self.spelling))])
+        # Punctuation that ends a word after a letter or digit is a pre-token of its own.
+        stem = word.rstrip(_PUNCTUATION)
+        if stem != word and stem and stem[-1].isalnum():
+            return self.known[stem] + self.known[word[len(stem) :]]
+        return self._whole([word])[0]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for NULL and empty texts."""
@@ -103,9 +108,10 @@ class WordEncoder:
             if _UNCOMMON_SPACE.search(t) or self.lower and _UNEVEN_CASE.search(t) or any(o in plain[i] for o in self.openings)
         ]
         apart = dict(zip(whole, self._whole([texts[i] for i in whole]))) if whole else {}
-        words = [[] if i in apart else self.split(t) for i, t in enumerate(plain)]
-        self._learn(set().union(*words))
-        return [apart[i] if i in apart else b"".join(map(self.known.__getitem__, w)) for i, w in enumerate(words)]
+        if len(self.known) > self.max_words:
+            self.known, self.older = _Words(self._encode_word), self.known
+        ids_of = self.known.__getitem__
+        return [apart[i] if i in apart else b"".join(map(ids_of, self.split(t))) for i, t in enumerate(plain)]
 
 
 def encoder(tokenizer_json: str) -> WordEncoder:

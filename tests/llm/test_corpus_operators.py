@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -301,6 +302,17 @@ def test_spelled_out_special_tokens_get_their_id(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encoded(name, t) for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_get_the_ids_of_whole_texts(name):
+    # Made-up texts of letters, marks, digits and white space in any order.
+    source, signs = random.Random(5), " \n\t'.,;*_-aAb\u00e9\u00df\u0152\u00c4IJ12\u00b2\u00bd\u00aa\u00b5\u0301\u0133\u01c6\u6f22\u0434\u03a3s't"
+    texts = ["".join(source.choices(signs, k=source.randrange(60))) for _ in range(5000)]
+    rules = jobs.tokenizer(name)
+    plain = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_str(rules).encode_batch(texts, add_special_tokens=False)]
+    words = WordEncoder(rules, max_words=2000)  # few, so that known words are moved and dropped
+    assert [ids for i in range(0, 5000, 100) for ids in words.encode(texts[i : i + 100])] == plain
+
+
 def test_samples_rank_few_more_rows_than_wanted(spark):
     labelled = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 100 = 0, 'rare', 'common') AS label").repartition(40)
     near = labelled.where(hash_place(F.col("doc_id")) <= share_for(500, 40_000))
