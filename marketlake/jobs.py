@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import customer, delivery, funnel, rollups
 from marketlake.operators.customer import PERSON
+from marketlake.operators.profile import column_profile
 from marketlake.operators.quality import exact_duplicate_counts
 from marketlake.operators.snapshot import snapshot_split, snapshot_summary
-from marketlake.plans import companions, feature_history, marts, operations, reports, segments, staging, validation
+from marketlake.plans import companions, feature_history, forecast, marts, operations, reports, segments, staging, validation
 from marketlake.plans.warehouse import Warehouse
 from marketlake.schemas import RAW_TABLES
 from marketlake.session import folder_tag, warehouse_root
@@ -469,9 +470,40 @@ def lead_channel_return(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def order_backlog_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders waiting, in transit and overdue at the end of each day."""
+    return operations.order_backlog_by_day(_stg(spark, raw_dir, "order_headers"))
+
+
+def city_supply_and_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each city's people buy and its sellers sell, spellings merged."""
+    return operations.city_supply_and_demand(
+        _stg(spark, raw_dir, "order_items"),
+        _stg(spark, raw_dir, "order_headers"),
+        _stg(spark, raw_dir, "buyers"),
+        _stg(spark, raw_dir, "sellers"),
+    )
+
+
+def category_sales_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units per product category forecast for eight weeks, with a trial on the eight before; stored."""
+    weekly = forecast.weekly_units(
+        _stg(spark, raw_dir, "order_items"), _stg(spark, raw_dir, "order_headers"), _stg(spark, raw_dir, "products")
+    )
+    root = f"{warehouse_root(spark, raw_dir)}/forecasts"
+    write_table(weekly, f"{root}/weekly_units")
+    write_table(forecast.forecast_units(read_table(spark, f"{root}/weekly_units")), f"{root}/category_sales")
+    return read_table(spark, f"{root}/category_sales")
+
+
 # ---------------------------------------------------------------- quality
 
 
+def raw_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Counts, distinct values, extremes and text lengths of every raw column."""
+    return column_profile(read_raw_tables(spark, raw_dir))
+
+
 def fact_null_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order fact rows with a NULL required key."""
     return validation.fact_null_keys(current_order_fact(spark, raw_dir))

@@ -29,11 +29,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import jobs
+from marketlake.operators.customer import PERSON, category_affinity, rfm_and_reviews
 from marketlake.session import warehouse_root
-from marketlake.sources.storage import read_table, write_table
+from marketlake.sources.raw import raw_state
+from marketlake.sources.storage import read_table, table_tag, write_table
 
 SEED = 42
 HOLDOUT_DIGITS = ("0", "1", "2")
+RETURN_FEATURES = (
+    "recency", "frequency", "monetary", "avg_review_score", "last_order_low_review_flag",
+    "number_of_unique_product_categories",
+)
+SCORES = f"{PERSON} string, recency int, frequency bigint, monetary decimal(28,2), probability double, as_of timestamp_ntz, day date"
 
 
 def is_held_out(id_column: str) -> Column:
@@ -79,9 +86,10 @@ def _pipeline(numeric_cols: list[str], categorical: Sequence[str], estimator, li
     return Pipeline(stages=stages)
 
 
-def _save(spark: SparkSession, model: PipelineModel, metrics: DataFrame, path: str) -> None:
+def _save(spark: SparkSession, model: PipelineModel, metrics: DataFrame, path: str, tag: str = "") -> None:
+    """Store a model, then its metrics; their ``tag`` tells what it was trained on."""
     model.write().overwrite().save(f"{path}/model")
-    write_table(metrics, f"{path}/metrics")
+    write_table(metrics, f"{path}/metrics", tag=tag)
 
 
 def train_classifier(
@@ -183,21 +191,52 @@ def _stored_predictions(spark: SparkSession, predictions: DataFrame, path: str)
 
 def train_repeat_purchase_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predict whether a person buys again within six months; held-out scores."""
+    state = raw_state(spark, raw_dir)
     features = jobs.customer_features(spark, raw_dir).where(F.col("customer_unique_id").isNotNull())
     model, scored, metrics = train_classifier(
         features,
         "customer_unique_id",
         "will_return_in_6m",
-        ["recency", "frequency", "monetary", "avg_review_score", "last_order_low_review_flag",
-         "number_of_unique_product_categories"],
+        RETURN_FEATURES,
         ["most_frequent_product_category"],
         linear=True,
     )
-    _save(spark, model, metrics, f"{_models_root(spark, raw_dir)}/repeat_purchase")
+    _save(spark, model, metrics, f"{_models_root(spark, raw_dir)}/repeat_purchase", state)
     predictions = scored.select("customer_unique_id", "will_return_in_6m", "probability")
     return _stored_predictions(spark, predictions, f"{_models_root(spark, raw_dir)}/repeat_purchase")
 
 
+def score_people(fact: DataFrame, model: PipelineModel) -> DataFrame:
+    """The chance that each known person buys again in the six months after the latest purchase.
+
+    Features are those the model was trained on, over the whole fact and counted
+    from the latest purchase, given as ``as_of``.
+    """
+    latest = fact.agg(F.max("purchased_at")).scalar()
+    rows = fact.where(F.col(PERSON).isNotNull() & F.col("purchased_at").isNotNull())
+    people = rfm_and_reviews(rows, latest).join(category_affinity(rows), PERSON, "left")
+    scored = model.transform(_prepare(people, RETURN_FEATURES)[0])
+    chance = vector_to_array("probability")[1].alias("probability")
+    return scored.select(PERSON, "recency", "frequency", "monetary", chance, latest.alias("as_of"))
+
+
+def repeat_purchase_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every buyer's chance of buying again within six months of the latest purchase.
+
+    Uses the stored classifier, trained first if the raw files have changed
+    since. Scores are kept by day, so earlier ones can be compared with what people did.
+    """
+    root = f"{_models_root(spark, raw_dir)}/repeat_purchase"
+    if table_tag(spark, f"{root}/metrics") != raw_state(spark, raw_dir):
+        train_repeat_purchase_classifier(spark, raw_dir)
+    fact = jobs.current_order_fact(spark, raw_dir)
+    scores = score_people(fact, PipelineModel.load(f"{root}/model")).withColumn("day", F.col("as_of").cast("date"))
+    write_table(scores, f"{root}/scores", partition_by=["day"])
+    stored = spark.read.schema(SCORES).parquet(f"{root}/scores")
+    today = fact.agg(F.max("purchased_at").cast("date")).scalar()
+    return stored.where(F.col("day") == today).drop("as_of", "day")
+
+
 def train_lifetime_value_regressor(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predict six-month revenue per person; held-out actual and predicted values."""
     data = jobs.customer_lifetime_value(spark, raw_dir).where(F.col("customer_unique_id").isNotNull())

@@ -1,4 +1,4 @@
-"""Reports for running the shop: payments, lateness, cross-selling, complaints and lead channels.
+"""Reports for running the shop: payments, lateness, backlog, cross-selling, complaints, lead channels and cities.
 
 All read staged tables at their own grain, not the order fact, so reviews and
 further payments never multiply a row.
@@ -6,8 +6,12 @@ further payments never multiply a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlake.functions.time import days_between, month_start
 from marketlake.operators.customer import PERSON
@@ -165,3 +169,92 @@ def lead_channel_return(leads: DataFrame, deals: DataFrame, items: DataFrame, or
         F.coalesce("n_selling_sellers", F.lit(0)).alias("n_selling_sellers"),
         F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
     )
+
+
+def order_backlog_by_day(orders: DataFrame) -> DataFrame:
+    """Open orders at the end of each day, from the first purchase to the latest.
+
+    An order is open from the day of its purchase to the day before it reaches
+    the customer; without a delivery time it stays open. It waits for its seller
+    (``n_waiting``) until the carrier has it, and is then ``n_in_transit``.
+    ``n_overdue`` counts open orders of either kind from the day of their
+    estimate on. Canceled and unavailable orders are left out, since nothing says
+    when they ended, but their purchases still count for the first and last day.
+
+    Each order adds at most six changes to daily totals, and the running sums go
+    over one row per day, so work does not grow with how long orders stay open.
+    """
+    day = {c: F.col(c).cast("date") for c in ("purchased_at", "delivered_to_carrier_at", "delivered_to_customer_at", "estimated_delivery_at")}
+    bought, end = day["purchased_at"], F.coalesce(day["delivered_to_customer_at"], F.lit("9999-12-31").cast("date"))
+    handed = F.greatest(bought, F.least(end, day["delivered_to_carrier_at"]))  # NULLs are passed over
+    handed = F.when(day["delivered_to_carrier_at"].isNull(), end).otherwise(handed)
+    late = F.when(day["estimated_delivery_at"].isNotNull(), F.greatest(bought, day["estimated_delivery_at"]))
+    columns = ("n_waiting", "n_in_transit", "n_overdue")
+    spans = F.array(*[
+        F.struct(start.alias("start"), stop.alias("stop"), *[F.lit(int(c == name)).alias(c) for c in columns])
+        for name, start, stop in zip(columns, (bought, handed, late), (handed, end, end))
+    ])
+    dated = orders.where(F.col("purchased_at").isNotNull())
+    ended = F.coalesce(F.lower("order_status").isin("canceled", "unavailable"), F.lit(False))
+    open_spans = dated.where(~ended).select(F.explode(spans).alias("span")).where("span.start < span.stop")
+    change = F.explode(F.array(F.struct(F.col("span.start").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("span.stop").alias("day"), F.lit(-1).alias("sign"))))
+    changes = open_spans.select("span", change.alias("change"))
+    daily = changes.groupBy("change.day").agg(*[F.sum(F.col(f"span.{c}") * F.col("change.sign")).alias(c) for c in columns])
+    bounds = dated.agg(F.min(bought).alias("first"), F.max(bought).alias("last")).where("first IS NOT NULL")
+    calendar = bounds.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day")
+    return calendar.join(daily, "day", "left").select(
+        "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in columns]
+    )
+
+
+@F.pandas_udf(StringType())
+def plain_name(names: pd.Series) -> pd.Series:
+    """Names in lower case, without accents and with single spaces; NULL stays NULL."""
+
+    def plain(name: str) -> str:
+        letters = unicodedata.normalize("NFD", " ".join(name.lower().split()))
+        return "".join(c for c in letters if not unicodedata.category(c).startswith("M"))
+
+    return names.map(plain, na_action="ignore")
+
+
+def city_supply_and_demand(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """What each city's people buy and its sellers sell, whatever the spelling of its name.
+
+    One row per state and city with a buyer or a seller. ``bought_locally`` is what its
+    people buy from its own sellers. Sums are of prices, without freight, over
+    orders of every status. Buyers and sellers without a state or city are left out.
+
+    Sales are summed by the cities as written first, so names are brought into one
+    form only once for each pair of spellings.
+    """
+    buyer_city = F.struct("state", "city").alias("buyer")
+    seller_city = F.struct("state", "city").alias("seller")
+    sold = (
+        items.select("order_id", "seller_id", "price")
+        .join(sellers.select("seller_id", seller_city), "seller_id", "left")
+        .join(orders.select("order_id", "customer_id"), "order_id", "left")
+        .join(customers.select("customer_id", buyer_city), "customer_id", "left")
+        .groupBy("buyer", "seller")
+        .agg(F.sum("price").cast(MONEY).alias("value"))
+    )
+    for side in ("buyer", "seller"):
+        name = F.col(f"{side}.city")
+        sold = sold.withColumn(f"{side}_state", F.col(f"{side}.state")).withColumn(f"{side}_city", plain_name(name))
+    local = (F.col("buyer_state") == F.col("seller_state")) & (F.col("buyer_city") == F.col("seller_city"))
+
+    def part(side: str, **amounts: Column) -> Column:
+        zero = F.lit(0).cast(MONEY)
+        values = [F.coalesce(amounts.get(c, zero), zero).alias(c) for c in ("bought", "sold", "bought_locally")]
+        return F.struct(F.col(f"{side}_state").alias("state"), F.col(f"{side}_city").alias("city"), F.lit(0).cast("bigint").alias("n_sellers"), *values)
+
+    value = F.col("value")
+    parts = F.array(part("buyer", bought=value, bought_locally=F.when(local, value)), part("seller", sold=value))
+    sales = sold.select(F.inline(parts))
+    places = customers.select("state", "city", F.lit(0).alias("seller")).unionAll(sellers.select("state", "city", F.lit(1)))
+    places = places.groupBy("state", "city").agg(F.sum("seller").alias("n_sellers"))
+    places = places.select("state", plain_name("city").alias("city"), "n_sellers")
+    rows = sales.unionByName(places, allowMissingColumns=True).where("state IS NOT NULL AND city IS NOT NULL")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("bought", "sold", "bought_locally")]
+    return rows.groupBy("state", "city").agg(F.sum("n_sellers").alias("n_sellers"), *sums)
