@@ -98,14 +98,15 @@ def train_classifier(
     label: str,
     numeric: Sequence[str],
     categorical: Sequence[str],
-    max_categories: int = 64,
+    min_bins: int = 64,
     linear: bool = False,
 ) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit a classifier; returns (model, held-out predictions, metrics).
 
     Gradient-boosted trees by default; ``linear`` fits a regularised
     logistic regression instead, which generalises better when the
-    features carry only a weak signal. Predictions carry every column of
+    features carry only a weak signal. Trees split numbers into at least
+    ``min_bins`` ranges. Predictions carry every column of
     ``data`` plus ``probability`` of the positive class. Metrics hold the
     held-out area under the ROC curve.
     """
@@ -132,9 +133,12 @@ def train_classifier(
         )
         model = search.fit(train).bestModel
     else:
+        # A tree needs a bin for each category, and one for unseen values.
+        counted = [F.count_distinct(c) + 1 for c in categorical]
+        bins = max(min_bins, *train.agg(F.lit(0), *counted).first())
         estimator = GBTClassifier(
             labelCol="_label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1,
-            maxBins=max_categories, seed=SEED,
+            maxBins=bins, seed=SEED,
         )
         model = _pipeline(numeric_cols, categorical, estimator).fit(train)
     scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])

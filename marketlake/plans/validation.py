@@ -151,7 +151,7 @@ def record_validation(
     """
     tagged = results.select(
         F.lit(run_name).alias("run_name"),
-        F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+        F.lit(run_at.isoformat(" ")).cast("timestamp_ntz").alias("run_at"),  # as text, so that no time zone shifts it
         *[F.col(c) for c in results.columns],
     )
     write_table(tagged, history_path, partition_by=["run_name"])

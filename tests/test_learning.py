@@ -67,3 +67,13 @@ def test_repeat_purchase_probabilities_are_calibrated(spark, data_root, scale):
 
     found = scored.agg(log_loss(F.col("probability")).alias("model"), log_loss(F.lit(share)).alias("share")).first()
     assert found.model <= 1.02 * found.share
+
+
+def test_trees_take_any_number_of_categories(spark):
+    # Made-up rows: every third of a hundred categories is late.
+    data = spark.range(2000).select(
+        F.hex("id").alias("key"), (F.col("id") % 100).cast("string").alias("place"),
+        F.col("id").alias("n"), (F.col("id") % 100 % 3 == 0).alias("late"),
+    )
+    _, scored, _ = learning.train_classifier(data, "key", "late", ["n"], ["place"])
+    assert scored.where((F.col("probability") > 0.5) != F.col("late")).count() == 0
