@@ -251,10 +251,11 @@ def city_supply_and_demand(items: DataFrame, orders: DataFrame, customers: DataF
 
     value = F.col("value")
     parts = F.array(part("buyer", bought=value, bought_locally=F.when(local, value)), part("seller", sold=value))
-    sales = sold.select(F.inline(parts))
+    known = "state IS NOT NULL AND city IS NOT NULL"
+    sales = sold.select(F.inline(parts)).where(known)
     places = customers.select("state", "city", F.lit(0).alias("seller")).unionAll(sellers.select("state", "city", F.lit(1)))
-    places = places.groupBy("state", "city").agg(F.sum("seller").alias("n_sellers"))
+    places = places.where(known).groupBy("state", "city").agg(F.sum("seller").alias("n_sellers"))
     places = places.select("state", plain_name("city").alias("city"), "n_sellers")
-    rows = sales.unionByName(places, allowMissingColumns=True).where("state IS NOT NULL AND city IS NOT NULL")
+    rows = sales.unionByName(places, allowMissingColumns=True)
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("bought", "sold", "bought_locally")]
     return rows.groupBy("state", "city").agg(F.sum("n_sellers").alias("n_sellers"), *sums)

@@ -68,3 +68,9 @@ def test_command_line_runs_a_job_and_writes_its_result(spark, data_root, tmp_pat
     out = str(tmp_path / "revenue")
     assert cli.main(["monthly_revenue", f"{data_root}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() == jobs.monthly_revenue(spark, f"{data_root}/sf0.001").count()
+
+
+def test_city_names_are_respelled_after_summing_up(spark, data_root):
+    plan = jobs.city_supply_and_demand(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    respelled = plan.split("ArrowEvalPython")[1:]
+    assert len(respelled) == 2 and all("Aggregate" in rest for rest in respelled)
