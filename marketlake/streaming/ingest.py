@@ -22,15 +22,18 @@ from marketlake.sources.storage import read_table
 def raw_file_stream(
     spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int = 16
 ) -> DataFrame:
-    """Stream of a raw table's Parquet files (``{table}*.parquet``) arriving in a folder."""
+    """Stream of a raw table's Parquet files arriving in a folder.
+
+    Takes files named ``{table}*.parquet`` and all files inside folders of such names.
+    """
     schema = RAW_SCHEMAS[table]
     stream = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         # By default, a file much older than the newest one seen is skipped for good.
         .option("maxFileAge", "36500d")
-        .parquet(landing_dir)
+        .parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
     )
     return conform(stream, schema)
 

@@ -65,3 +65,11 @@ def test_streamed_revenue_survives_a_restart_and_late_items(spark, scratch_dir):
     assert revenue() == [(january, Decimal("20.00")), (february, Decimal("3.00"))]
     arrive("two", item("o1", 2, "1.00"), item("lost", 1, "7.00"))
     assert revenue() == [(january, Decimal("22.00")), (february, Decimal("3.00")), (None, Decimal("7.00"))]
+
+
+def test_streamed_revenue_reads_tables_stored_as_folders(spark, scratch_dir):
+    raw = raw_tables(spark, order_headers=[order("o1")], order_items=[item("o1", 1, "10.00"), item("o1", 2, "1.00")])
+    raw["order_items"].repartition(2).write.parquet(f"{scratch_dir}/landing/order_items.parquet")
+    staged, paths = stage_all(raw), (f"{scratch_dir}/table", f"{scratch_dir}/progress")
+    stored = maintain_monthly_revenue(spark, f"{scratch_dir}/landing", staged["stg_orders"], staged["stg_order_reviews"], *paths)
+    assert [tuple(r) for r in stored.collect()] == [(dt.date(2018, 1, 1), Decimal("11.00"))]
