@@ -111,6 +111,15 @@ def test_order_stream_resumes_without_loss_or_repeats(spark, data_root, scratch_
     assert stored.exceptAll(orders).count() == 0 and orders.exceptAll(stored).count() == 0
 
 
+def test_order_stream_reads_files_added_to_a_table_folder(spark, scratch_dir):
+    paths = [os.path.join(scratch_dir, name) for name in ("landing", "table", "progress")]
+    for orders in (["o1", "o2"], ["o2", "o3"]):
+        rows = raw_tables(spark, order_headers=[order(o) for o in orders])["order_headers"]
+        rows.repartition(2).write.mode("append").parquet(os.path.join(paths[0], "order_headers.parquet"))
+        stored = ingest_order_stream(spark, *paths)
+    assert sorted(r.order_id for r in stored.collect()) == ["o1", "o2", "o2", "o3"]
+
+
 def merge_case(spark):
     """Orders o1..o3; the new state drops o2's review and all of o3's items."""
     old = raw_tables(
