@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -55,6 +57,40 @@ def test_recommendations_recover_held_out_purchases_better_than_chance(spark):
     assert same_group / len(rows) > 0.9
 
 
+def test_best_sellers_are_scored_before_any_row_is_sent(spark, scratch_dir):
+    # Made-up purchases: everyone has p0 and one more of nine products; p1 and p9 are bought together.
+    pairs = [(f"u{u}", p) for u in range(30) for p in ("p0", f"p{u % 9 + 1}")]
+    bought = spark.createDataFrame(pairs, "customer_unique_id string, product_id string")
+    companions = spark.createDataFrame([("p1", "p9"), ("p9", "p1")], "product_id string, other_product_id string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        model, recs = recommend.recommend_products(spark, bought, scratch_dir, k=3, companions=companions, best_sellers=4)
+        found, plan = recs.collect(), recs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    above: list[tuple[int, str]] = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*(0123456789)"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line)]
+        assert "Generate" not in line or not any("Exchange" in node for _, node in above)
+
+    numbers = {r.product_id: r["index"] for r in read_table(spark, f"{scratch_dir}/products/numbering").collect()}
+    people = {r.customer_unique_id: r["index"] for r in read_table(spark, f"{scratch_dir}/people/numbering").collect()}
+    kinds, tastes = ({r.id: r.features for r in f.collect()} for f in (model.itemFactors, model.userFactors))
+    counts = Counter(p for _, p in pairs)
+    popular = sorted(counts, key=lambda p: (-counts[p], numbers[p]))[:4]
+    for user, index in people.items():
+        has = {p for u, p in pairs if u == user}
+        near = {"p9"} if "p1" in has else {"p1"} if "p9" in has else set()
+        scores = {p: sum(x * y for x, y in zip(tastes[index], kinds[numbers[p]])) for p in {*popular, *near} - has}
+        best = sorted(scores, key=lambda p: (-scores[p], numbers[p]))[:3]
+        assert [r.product_id for r in sorted(found, key=lambda r: r["rank"]) if r.customer_unique_id == user] == best
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_repeat_purchase_probabilities_are_calibrated(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
