@@ -105,9 +105,15 @@ def merge_order_fact(
         write_table(df.withColumn(CHANGE, F.lit(number)), f"{changes}/{name}", partition_by=[CHANGE])
 
 
-def merge_changed_orders(spark: SparkSession, path: str, changed_order_ids: DataFrame, staged: dict[str, DataFrame]) -> DataFrame:
-    """Recompute the changed orders from the staged tables, merge them, and return the fact."""
+def merge_changed_orders(
+    spark: SparkSession, path: str, changed_order_ids: DataFrame, staged: dict[str, DataFrame], number: int | None = None
+) -> DataFrame:
+    """Recompute the changed orders from the staged tables, merge them, and return the fact.
+
+    Give a merge that may be repeated its ``number``, so that a repetition replaces
+    the first attempt (see :func:`merge_order_fact`) and readers pass over no outdated rows.
+    """
     names = ("order_items", "orders", "products", "customers", "order_payments", "order_reviews", "sellers")
     recomputed = order_fact_for_orders(changed_order_ids, *[staged[f"stg_{name}"] for name in names])
-    merge_order_fact(spark, path, changed_order_ids, recomputed)
+    merge_order_fact(spark, path, changed_order_ids, recomputed, number)
     return read_order_fact(spark, path)

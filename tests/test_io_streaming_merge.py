@@ -157,6 +157,18 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, scratch_dir):
     assert same_bag(rows_of(compacted), rows_of(fact_of(old))) and not base & set(compacted.inputFiles())
 
 
+def test_a_repeated_merge_leaves_one_version_of_its_rows(spark, scratch_dir):
+    old, new = merge_case(spark)
+    path = os.path.join(scratch_dir, "fact")
+    write_order_fact(fact_of(old), path)
+    changed = spark.createDataFrame([("o2",), ("o3",)], "order_id string")
+    for _ in range(2):
+        stored = merge_changed_orders(spark, path, changed, stage_all(new), number=1)
+        assert same_bag(rows_of(stored), rows_of(fact_of(new)))
+        changes = {part for f in stored.inputFiles() for part in f.split("/") if part.startswith("change_number=")}
+        assert changes == {"change_number=1"}
+
+
 def test_a_merge_stopped_before_its_ids_has_no_effect(spark, scratch_dir):
     old, new = merge_case(spark)
     path = os.path.join(scratch_dir, "fact")
