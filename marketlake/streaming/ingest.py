@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.schemas import RAW_SCHEMAS
 from marketlake.session import warehouse_root
 from marketlake.sources.raw import conform
-from marketlake.sources.storage import read_table
 
 
 def raw_file_stream(
@@ -47,6 +46,8 @@ def ingest_order_stream(
 ) -> DataFrame:
     """Process every order file that has arrived, then return the stored table.
 
+    The table has no rows, but its columns, as long as no file has arrived.
+
     Runs as an available-now trigger: all files present at start are
     processed in bounded micro-batches and the query stops. Run it on a
     schedule, or start the same query with a processing-time trigger to
@@ -61,7 +62,7 @@ def ingest_order_stream(
         .start(table_path)
     )
     query.awaitTermination()
-    return read_table(spark, table_path)
+    return spark.read.schema(stream.schema).parquet(table_path)
 
 
 def streaming_order_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:

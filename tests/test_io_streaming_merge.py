@@ -120,6 +120,16 @@ def test_order_stream_reads_files_added_to_a_table_folder(spark, scratch_dir):
     assert sorted(r.order_id for r in stored.collect()) == ["o1", "o2", "o2", "o3"]
 
 
+def test_order_stream_without_files_gives_an_empty_table_until_some_arrive(spark, scratch_dir):
+    paths = [os.path.join(scratch_dir, name) for name in ("landing", "table", "progress")]
+    os.makedirs(paths[0])
+    rows = raw_tables(spark, order_headers=[order("o1")])["order_headers"]
+    stored = ingest_order_stream(spark, *paths)
+    assert stored.count() == 0 and stored.dtypes == rows.dtypes
+    rows.write.parquet(os.path.join(paths[0], "order_headers.parquet"))
+    assert [r.order_id for r in ingest_order_stream(spark, *paths).collect()] == ["o1"]
+
+
 def merge_case(spark):
     """Orders o1..o3; the new state drops o2's review and all of o3's items."""
     old = raw_tables(
