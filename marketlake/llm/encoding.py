@@ -16,13 +16,13 @@ import string
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # White space other than blank, tab and line ends, as any library counts it.
 _UNCOMMON_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
-# A blank goes with the word after it. Other white space stands alone, the last character of a run apart.
-_WORD_WITH_SPACE = re.compile(r" ?[^ \t\r\n]+|[ \t\r\n]+(?![^ \t\r\n])|[ \t\r\n]")
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\r\n"))
 _UNEVEN_CASE = re.compile("[\u0130\u03a3]")  # lower case depends on the library or the neighbours
 # A word of Latin letters, with the blank before it: always a single pre-token.
 _LATIN_WORD = re.compile("[ A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f][A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]*")
@@ -42,6 +42,20 @@ class _Words(dict):
         return ids
 
 
+def words_with_space(data: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Where the words of UTF-8 texts start that stand in a row, each text at one of ``heads``.
+
+    A blank goes with the word after it. Other white space stands alone, the
+    last character of a run before a word apart.
+    """
+    space, head = _IS_SPACE[data], np.zeros(len(data) + 1, bool)
+    head[heads] = True
+    after_space = np.append(False, space[:-1])
+    before_word = np.append(~space[1:], False) & ~head[1:]
+    after_blank = np.append(False, data[:-1] == 32)
+    return np.flatnonzero(head[:-1] | np.where(space, ~after_space | before_word, after_space & ~after_blank))
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
@@ -74,7 +88,7 @@ class WordEncoder:
         if rules["model"]["type"] != "BPE" or rules.get("post_processor") and rules["post_processor"]["type"] != "ByteLevel":
             return None
         if before.get("type") == "ByteLevel" and before.get("use_regex") and not before["add_prefix_space"] and not rules["normalizer"]:
-            return _WORD_WITH_SPACE.findall
+            return words_with_space
         steps = before.get("pretokenizers", [])
         if steps and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
             kinds = {n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])}
@@ -97,6 +111,24 @@ class WordEncoder:
             return self.known[stem] + self.known[word[len(stem) :]]
         return self._whole([word])[0]
 
+    def _by_distinct_words(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts whose words keep their white space. Each distinct word is looked up once."""
+        rows = [t.encode() for t in texts]
+        data, heads = np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0, *map(len, rows)])
+        starts = words_with_space(data, heads[:-1])
+        buffers = [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.string(), len(starts), buffers).dictionary_encode()
+        # Through NumPy, since to_pylist() takes several times as long.
+        distinct = pa.array(map(self.known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        begins = np.frombuffer(distinct.buffers()[1], np.int32)[: len(distinct) + 1] // 4
+        word = words.indices.to_numpy()
+        n = np.diff(begins)[word]
+        ends = np.cumsum(np.append(0, n), dtype=np.int64)
+        known = np.frombuffer(distinct.buffers()[2] or b"", "<u4", count=begins[-1])
+        ids = known[np.arange(ends[-1]) + np.repeat(begins[word] - ends[:-1], n)].tobytes()
+        cuts = (ends[np.searchsorted(starts, heads)] * 4).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for NULL and empty texts."""
         texts = [t or "" for t in texts]
@@ -110,6 +142,9 @@ class WordEncoder:
         apart = dict(zip(whole, self._whole([texts[i] for i in whole]))) if whole else {}
         if len(self.known) > self.max_words:
             self.known, self.older = _Words(self._encode_word), self.known
+        if self.split is words_with_space:
+            found = (ids for run in text_runs(["" if i in apart else t for i, t in enumerate(plain)]) for ids in self._by_distinct_words(run))
+            return [apart.get(i, ids) for i, ids in enumerate(found)]
         ids_of = self.known.__getitem__
         return [apart[i] if i in apart else b"".join(map(ids_of, self.split(t))) for i, t in enumerate(plain)]
 

@@ -320,3 +320,17 @@ def test_samples_rank_few_more_rows_than_wanted(spark):
     assert uniform_sample(labelled, 500).count() == 500
     assert Counter(r.label for r in balanced_sample(labelled, 300, 10_000).collect()) == {"rare": 300, "common": 300}
     assert uniform_sample(labelled.limit(0), 5).count() == balanced_sample(labelled.limit(0), 5, 5).count() == 0
+
+
+def test_each_distinct_word_of_a_batch_is_looked_up_once():
+    looked_up = Counter()
+
+    class Known(dict):
+        def __getitem__(self, word):
+            looked_up[word] += 1
+            return encoder.tokenizer.encode(word, add_special_tokens=False).ids[0].to_bytes(4, "little")
+
+    encoder = WordEncoder(jobs.tokenizer("byte_bpe_50k.json"))
+    encoder.known = Known()
+    encoder.encode(["the \n and  the and\n", None, "", "and the \n the"] * 50)
+    assert set(looked_up) == {"the", " ", "\n", " the", " and", "and"} and set(looked_up.values()) == {1}
