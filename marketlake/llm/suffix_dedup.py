@@ -39,6 +39,7 @@ from marketlake.llm.text import mixed, powers, span_hashes, utf8_rows
 from marketlake.llm.text import _BASE, _BASE_INVERSE
 
 _SLICE_BITS = 17
+_SORTED_AT_ONCE = 1 << 18  # suffixes
 _MESSAGE = "chunk long, block long, part int, body binary, extra binary, ids binary"
 
 
@@ -119,6 +120,24 @@ def prefix_words(data: np.ndarray, starts: np.ndarray, length: int) -> list[np.n
     return [np.ascontiguousarray(bytes_at[starts + p]).view(">u8")[:, 0].astype(np.uint64) for p in places]
 
 
+def marked_suffixes(data: np.ndarray, starts: np.ndarray, document: np.ndarray, length: int) -> np.ndarray:
+    """Which suffixes share their first ``length`` bytes with one in a smaller document.
+
+    Only equal prefixes have to meet, so the suffixes are dealt by a hash of
+    their prefix's ends, and one share after the other is sorted.
+    """
+    shares = len(starts) // _SORTED_AT_ONCE + 1
+    share, size = np.empty(len(starts), np.uint16 if shares < 1 << 16 else np.int64), _SORTED_AT_ONCE
+    for part in (slice(at, at + size) for at in range(0, len(starts), size)):
+        words = prefix_words(data, starts[part], length)
+        share[part] = mixed(words[0] ^ mixed(words[-1])) % np.uint64(shares)
+    order = np.argsort(share, kind="stable").astype(np.int32 if len(starts) < 1 << 31 else np.int64)
+    marked = np.empty(len(starts), bool)
+    for chosen in np.split(order, np.cumsum(np.bincount(share, minlength=shares))[:-1]):
+        marked[chosen] = in_earlier_document(prefix_words(data, starts[chosen], length), document[chosen])
+    return marked
+
+
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, ``count`` numbers each."""
     ends = np.cumsum(counts)
@@ -188,9 +207,11 @@ class Chunk:
             n = begin[last] - begin[first]
             marks[begin[first] : begin[last]] = np.unpackbits(np.frombuffer(answers[b], np.uint8), count=n)
         gone = np.zeros(len(self.data) + 1, bool)
-        at = _spread(self.start, self.windows)
         later = self.ids[self.row] > self.ids[self.row[self.first]][self.first_of]
-        gone[at] = np.repeat(later, self.windows) | marks[_spread(begin[:-1][self.first_of], self.windows)]
+        marks_of = begin[:-1][self.first_of]
+        for part in (slice(at, at + (1 << 15)) for at in range(0, len(self.start), 1 << 15)):
+            number = self.windows[part]
+            gone[_spread(self.start[part], number)] = np.repeat(later[part], number) | marks[_spread(marks_of[part], number)]
         span, covered = 1, gone[:-1]
         while span < self.length:  # a window removes the bytes after its start as well
             step = min(span, self.length - span)
@@ -284,8 +305,7 @@ def remove_repeated_passages(
         every = np.concatenate(windows)
         size = every + length - 1
         starts = _spread(np.cumsum(size) - size, every)
-        words = prefix_words(np.frombuffer(b"".join(bodies), np.uint8), starts, length)
-        earlier = in_earlier_document(words, np.repeat(ids, every))
+        earlier = marked_suffixes(np.frombuffer(b"".join(bodies), np.uint8), starts, np.repeat(ids, every), length)
         ends = np.cumsum([w.sum() for w in windows])
         return _messages([
             (c.as_py(), key[0].as_py(), 2, np.packbits(earlier[end - w.sum() : end]).tobytes(), None, None)

@@ -21,7 +21,7 @@ from marketlake.llm.nearest_vectors import nearest_vectors
 from marketlake.llm.packing import best_fit_plan, pack_documents
 from marketlake.llm.sampling import balanced_sample, hash_place, share_for, uniform_sample
 from marketlake.llm.simhash import fingerprint, simhash_groups
-from marketlake.llm.suffix_dedup import remove_repeated_passages
+from marketlake.llm.suffix_dedup import marked_suffixes, remove_repeated_passages
 from marketlake.llm.template_leaks import find_benchmark_leaks
 from marketlake.llm.token_files import ids_crc32, read_token_ids, write_token_ids
 from marketlake.llm.toxicity import fit_toxicity, score_toxicity
@@ -333,4 +333,16 @@ def test_each_distinct_word_of_a_batch_is_looked_up_once():
     encoder = WordEncoder(jobs.tokenizer("byte_bpe_50k.json"))
     encoder.known = Known()
     encoder.encode(["the \n and  the and\n", None, "", "and the \n the"] * 50)
-    assert set(looked_up) == {"the", " ", "\n", " the", " and", "and"} and set(looked_up.values()) == {1}
+    assert set(looked_up) == {"the", " \n", " and", " ", " the", "and", "\n"} and set(looked_up.values()) == {1}
+
+
+def test_suffixes_sorted_in_shares_are_marked_as_by_brute_force(monkeypatch):
+    monkeypatch.setattr("marketlake.llm.suffix_dedup._SORTED_AT_ONCE", 64)
+    data = np.frombuffer("".join(random.Random(3).choices("ab", k=3000)).encode(), np.uint8)
+    starts = np.arange(len(data) - 9)
+    document = starts // 100
+    least = {}
+    for start in starts[::-1]:
+        least[data[start : start + 10].tobytes()] = document[start]
+    expected = [least[data[s : s + 10].tobytes()] < document[s] for s in starts]
+    assert marked_suffixes(data, starts, document, 10).tolist() == expected
