@@ -20,6 +20,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from marketlake.llm.memory import kept
+
 # White space other than blank, tab and line ends, as any library counts it.
 _UNCOMMON_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\r\n"))
@@ -28,8 +30,6 @@ _UNEVEN_CASE = re.compile("[\u0130\u03a3]")  # lower case depends on the library
 _LATIN_WORD = re.compile("[ A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f][A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]*")
 _PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
 
-_encoders: dict[str, WordEncoder] = {}
-
 
 class _Words(dict):
     """The ids of words, as bytes. A word is encoded when it is first looked up."""
@@ -151,10 +151,10 @@ class WordEncoder:
 
 def encoder(tokenizer_json: str) -> WordEncoder:
     """The worker process's own encoder for a tokenizer file's content."""
-    if tokenizer_json not in _encoders:
-        _encoders.clear()
-        _encoders[tokenizer_json] = WordEncoder(tokenizer_json)
-    return _encoders[tokenizer_json]
+    if tokenizer_json not in kept:
+        kept.clear()
+        kept[tokenizer_json] = WordEncoder(tokenizer_json)
+    return kept[tokenizer_json]
 
 
 def text_runs(texts: list[str | None], size: int = 2_000_000):

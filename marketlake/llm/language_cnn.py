@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.memory import release_unused
 from marketlake.llm.sampling import balanced_sample, fit_on_sample, fold
 from marketlake.llm.text import row_runs, utf8_rows
 
@@ -158,6 +159,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None, into: str = "
     """
 
     def score(texts: pa.Array) -> pa.Array:
+        release_unused()
         data, offsets = utf8_rows(texts)
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         table = tables[0] if tables else tables.append(network.pair_table()) or tables[0]

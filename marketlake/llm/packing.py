@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.encoding import encoder, text_runs
+from marketlake.llm.memory import release_unused
 from marketlake.llm.storage import stored
 
 _RANK_BITS = 44
@@ -79,11 +80,11 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     same length that the same task made (``part``, ``rank_in_part``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()  # what an earlier step left in this worker
         encode, part = encoder(tokenizer_json).encode, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
+            release_unused(same_step=True)
             doc_ids, done = batch.column(0), 0
             for texts in text_runs(batch.column(1).to_pylist()):
                 rows, pieces = [], []

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.memory import release_unused
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``folds``; 0 for NULL."""
@@ -58,6 +60,7 @@ def fit_on_sample(docs: DataFrame, sample: DataFrame, fit: Callable[[list[str],
     """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_unused()
         rows = [row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))]
         if rows:
             rows.sort(key=lambda r: (r[0], r[1]))

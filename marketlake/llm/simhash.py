@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.graph import connected_components
+from marketlake.llm.memory import release_unused
 from marketlake.llm.storage import stored
 
 _FANOUT = 8
@@ -136,6 +137,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 3, t
 
     @F.arrow_udf("long")
     def codes(texts: pa.Array) -> pa.Array:
+        release_unused()
         found = [fingerprint(t.as_py(), shingle_words) for t in texts]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 

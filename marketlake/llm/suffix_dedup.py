@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from marketlake.llm.memory import release_unused
 from marketlake.llm.text import mixed, powers, span_hashes, utf8_rows
 from marketlake.llm.text import _BASE, _BASE_INVERSE
 
@@ -148,6 +149,7 @@ class Chunk:
     """A chunk's texts in the order of their ids, and the stretches in them."""
 
     def __init__(self, table: pa.Table, length: int, blocks: int):
+        release_unused()
         table = table.filter(pc.is_valid(table["doc_id"])).combine_chunks()
         table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")])).combine_chunks()
         self.table, self.ids = table, table["doc_id"].to_numpy()
@@ -299,6 +301,7 @@ def remove_repeated_passages(
 
     def match(key: tuple, table: pa.Table) -> pa.Table:
         """Step 2, block: sort the suffixes and mark those with an earlier match."""
+        release_unused()
         bodies = [x.as_py() for x in table["body"]]
         windows = [np.frombuffer(x.as_py(), np.uint32).astype(np.int64) for x in table["extra"]]
         ids = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["ids"]])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -19,7 +21,7 @@ from marketlake.llm.hilbert_shards import hilbert_index, hilbert_shards, write_h
 from marketlake.llm.language_cnn import fit_language_network, predict_language, spread_windows, train_network
 from marketlake.llm.nearest_vectors import nearest_vectors
 from marketlake.llm.packing import best_fit_plan, pack_documents
-from marketlake.llm.sampling import balanced_sample, hash_place, share_for, uniform_sample
+from marketlake.llm.sampling import balanced_sample, fit_on_sample, hash_place, share_for, uniform_sample
 from marketlake.llm.simhash import fingerprint, simhash_groups
 from marketlake.llm.suffix_dedup import marked_suffixes, remove_repeated_passages
 from marketlake.llm.template_leaks import find_benchmark_leaks
@@ -346,3 +348,27 @@ def test_suffixes_sorted_in_shares_are_marked_as_by_brute_force(monkeypatch):
         least[data[start : start + 10].tobytes()] = document[start]
     expected = [least[data[s : s + 10].tobytes()] < document[s] for s in starts]
     assert marked_suffixes(data, starts, document, 10).tolist() == expected
+
+
+def test_a_step_gives_back_memory_that_earlier_ones_freed(spark, odd_docs):
+    """Each worker first frees 200 MB in small blocks, below one that stays. They are gone when a model is fitted there."""
+
+    def resident() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    def leave(batches):
+        for batch in batches:
+            blocks = [bytes([1]) * 60_000 for _ in range(3500)]
+            last = blocks.pop()
+            del blocks
+            sys.left_by_test = last, resident()
+            time.sleep(0.2)
+            yield batch
+
+    def fit(texts, labels):
+        return getattr(sys, "left_by_test", (None, None))[1], resident()
+
+    spark.range(0, 32, 1, 32).mapInArrow(leave, "id long").count()
+    before, now = fit_on_sample(odd_docs, odd_docs.selectExpr("doc_id", "lang AS label"), fit)
+    assert before is not None and now < before - 150
