@@ -45,6 +45,24 @@ def test_csv_with_bom_quoted_newline_and_na(spark, scratch_dir):
     assert r.customer_city is None
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_csv_is_split_between_and_within_records(spark, scratch_dir, line_end):
+    path = os.path.join(scratch_dir, "reviews.csv")
+    # Made-up messages for the test: line breaks, quotes and commas where a split may cut.
+    messages = ["plain", "two\nlines", 'a "quoted"\n\n"word"', "x,\ny", "\n", "long " * 30 + "\n" + "tail " * 30, '5" disc']
+    rows = [(f"r{i}", messages[i % 7], str(i)) for i in range(28)]
+    fields = [m if m == '5" disc' else '"' + m.replace('"', '""').replace("\n", line_end) + '"' for _, m, _ in rows]
+    lines = ["\ufeffid,message,n", *(f"{i},{field},{n}" for (i, _, n), field in zip(rows, fields)), ""]
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(line_end.join(lines))
+    for split_bytes in (45, 200):
+        df = read_csv(spark, path, split_bytes=split_bytes)
+        assert df.columns == ["id", "message", "n"]
+        assert sorted(map(tuple, df.collect())) == sorted(rows)
+        assert df.select(F.spark_partition_id()).distinct().count() > 5
+    assert sorted(map(tuple, read_csv(spark, path).collect())) == sorted(rows)
+
+
 def test_time_columns_are_coerced_by_name(spark):
     df = spark.createDataFrame(
         [("x", "2018-01-02 03:04:05", "2018-01-02 03:04:05")],
